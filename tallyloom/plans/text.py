@@ -74,3 +74,45 @@ def documents_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def documents_word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Token length histogram over ``documents.text``: ``(word_length, n)``."""
     return ops.word_length_histogram(_documents(spark, folder), "text")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# queries above return; the test suite compares each query with its statement.
+_CORPUS_TOKENS = r"""(SELECT file_name, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+                      FROM corpus_lines)"""
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY word"
+
+WORD_LENGTH_HISTOGRAM_SQL = (
+    f"SELECT length(word)::INT AS word_length, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY 1")
+
+WORD_LENGTH_HISTOGRAM_UTF16_SQL = (
+    "SELECT (length(word) + length(regexp_replace(word, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))::INT"
+    f" AS word_length, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY 1")
+
+CORPUS_TOKENS_SQL = f"SELECT file_name, line_no, word FROM {_CORPUS_TOKENS}"
+
+WORD_COUNT_PER_FILE_SQL = f"SELECT file_name, word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY 1, 2"
+
+WORD_COUNT_CASE_FOLDED_SQL = f"SELECT lower(word) AS word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY 1"
+
+TOP_WORDS_SQL = f"""
+SELECT rank::INT AS rank, word, n FROM (
+  SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank
+  FROM (SELECT word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY word))
+WHERE rank <= 100"""
+
+VOCABULARY_SIZE_SQL = f"""
+SELECT coalesce(sum(n), 0)::BIGINT AS n_tokens, count(*) AS n_words
+FROM (SELECT word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY word)"""
+
+HEAVY_HITTER_WORDS_SQL = f"""
+WITH c AS (SELECT word, count(*) AS n FROM {_CORPUS_TOKENS} GROUP BY word)
+SELECT word, n AS est_n FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)"""
+
+_DOCUMENT_TOKENS = r"(SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)"
+
+DOCUMENTS_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {_DOCUMENT_TOKENS} GROUP BY word"
+
+DOCUMENTS_WORD_LENGTH_HISTOGRAM_SQL = (
+    f"SELECT length(word)::INT AS word_length, count(*) AS n FROM {_DOCUMENT_TOKENS} GROUP BY 1")
