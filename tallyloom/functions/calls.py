@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.time import parse_wall_clock
 
-CALL_FIELDS = ("caller", "callee", "start_ts", "end_ts", "long_distance")
+RAW_FIELDS = ("caller", "callee", "start_txt", "end_txt", "flag_txt")
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
@@ -21,27 +21,31 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*\z")
 
 
-def parse_call_line(line: Column) -> Column:
-    """Struct of typed call fields plus ``reason``, which is null exactly for a valid line.
+def call_fields(line: Column) -> Column:
+    """The ``|``-separated fields of a line, one trailing CR removed; empty fields kept."""
+    return F.split(strip_one_cr(line), r"\|", -1)
 
-    A valid line has five ``|``-separated fields (surrounding spaces removed), a non-empty
-    caller and callee, start and end written exactly as ``yyyy-MM-dd HH:mm:ss`` and an
-    integer flag.  The reasons, first that applies: ``field_count``, ``empty_caller``,
+
+def parse_flag(text: Column) -> Column:
+    """The flag as an integer, or null unless the text is an integer."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+
+
+def parse_time(text: Column) -> Column:
+    """A call time written exactly as ``yyyy-MM-dd HH:mm:ss``, or null."""
+    return parse_wall_clock(text)
+
+
+def call_reason(n_fields: Column, caller: Column, callee: Column, start_ts: Column, end_ts: Column,
+                flag: Column) -> Column:
+    """Why a line is invalid, or null for a valid one; the first reason that applies.
+
+    Reasons in order: ``field_count`` (not five fields), ``empty_caller``,
     ``empty_callee``, ``bad_start``, ``bad_end``, ``bad_flag``.
     """
-    fields = F.split(strip_one_cr(line), r"\|", -1)
-
-    def field(i: int) -> Column:
-        return F.trim(F.get(fields, i))
-
-    caller, callee, start_txt, end_txt, flag_txt = (field(i) for i in range(5))
-    start_ts, end_ts = parse_wall_clock(start_txt), parse_wall_clock(end_txt)
-    flag = F.when(flag_txt.rlike(INTEGER_PATTERN), flag_txt.try_cast("int"))
-    reason = (F.when(F.size(fields) != 5, "field_count")
-              .when(caller == "", "empty_caller")
-              .when(callee == "", "empty_callee")
-              .when(start_ts.isNull(), "bad_start")
-              .when(end_ts.isNull(), "bad_end")
-              .when(flag.isNull(), "bad_flag"))
-    return F.struct(caller.alias("caller"), callee.alias("callee"), start_ts.alias("start_ts"),
-                    end_ts.alias("end_ts"), flag.alias("long_distance"), reason.alias("reason"))
+    return (F.when(n_fields != 5, "field_count")
+            .when(caller == "", "empty_caller")
+            .when(callee == "", "empty_callee")
+            .when(start_ts.isNull(), "bad_start")
+            .when(end_ts.isNull(), "bad_end")
+            .when(flag.isNull(), "bad_flag"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.calls import is_blank, parse_call_line
+from tallyloom.functions.calls import RAW_FIELDS, call_fields, call_reason, is_blank, parse_flag, parse_time
 from tallyloom.functions.time import seconds_between, truncated_minutes
 from tallyloom.operators.ranking import top_k
 
@@ -23,11 +23,23 @@ def parse_call_lines(df: DataFrame, line: str = "line", keep: Sequence[str] = ("
     """Every non-blank line with its typed fields, the raw ``line`` and ``reason``.
 
     ``reason`` is null for a valid line.  Blank lines are skipped, not quarantined.
+    The fields are split and typed in projections (each computed once per line); the
+    typed row then passes through a one-row generator, so that a later filter on
+    ``reason`` reads the computed column instead of being rewritten into a copy of the
+    whole parse below it.
     """
-    parsed = (df.where(~is_blank(F.col(line)))
-              .select(*keep, F.col(line).alias("line"), parse_call_line(F.col(line)).alias("p")))
-    return parsed.select(*keep, "line", *[F.col("p")[c].alias(c) for c in CALL_COLUMNS],
-                         F.col("p")["reason"].alias("reason"))
+    fields = (df.where(~is_blank(F.col(line)))
+              .select(*keep, F.col(line).alias("line"), call_fields(F.col(line)).alias("_fields")))
+    raw = fields.select(*keep, "line", F.size("_fields").alias("_n"),
+                        *[F.trim(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)])
+    typed = raw.select(*keep, "line", "_n", "caller", "callee",
+                       parse_time(F.col("start_txt")).alias("start_ts"),
+                       parse_time(F.col("end_txt")).alias("end_ts"),
+                       parse_flag(F.col("flag_txt")).alias("long_distance"))
+    row = F.struct(*[F.col(c) for c in CALL_COLUMNS],
+                   call_reason(F.col("_n"), F.col("caller"), F.col("callee"), F.col("start_ts"),
+                               F.col("end_ts"), F.col("long_distance")).alias("reason"))
+    return typed.select(*keep, "line", F.inline(F.array(row)))
 
 
 def valid_calls(parsed: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:

@@ -66,12 +66,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of ``x`` to the minimum of ``x``'s closed neighbourhood."""
+    """Connect every larger neighbour of ``x`` to the minimum of ``x``'s closed neighbourhood.
+
+    Each input edge yields at most one output edge, so repeats are left for the
+    ``distinct`` at the end of the small-star step rather than removed by a shuffle here.
+    """
     both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         edges.select(F.col("v").alias("x"), F.col("u").alias("y")))
     mins = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
     return (both.where(F.col("y") > F.col("x")).join(mins, "x")
-            .select(F.col("y").alias("u"), F.col("m").alias("v")).distinct())
+            .select(F.col("y").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

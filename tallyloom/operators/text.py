@@ -61,11 +61,13 @@ def vocabulary_size(df: DataFrame, text: str) -> DataFrame:
     )
 
 
-def approx_vocabulary_size(df: DataFrame, text: str, rsd: float = 0.005) -> DataFrame:
+def approx_vocabulary_size(df: DataFrame, text: str, rsd: float = 0.01) -> DataFrame:
     """One row ``est_words``: HyperLogLog++ estimate of the distinct tokens.
 
-    With ``rsd=0.005`` the relative standard error is 0.5%, so a 3% error is six
-    standard errors away.  The sketch has a fixed size, and no shuffle of words happens.
+    With ``rsd=0.01`` the relative standard error is 1%, so a 3% error is three standard
+    errors away.  The sketch has a fixed size (about 13 KB), and words are never
+    shuffled: each task sends one sketch.  (Halving ``rsd`` quadruples the sketch and
+    its merge cost.)
     """
     return tokenize(df, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_words"))
 
