@@ -60,6 +60,7 @@ QUERIES = {
     "skip_prediction": (learning.skip_prediction, None),
     # call records
     "parse_call_log": (calls.parse_call_log, calls.PARSE_CALL_LOG_SQL),
+    "call_log_quarantine": (calls.call_log_quarantine, calls.CALL_LOG_QUARANTINE_SQL),
     "long_distance_call_minutes": (calls.long_distance_call_minutes, calls.LONG_DISTANCE_CALL_MINUTES_SQL),
     "heavy_long_distance_callers": (calls.heavy_long_distance_callers, calls.HEAVY_LONG_DISTANCE_CALLERS_SQL),
     "caller_call_summary": (calls.caller_call_summary, calls.CALLER_CALL_SUMMARY_SQL),

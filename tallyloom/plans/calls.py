@@ -85,20 +85,30 @@ def approx_call_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 # Reference SQL (DuckDB dialect) stating what the queries above return.
-VALID_CALLS_SQL = r"""
-(SELECT file_name, caller, callee,
-        strptime(s, '%Y-%m-%d %H:%M:%S') AS start_ts, strptime(e, '%Y-%m-%d %H:%M:%S') AS end_ts,
-        fl::INT AS long_distance
- FROM (SELECT file_name, len(p) AS n, trim(p[1]) AS caller, trim(p[2]) AS callee, trim(p[3]) AS s,
+_TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+_FMT = "'%Y-%m-%d %H:%M:%S'"
+
+PARSED_CALLS_SQL = rf"""
+(SELECT file_name, line, caller, callee,
+        CASE WHEN regexp_full_match(s, {_TS}) THEN try_strptime(s, {_FMT}) END AS start_ts,
+        CASE WHEN regexp_full_match(e, {_TS}) THEN try_strptime(e, {_FMT}) END AS end_ts,
+        CASE WHEN regexp_full_match(fl, '[+-]?[0-9]+') THEN try_cast(fl AS INT) END AS long_distance, n
+ FROM (SELECT file_name, line, len(p) AS n, trim(p[1]) AS caller, trim(p[2]) AS callee, trim(p[3]) AS s,
               trim(p[4]) AS e, trim(p[5]) AS fl
-       FROM (SELECT file_name, string_split(regexp_replace(line, '\r$', ''), '|') AS p
-             FROM call_log WHERE NOT regexp_full_match(line, '\s*')))
- WHERE n = 5 AND caller <> '' AND callee <> ''
-   AND regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-   AND try_strptime(s, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-   AND regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-   AND try_strptime(e, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-   AND regexp_full_match(fl, '[+-]?[0-9]+') AND try_cast(fl AS INT) IS NOT NULL)"""
+       FROM (SELECT file_name, line, string_split(regexp_replace(line, '\r$', ''), '|') AS p
+             FROM call_log WHERE NOT regexp_full_match(line, '\s*'))))"""
+
+_REASON = """CASE WHEN n <> 5 THEN 'field_count' WHEN caller = '' THEN 'empty_caller'
+                  WHEN callee = '' THEN 'empty_callee' WHEN start_ts IS NULL THEN 'bad_start'
+                  WHEN end_ts IS NULL THEN 'bad_end' WHEN long_distance IS NULL THEN 'bad_flag' END"""
+
+VALID_CALLS_SQL = f"""
+(SELECT file_name, caller, callee, start_ts, end_ts, long_distance FROM {PARSED_CALLS_SQL}
+ WHERE ({_REASON}) IS NULL)"""
+
+CALL_LOG_QUARANTINE_SQL = f"""
+SELECT file_name, line, reason FROM (SELECT file_name, line, {_REASON} AS reason FROM {PARSED_CALLS_SQL})
+WHERE reason IS NOT NULL"""
 
 _MINUTES = "trunc(date_sub('second', start_ts, end_ts) / 60)::BIGINT"
 
