@@ -14,7 +14,7 @@ from tallyloom.session import build_session
 
 REPORTS = ("word_count", "word_length", "average_salary", "max_temperature", "subpatent", "track_metric",
            "heavy_callers", "extreme_day", "matrix_sum", "component_count", "shift_mask", "aes_encrypt",
-           "call_log_split")
+           "call_log_split", "patient_validation_split")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -2,7 +2,7 @@
 
 Rows: ``station_id, obs_date ('yyyyMMdd'), crx_version, longitude, latitude, tmax, tmin,
 tmean, precip``.  A reading is missing when it is null, NaN or the -9999 marker; only
-:func:`extreme_day_labels` keeps the original job's rule that the marker is a reading.
+:func:`label_extreme_days` keeps the original job's rule that the marker is a reading.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tallyloom.functions.weather import COLD_DAY, HOT_DAY, is_present, is_readin
 READINGS = ("tmax", "tmin", "tmean", "precip")
 
 
-def extreme_day_labels(df: DataFrame, date: str = "obs_date", tmax: str = "tmax", tmin: str = "tmin",
+def label_extreme_days(df: DataFrame, date: str = "obs_date", tmax: str = "tmax", tmin: str = "tmin",
                        hot: float = HOT_DAY, cold: float = COLD_DAY, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, date, label)``: ``Hot day`` when tmax >= hot, ``Cold day`` when tmin <= cold.
 

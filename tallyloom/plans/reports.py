@@ -86,7 +86,7 @@ def heavy_callers_report(spark: SparkSession, source: str, output: str, quaranti
 def extreme_day_report(spark: SparkSession, source: str, output: str) -> None:
     """``date TAB label`` lines for hot and cold days from daily station lines."""
     rows = src.read_whitespace_records(spark, source, WEATHER_FIELDS)
-    sinks.write_value_text(weather.extreme_day_labels(rows), output, ["date", "label"])
+    sinks.write_value_text(weather.label_extreme_days(rows), output, ["date", "label"])
 
 
 def matrix_sum_report(spark: SparkSession, source: str, output: str) -> None:
@@ -117,3 +117,10 @@ def call_log_split(spark: SparkSession, source: str, output: str) -> None:
     """Typed valid calls and quarantined lines of call-log files, written in one pass."""
     parsed = calls.parse_call_lines(src.read_text_lines(spark, source, with_file=True))
     sinks.write_partitioned_by_status(parsed, output, F.col("reason").isNull())
+
+
+def patient_validation_split(spark: SparkSession, source: str, output: str) -> None:
+    """Clean patient rows to ``status=valid`` and rows with failing fields, listed in
+    ``failed``, to ``status=quarantine``, from one pass over the CSV files."""
+    rows = patients.field_failures(patients.patient_records_clean(src.read_header_csv(spark, source, PATIENT_FIELDS)))
+    sinks.write_partitioned_by_status(rows, output, F.size("failed") == 0)

@@ -14,7 +14,7 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def extreme_day_labels(spark: SparkSession, folder: str) -> DataFrame:
     """``(date, label)``: a ``Hot day`` and/or ``Cold day`` row per daily record."""
-    return ops.extreme_day_labels(_daily(spark, folder))
+    return ops.label_extreme_days(_daily(spark, folder))
 
 
 def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.time import parse_wall_clock
+from tallyloom.session import shared_dir
 
 FieldSpec = Mapping[str, tuple[int, str]]
+# Largest per-split offset table that line numbering broadcasts (about 100 bytes a row).
+MAX_BROADCAST_SPLITS = 200_000
 NON_SPACE = r"\S+"
 
 
@@ -135,7 +138,13 @@ def numbered_lines(spark: SparkSession, path: str | Sequence[str], skip_blank: b
     splits = scanned.groupBy("file_name", "block").agg(F.min("rid").alias("first_rid"),
                                                          F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    # One row per input split: checkpoint it, count it, and broadcast it only below a fixed
+    # bound, so the lines themselves are never shuffled to meet it.
+    shared_dir(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return (scanned.join(offsets, ["file_name", "block"])
             .select("file_name", (F.col("offset") + F.col("rid") - F.col("first_rid")).alias("line_no"), "line"))
 

@@ -15,7 +15,7 @@ from tallyloom.functions.text import tokens
 from tallyloom.functions.time import seconds_between
 from tallyloom.functions.weather import COLD_DAY, HOT_DAY
 from tallyloom.operators.calls import long_distance_call_minutes, parse_call_lines, quarantined_lines, valid_calls
-from tallyloom.operators.weather import extreme_day_labels
+from tallyloom.operators.weather import label_extreme_days
 from tallyloom.streaming.common import run_available, sum_partials, write_batch_partition
 
 LISTEN_COLUMNS = ["user_id", "track_id", "shared", "radio", "skipped", "listened_at", "received_at"]
@@ -125,7 +125,7 @@ def read_word_count(spark: SparkSession, table: str) -> DataFrame:
 def extreme_day_alerts_job(daily: DataFrame, table: str, checkpoint: str,
                            hot: float = HOT_DAY, cold: float = COLD_DAY) -> None:
     """Append ``(station_id, date, label)`` alerts for each arriving daily record."""
-    alerts = extreme_day_labels(daily, hot=hot, cold=cold, keep=("station_id",))
+    alerts = label_extreme_days(daily, hot=hot, cold=cold, keep=("station_id",))
     run_available(alerts, checkpoint, sink_path=table)
 
 

@@ -21,7 +21,7 @@ def test_labels_are_independent_tests(spark):
     df = daily(spark, [("s", "20200101", 40.0, 10.0), ("s", "20200102", 39.9, 10.1), ("s", "20200103", 45.0, 20.0),
                        ("s", "20200104", float("nan"), None), ("s", "20200105", 30.0, -9999.0),
                        ("s", "20200103", 45.0, 20.0)])
-    got = sorted(tuple(r) for r in weather.extreme_day_labels(df).collect())
+    got = sorted(tuple(r) for r in weather.label_extreme_days(df).collect())
     assert got == [("20200101", "Cold day"), ("20200101", "Hot day"), ("20200103", "Hot day"),
                    ("20200103", "Hot day"), ("20200105", "Cold day")]
 
