@@ -70,15 +70,25 @@ def read_late_rows(spark: SparkSession, late_table: str) -> DataFrame:
 
 
 # Clean listens without redelivered copies.
-def listens_dedup_job(listens: DataFrame, table: str, checkpoint: str) -> None:
+def listens_dedup_job(listens: DataFrame, table: str, checkpoint: str, copy_horizon: str | None = None) -> None:
     """Append each distinct listen once to ``table``.
 
-    Spark's streaming deduplication keeps every row seen so far in the state store (part
-    of the checkpoint), so a copy is dropped even when it arrives batches or restarts
-    after its original; nulls compare equal.  The Parquet sink commits each batch's files
-    exactly once.
+    By default Spark's streaming deduplication keeps every row seen so far in the state
+    store (part of the checkpoint), so a copy is dropped however many batches or restarts
+    after its original it arrives; nulls compare equal.  That state grows with the
+    distinct rows.  When copies are known to arrive within ``copy_horizon`` (for example
+    ``"2 hours"``) of their original's ``received_at``, pass it: rows are then remembered
+    only that long, and the state stays bounded.  The Parquet sink commits each batch's
+    files exactly once.
     """
-    run_available(listens.dropDuplicates(LISTEN_COLUMNS), checkpoint, sink_path=table)
+    if copy_horizon:
+        # Watermarks need a zoned timestamp; the conversion keeps the order of arrival times.
+        deduped = (listens.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+                   .withWatermark("_arrival", copy_horizon)
+                   .dropDuplicatesWithinWatermark(LISTEN_COLUMNS).select(*LISTEN_COLUMNS))
+    else:
+        deduped = listens.dropDuplicates(LISTEN_COLUMNS)
+    run_available(deduped, checkpoint, sink_path=table)
 
 
 def read_clean_listens(spark: SparkSession, table: str) -> DataFrame:

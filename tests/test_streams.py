@@ -113,3 +113,19 @@ def test_alerts_and_word_counts(spark, scratch):
     jobs.extreme_day_alerts_job(table_stream(spark, wsrc), os.path.join(scratch, "alerts"), os.path.join(scratch, "cp2"))
     got = sorted(map(tuple, jobs.read_alerts(spark, os.path.join(scratch, "alerts")).collect()))
     assert got == [("s", "20200101", "Cold day"), ("s", "20200101", "Hot day")]
+
+
+def test_dedup_with_copy_horizon_on_arrival_ordered_log(spark, scratch):
+    originals = sorted(set(listens_rows()), key=lambda r: (r[6], repr(r)))
+    rows = []
+    for i, r in enumerate(originals):
+        rows.append(r)
+        if i % 4 == 0:
+            rows.append(r)  # a redelivered copy arriving right after its original
+    src = os.path.join(scratch, "src")
+    df = write_in_parts(spark, rows, src, 5)
+    table, cp = os.path.join(scratch, "clean"), os.path.join(scratch, "cp")
+    jobs.listens_dedup_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*"),
+                           table, cp, copy_horizon="1 hour")
+    got = sorted(map(tuple, jobs.read_clean_listens(spark, table).collect()), key=repr)
+    assert got == sorted(originals, key=repr)
