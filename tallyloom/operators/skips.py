@@ -2,7 +2,8 @@
 
 Features per listen: whether it was on radio or shared, the hour and weekday it happened,
 and smoothed skip rates and popularity of its track and of its user, learnt from the
-training listens only (target encoding by grouped aggregates joined back on the key).
+training listens only (target encoding by grouped aggregates joined back on the key,
+leaving each training row's own label out).
 The model is a logistic regression.  Listens are split into training and held-out sets
 by a hash of their columns, so the split is the same on every run and every partitioning.
 """
@@ -27,16 +28,30 @@ def split_listens(listens: DataFrame, held_out_share: float = 0.2) -> DataFrame:
     return listens.withColumn("held_out", bucket < int(held_out_share * 1000))
 
 
-def _rates(train: DataFrame, key: str, prefix: str, prior: float) -> DataFrame:
-    """Per key: skip rate shrunk toward the overall rate, and log of its training listens."""
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(PRIOR_WEIGHT * prior)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT)))
-        .alias(f"{prefix}_rate"),
-        F.log1p(F.count(F.lit(1))).alias(f"{prefix}_log_plays"))
+def _key_stats(train: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per key: training listens and skips."""
+    return train.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum("label").alias(f"{prefix}_skips"))
+
+
+def _encode(key: str, prefix: str, prior: float) -> list:
+    """Smoothed skip rate and log listens of a key, leaving a training row's own label out.
+
+    Without leaving it out, a training row would see its own answer inside its key's
+    rate, and the model would trust the rates more than they deserve on new listens.
+    """
+    counted = F.col("in_train") & F.col(key).isNotNull()
+    own = F.when(counted, F.col("label")).otherwise(F.lit(0.0))
+    n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)) - counted.cast("long")
+    skips = F.coalesce(F.col(f"{prefix}_skips"), F.lit(0.0)) - own
+    return [((skips + F.lit(PRIOR_WEIGHT * prior)) / (n + F.lit(PRIOR_WEIGHT))).alias(f"{prefix}_rate"),
+            F.log1p(n.cast("double")).alias(f"{prefix}_log_plays")]
 
 
 def skip_features(listens: DataFrame, train: DataFrame, prior: float) -> DataFrame:
-    """Feature columns for every listen, encoded with statistics of ``train``."""
+    """Feature columns for every listen, encoded with statistics of ``train``.
+
+    ``listens`` must carry ``in_train`` (the row is one of the training rows) and ``label``.
+    """
     hour = F.coalesce(F.hour("listened_at"), F.hour("received_at")).cast("double")
     angle = hour * F.lit(2 * 3.141592653589793 / 24)
     base = listens.select(
@@ -45,11 +60,9 @@ def skip_features(listens: DataFrame, train: DataFrame, prior: float) -> DataFra
         F.coalesce(F.col("shared"), F.lit(0)).cast("double").alias("shared_f"),
         F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
         F.dayofweek(F.coalesce("listened_at", "received_at")).isin(1, 7).cast("double").alias("weekend"))
-    with_track = base.join(_rates(train, "track_id", "track", prior), "track_id", "left")
-    with_user = with_track.join(_rates(train.where(F.col("user_id").isNotNull()), "user_id", "user", prior),
-                                "user_id", "left")
-    return with_user.fillna({"track_rate": prior, "user_rate": prior, "track_log_plays": 0.0,
-                             "user_log_plays": 0.0})
+    joined = (base.join(_key_stats(train, "track_id", "track"), "track_id", "left")
+              .join(_key_stats(train.where(F.col("user_id").isNotNull()), "user_id", "user"), "user_id", "left"))
+    return joined.select("*", *_encode("track_id", "track", prior), *_encode("user_id", "user", prior))
 
 
 def skip_prediction(listens: DataFrame, held_out_share: float = 0.2) -> DataFrame:
@@ -58,14 +71,15 @@ def skip_prediction(listens: DataFrame, held_out_share: float = 0.2) -> DataFram
     Returns ``(user_id, track_id, listened_at, received_at, skipped, held_out,
     skip_probability, predicted_skip)``.
     """
-    split = split_listens(listens, held_out_share).withColumn("label", F.col("skipped").cast("double"))
-    train = split.where(~F.col("held_out") & F.col("label").isNotNull())
+    split = (split_listens(listens, held_out_share).withColumn("label", F.col("skipped").cast("double"))
+             .withColumn("in_train", ~F.col("held_out") & F.col("label").isNotNull()))
+    train = split.where("in_train")
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     featured = skip_features(split, train, prior)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-    ]).fit(featured.where(~F.col("held_out") & F.col("label").isNotNull()))
+    ]).fit(featured.where("in_train"))
     scored = model.transform(featured)
     return scored.select("user_id", "track_id", "listened_at", "received_at", "skipped", "held_out",
                          vector_to_array("probability")[1].alias("skip_probability"),

@@ -72,4 +72,4 @@ def test_skip_model_beats_chance_on_held_out_listens(spark, folder):
     auc = BinaryClassificationEvaluator(rawPredictionCol="skip_probability", labelCol="label").evaluate(held)
     base_rate = held.agg(F.avg("label")).first()[0]
     assert scored.count() == spark.read.parquet(f"{folder}/listens.parquet").count()
-    assert auc > 0.55, (auc, base_rate)
+    assert auc > 0.6, (auc, base_rate)
