@@ -1,7 +1,7 @@
-"""Catalogue of the named queries: each maps to ``(function, reference_sql)``.
+"""Catalogue of the named queries: each maps to ``(function, expected_sql)``.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the input tables as
-``<name>.parquet``, and returns a DataFrame.  ``reference_sql`` is a DuckDB statement of
+``<name>.parquet``, and returns a DataFrame.  ``expected_sql`` is a DuckDB statement of
 the same result over the same tables, or None where the result is approximate,
 randomised or needs Spark's AES.  The command line (``python -m tallyloom``) and the tests
 use this catalogue.

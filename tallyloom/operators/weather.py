@@ -2,7 +2,7 @@
 
 Rows: ``station_id, obs_date ('yyyyMMdd'), crx_version, longitude, latitude, tmax, tmin,
 tmean, precip``.  A reading is missing when it is null, NaN or the -9999 marker; only
-:func:`label_extreme_days` keeps the original job's rule that the marker is a reading.
+:func:`label_extreme_days` treats the marker as an ordinary reading.
 """
 
 from __future__ import annotations

@@ -84,7 +84,7 @@ def approx_call_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
     return ops.approx_call_duration_quantiles(_calls(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 _FMT = "'%Y-%m-%d %H:%M:%S'"
 

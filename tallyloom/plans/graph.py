@@ -57,7 +57,7 @@ def matrix_sum_by_shape(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.matrix_sum_by_shape(read_table(spark, folder, "matrix_rows"))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _PAIRS = "(SELECT vertex_id AS a, unnest(list_concat([vertex_id], neighbours)) AS b FROM vertex_links)"
 
 GRAPH_EDGES_SQL = f"SELECT DISTINCT a AS src, b AS dst FROM {_PAIRS}"

@@ -76,7 +76,7 @@ def track_metrics_merge(spark: SparkSession, folder: str) -> DataFrame:
     return read_track_metrics(spark, table)
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.
 TRACK_PLAYS_SQL = "SELECT track_id, count(*) AS plays FROM listens GROUP BY track_id"
 
 TRACK_SHARES_SQL = "SELECT track_id, coalesce(sum(shared), 0)::BIGINT AS shares FROM listens GROUP BY track_id"

@@ -63,7 +63,7 @@ def patient_field_validation(spark: SparkSession, folder: str) -> DataFrame:
     return ops.patient_field_validation(patient_records_clean(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.  The AES queries
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.  The AES queries
 # have none: DuckDB has no AES function, so they are checked by fixed vectors and round trips.
 _FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
 _HEADER = " AND ".join(f"{c} = '{c}'" for c in _FIELDS)

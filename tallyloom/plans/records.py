@@ -68,7 +68,7 @@ def subpatent_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return patents.subpatent_count_histogram(read_table(spark, folder, "patent_records"))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 
 AVERAGE_SALARY_SQL = "SELECT category, avg(salary) AS avg_salary FROM salary_records GROUP BY category"

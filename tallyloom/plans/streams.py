@@ -65,7 +65,7 @@ def extreme_day_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_alerts(spark, f"{base}/alerts")
 
 
-# Reference SQL (DuckDB dialect) stating the final result of the streams above.
+# Expected-result SQL (DuckDB dialect) stating the final result of the streams above.
 HOURLY_TRACK_PLAYS_SQL = """
 SELECT date_trunc('hour', listened_at) AS window_start, track_id, count(*) AS plays FROM listens
 WHERE listened_at IS NOT NULL AND date_sub('second', listened_at, received_at) <= 7200 GROUP BY 1, 2"""

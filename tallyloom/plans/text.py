@@ -76,7 +76,7 @@ def documents_word_length_histogram(spark: SparkSession, folder: str) -> DataFra
     return ops.word_length_histogram(_documents(spark, folder), "text")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what the
 # queries above return; the test suite compares each query with its statement.
 _CORPUS_TOKENS = r"""(SELECT file_name, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
                       FROM corpus_lines)"""

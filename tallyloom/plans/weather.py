@@ -42,7 +42,7 @@ def weather_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weather_quality_report(_daily(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return.
+# Expected-result SQL (DuckDB dialect) stating what the queries above return.
 def _present(col: str) -> str:
     return f"({col} IS NOT NULL AND NOT isnan({col}) AND {col} <> -9999)"
 

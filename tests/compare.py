@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of query results with reference SQL run in DuckDB."""
+"""Order-insensitive comparison of query results with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
