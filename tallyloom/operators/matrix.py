@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,11 +44,11 @@ def matrix_shapes(rows: DataFrame) -> DataFrame:
 def matrix_sum_by_shape(rows: DataFrame) -> DataFrame:
     """``(shape, row_idx, cells)``: matrices added separately for each ``'ROWSxCOLS'`` shape.
 
-    The shape is computed by a window over each matrix (one shuffle on ``matrix_id``),
-    which avoids joining an aggregate of the matrices back to their rows.
+    Shapes come from a partial aggregate per matrix (one small row each) joined back to
+    the matrix rows.  Adaptive execution broadcasts the shape table when its measured
+    size is small; otherwise the join is a shuffle join whose skewed partitions it splits,
+    so even one very large matrix is spread over many tasks.
     """
-    per_matrix = Window.partitionBy("matrix_id")
-    shaped = rows.withColumn(
-        "shape", F.concat_ws("x", F.count(F.lit(1)).over(per_matrix).cast("string"),
-                             F.max(F.size("cells")).over(per_matrix).cast("string")))
-    return _cell_sums(shaped, ["shape"])
+    shapes = matrix_shapes(rows).select(
+        "matrix_id", F.concat_ws("x", F.col("n_rows").cast("string"), F.col("max_width").cast("string")).alias("shape"))
+    return _cell_sums(rows.join(shapes, "matrix_id"), ["shape"])
