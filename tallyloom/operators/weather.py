@@ -42,14 +42,14 @@ def station_yearly_extremes(df: DataFrame) -> DataFrame:
 def _daily_flags(df: DataFrame, hot: float, cold: float) -> DataFrame:
     """One row per station and date with whether any of its rows is hot or cold.
 
-    The input is first hash-partitioned by station, which also satisfies every later
-    per-station aggregate and window, so those run without another shuffle.
+    Keyed on station and date, with a partial aggregate before the shuffle, so even a
+    station holding a large share of all rows is spread over many tasks; later
+    per-station steps then see at most one row per day.
     """
     hot_row = is_present(F.col("tmax")) & (F.col("tmax") >= hot)
     cold_row = is_present(F.col("tmin")) & (F.col("tmin") <= cold)
-    return (df.repartition("station_id")
-            .groupBy("station_id", "obs_date").agg(
-                F.max(hot_row.cast("int")).alias("hot"), F.max(cold_row.cast("int")).alias("cold")))
+    return df.groupBy("station_id", "obs_date").agg(
+        F.max(hot_row.cast("int")).alias("hot"), F.max(cold_row.cast("int")).alias("cold"))
 
 
 def extreme_day_counts(df: DataFrame, hot: float = HOT_DAY, cold: float = COLD_DAY) -> DataFrame:
@@ -97,10 +97,10 @@ def weather_quality_report(df: DataFrame) -> DataFrame:
     """Per station: rows, repeated rows, missing readings per column and missing days.
 
     ``missing_days`` counts calendar days between the first and last observed date that
-    have no row.  All counts come from one shuffle on the station.
+    have no row.  Distinct rows are counted first (keyed on the whole row, so no station
+    lands in one task), then combined per station.
     """
-    by_day = (df.repartition("station_id")
-              .groupBy("station_id", "obs_date", *df.columns[2:]).agg(F.count(F.lit(1)).alias("copies")))
+    by_day = df.groupBy("station_id", "obs_date", *df.columns[2:]).agg(F.count(F.lit(1)).alias("copies"))
     missing = {c: F.sum((~is_present(F.col(c))).cast("long") * F.col("copies")).alias(f"missing_{c}")
                for c in READINGS}
     d = F.to_date("obs_date", "yyyyMMdd")

@@ -40,6 +40,8 @@ def test_aggregates_combine_before_the_shuffle(spark, data_dir):
     assert text.count("HashAggregate") == 2 and text.count("Exchange") == 1
 
 
-def test_station_jobs_shuffle_once(spark, data_dir):
+def test_station_jobs_collapse_days_before_grouping_by_station(spark, data_dir):
     for name in ("extreme_day_counts", "longest_hot_streak"):
-        assert plan(QUERIES[name][0](spark, f"{data_dir}/sf0.001")).count("Exchange hashpartitioning") == 1, name
+        text = plan(QUERIES[name][0](spark, f"{data_dir}/sf0.001"))
+        assert text.count("Exchange hashpartitioning") == 2, name
+        assert "Exchange hashpartitioning(station_id#" in text and "obs_date" in text.split("Exchange")[-1], name
