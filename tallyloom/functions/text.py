@@ -27,3 +27,16 @@ def code_point_length(word: Column | str) -> Column:
 def utf16_length(word: Column | str) -> Column:
     """Length in UTF-16 code units, so a character outside the BMP counts 2."""
     return (F.octet_length(F.encode(word, "UTF-16BE")) / 2).cast("int")
+
+
+def strip_whitespace(value: Column | str) -> Column:
+    """Text with surrounding white space removed (tabs and line breaks too, unlike ``trim``)."""
+    return F.regexp_replace(F.col(value) if isinstance(value, str) else value, r"^\s+|\s+\z", "")
+
+
+def is_header_row(columns: list[str] | tuple[str, ...]) -> Column:
+    """True for a row in which every column holds exactly its own name (a repeated header)."""
+    check = F.lit(True)
+    for c in columns:
+        check = check & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
+    return check

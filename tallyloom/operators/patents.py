@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import strip_whitespace
 from tallyloom.operators.ranking import top_k
-from tallyloom.operators.temperature import trimmed
 
 
 def _keyed(df: DataFrame, patent: str) -> DataFrame:
-    return df.withColumn("patent_id", trimmed(patent)).where(F.col("patent_id") != "")
+    return df.withColumn("patent_id", strip_whitespace(patent)).where(F.col("patent_id") != "")
 
 
 def subpatent_count(df: DataFrame, patent: str = "patent_id") -> DataFrame:

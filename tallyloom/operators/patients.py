@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.crypto import decrypt_text, encrypt_text, key_bytes
+from tallyloom.functions.text import is_header_row
 from tallyloom.functions.mask import DEFAULT_SHIFT_KEY, shift_mask, shift_unmask
 
 PATIENT_COLUMNS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
@@ -28,10 +29,7 @@ def _check_columns(df: DataFrame, cols: Sequence[str]) -> None:
 
 def drop_header_rows(df: DataFrame) -> DataFrame:
     """Drop rows in which every field equals its own column name (headers of joined files)."""
-    is_header = F.lit(True)
-    for c in df.columns:
-        is_header = is_header & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
-    return df.where(~is_header)
+    return df.where(~is_header_row(df.columns))
 
 
 def patient_records_clean(df: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import strip_whitespace
+
 
 def average_salary(df: DataFrame, category: str = "category", salary: str = "salary") -> DataFrame:
     """``(category, avg_salary)``: mean of the non-null salaries of each category."""
@@ -35,7 +37,7 @@ def salary_quarantine(df: DataFrame) -> DataFrame:
 
     Reasons in order: ``category`` (null or blank), ``salary_missing``, ``salary_negative``.
     """
-    reason = (F.when(F.col("category").isNull() | (F.trim(F.col("category")) == ""), "category")
+    reason = (F.when(F.col("category").isNull() | (strip_whitespace("category") == ""), "category")
               .when(F.col("salary").isNull(), "salary_missing")
               .when(F.col("salary") < 0, "salary_negative"))
     return (df.select("employee_id", "name", "category", "salary", reason.alias("reason"))
@@ -54,7 +56,7 @@ def salary_conflicts(df: DataFrame) -> DataFrame:
 
 def normalised_category(category: str = "category"):
     """Category trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(F.col(category), r"^\s+|\s+\z", ""))
+    return F.lower(strip_whitespace(category))
 
 
 def average_salary_clean(df: DataFrame) -> DataFrame:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def trimmed(col: str) -> Column:
-    """Text with surrounding white space removed (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(F.col(col), r"^\s+|\s+\z", "")
+from tallyloom.functions.text import strip_whitespace
 
 
 def max_temperature(df: DataFrame, year: str = "year", temp: str = "temp",
@@ -21,13 +18,13 @@ def max_temperature(df: DataFrame, year: str = "year", temp: str = "temp",
     best = F.max(F.col(temp))
     if floor is not None:
         best = F.greatest(best, F.lit(floor))
-    return df.groupBy(trimmed(year).alias("year")).agg(best.cast("int").alias("max_temp"))
+    return df.groupBy(strip_whitespace(year).alias("year")).agg(best.cast("int").alias("max_temp"))
 
 
 def yearly_temperature_summary(df: DataFrame, year: str = "year", temp: str = "temp") -> DataFrame:
     """``(year, readings, min_temp, max_temp, mean_temp)`` over the non-null readings."""
     t = F.col(temp)
-    return df.groupBy(trimmed(year).alias("year")).agg(
+    return df.groupBy(strip_whitespace(year).alias("year")).agg(
         F.count(t).alias("readings"),
         F.min(t).cast("int").alias("min_temp"),
         F.max(t).cast("int").alias("max_temp"),

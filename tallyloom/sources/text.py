@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyloom.functions.text import is_header_row
 from tallyloom.functions.time import parse_wall_clock
 from tallyloom.session import shared_dir
 
@@ -102,10 +103,7 @@ def read_header_csv(spark: SparkSession, path: str | Sequence[str], columns: Seq
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
-    is_header = F.lit(True)
-    for c in columns:
-        is_header = is_header & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
-    return df.where(~is_header)
+    return df.where(~is_header_row(list(columns)))
 
 
 def read_adjacency_list(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
