@@ -7,6 +7,7 @@ before the shuffle; a very frequent word costs one row per partition, not one pe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +87,7 @@ def heavy_hitter_words(df: DataFrame, text: str, phi: float = 0.001) -> DataFram
     """
     if not 0 < phi <= 1:
         raise ValueError("phi must be in (0, 1]")
-    threshold = phi * token_total(df, text)
-    return (word_count(df, text).where(F.col("n") >= F.lit(threshold))
+    # Exact decimal threshold, so a count equal to phi * N is never lost to rounding.
+    threshold = Decimal(str(phi)) * token_total(df, text)
+    return (word_count(df, text).where(F.col("n").cast("decimal(38,0)") >= F.lit(threshold))
             .select("word", F.col("n").alias("est_n")))
