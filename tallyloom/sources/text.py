@@ -2,8 +2,7 @@
 
 All readers take an explicit layout and never infer types.  Record readers skip blank
 lines and ignore leading white space.  ``on_error='fail'`` makes a missing field or a bad
-value fail the job (ANSI casts and array indexing raise); ``on_error='drop'`` drops such
-lines instead.
+value fail the job; ``on_error='drop'`` drops such lines instead.
 """
 
 from __future__ import annotations
@@ -37,33 +36,36 @@ def _check_mode(on_error: str) -> None:
         raise ValueError("on_error must be 'fail' or 'drop'")
 
 
-def _typed(fields: Sequence[Column], names: Sequence[str], types: Sequence[str], on_error: str) -> list[Column]:
-    out = []
-    for raw, name, typ in zip(fields, names, types):
-        if typ in ("timestamp_ntz", "timestamp"):
-            value = parse_wall_clock(raw) if on_error == "drop" else F.to_timestamp_ntz(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
-        elif typ == "string":
-            value = raw
-        else:
-            value = raw.try_cast(typ) if on_error == "drop" else raw.cast(typ)
-        out.append(value.alias(name))
-    return out
+def _convert(raw: Column, typ: str) -> Column:
+    """``raw`` as ``typ``, or null when it does not convert; times must be exact wall-clock text."""
+    if typ in ("timestamp_ntz", "timestamp"):
+        return parse_wall_clock(raw)
+    if typ == "string":
+        return raw
+    return raw.try_cast(typ)
 
 
 def _records(lines: DataFrame, parts: Column, fields: FieldSpec, on_error: str, keep: Sequence[str]) -> DataFrame:
+    """Typed ``fields`` picked from the array ``parts``.
+
+    ``fail`` raises on a missing field or a value that does not convert, whatever the
+    session's ANSI setting; ``drop`` removes such lines.
+    """
     _check_mode(on_error)
-    names = list(fields)
-    positions = [fields[n][0] for n in names]
-    types = [fields[n][1] for n in names]
-    if on_error == "fail":
-        raw = [parts[p] for p in positions]          # raises when the field is missing
-    else:
-        raw = [F.get(parts, p) for p in positions]   # null when the field is missing
-    typed = lines.select(*keep, *_typed(raw, names, types, on_error))
+    columns = []
+    for name, (position, typ) in fields.items():
+        raw = F.get(parts, position)
+        value = _convert(raw, typ)
+        if on_error == "fail":
+            value = (F.when(raw.isNull(), F.raise_error(F.lit(f"missing field {position} ({name})")))
+                     .when(value.isNull(), F.raise_error(F.concat(F.lit(f"bad {typ} for {name}: "), raw)))
+                     .otherwise(value))
+        columns.append(value.alias(name))
+    typed = lines.select(*keep, *columns)
     if on_error == "drop":
         ok = F.lit(True)
-        for n in names:
-            ok = ok & F.col(n).isNotNull()
+        for name in fields:
+            ok = ok & F.col(name).isNotNull()
         typed = typed.where(ok)
     return typed
 

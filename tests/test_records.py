@@ -83,3 +83,14 @@ def test_category_stats_null_stddev_for_single_value(spark):
     assert rows["a"].n == 2 and rows["a"].stddev_salary == pytest.approx(2 ** 0.5)
     assert rows["b"].stddev_salary is None
     assert rows[None].n == 0 and rows[None].mean_salary is None
+
+
+def test_fail_mode_does_not_depend_on_ansi(spark, scratch):
+    src = write_files(os.path.join(scratch, "in"), {"t.txt": "2001 7\n2001 x\n"})
+    fields = {"year": (0, "string"), "temp": (1, "int")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="bad int for temp"):
+            read_whitespace_records(spark, src, fields).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
