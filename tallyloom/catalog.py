@@ -98,6 +98,6 @@ QUERIES = {
     "extreme_day_counts": (weather.extreme_day_counts, weather.EXTREME_DAY_COUNTS_SQL),
     "longest_hot_streak": (weather.longest_hot_streak, weather.LONGEST_HOT_STREAK_SQL),
     "weather_daily_clean": (weather.weather_daily_clean, weather.WEATHER_DAILY_CLEAN_SQL),
-    "weather_quality_report": (weather.weather_quality_report, None),
+    "weather_quality_report": (weather.weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
     "extreme_day_alerts_stream": (streams.extreme_day_alerts_stream, streams.EXTREME_DAY_ALERTS_SQL),
 }

@@ -82,3 +82,15 @@ SELECT station_id, strptime(obs_date, '%Y%m%d')::DATE AS obs_date, max(crx_versi
        max(tmean) FILTER (WHERE {_present('tmean')}) AS tmean,
        max(precip) FILTER (WHERE {_present('precip')}) AS precip
 FROM weather_daily GROUP BY 1, 2"""
+
+WEATHER_QUALITY_REPORT_SQL = f"""
+SELECT station_id, count(*) AS rows,
+       count(*) - count(DISTINCT (station_id, obs_date, crx_version, longitude, latitude, tmax, tmin, tmean, precip))
+         AS repeated_rows,
+       count(*) FILTER (WHERE NOT {_present('tmax')}) AS missing_tmax,
+       count(*) FILTER (WHERE NOT {_present('tmin')}) AS missing_tmin,
+       count(*) FILTER (WHERE NOT {_present('tmean')}) AS missing_tmean,
+       count(*) FILTER (WHERE NOT {_present('precip')}) AS missing_precip,
+       (date_diff('day', min(strptime(obs_date, '%Y%m%d')), max(strptime(obs_date, '%Y%m%d'))) + 1
+         - count(DISTINCT obs_date))::BIGINT AS missing_days
+FROM weather_daily GROUP BY station_id"""

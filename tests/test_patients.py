@@ -99,3 +99,11 @@ def test_export_jobs_write_headerless_records(spark, scratch):
     aes_encrypt_report(spark, src, out, TEST_KEY)
     (line,) = read_text_output(out)
     assert "KIbYyHtsc2BcQe5VARBewQ==" in line and line.endswith(",61")
+
+
+def test_encrypted_counts_equal_clear_counts(spark, data_dir):
+    from tallyloom.plans.patients import encrypted_disease_counts, patient_records_clean
+    folder = f"{data_dir}/odd"
+    encrypted = sorted(r.patients for r in encrypted_disease_counts(spark, folder).collect())
+    clear = sorted(r[1] for r in patient_records_clean(spark, folder).groupBy("disease").count().collect())
+    assert encrypted == clear
