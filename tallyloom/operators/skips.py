@@ -78,7 +78,7 @@ def skip_prediction(listens: DataFrame, held_out_share: float = 0.2) -> DataFram
     featured = skip_features(split, train, prior)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
     ]).fit(featured.where("in_train"))
     scored = model.transform(featured)
     return scored.select("user_id", "track_id", "listened_at", "received_at", "skipped", "held_out",
