@@ -57,8 +57,6 @@ def run_available(stream: DataFrame, checkpoint: str,
     return query
 
 
-def sum_partials(spark: SparkSession, table: str, keys: Sequence[str | Column], values: Sequence[str],
-                 schema_hint: DataFrame | None = None) -> DataFrame:
+def sum_partials(spark: SparkSession, table: str, keys: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
     """Sum the per-batch partial ``values`` of ``table`` by ``keys``."""
-    partials = spark.read.parquet(table) if schema_hint is None else schema_hint
-    return partials.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+    return spark.read.parquet(table).groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
