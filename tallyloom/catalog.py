@@ -52,6 +52,7 @@ QUERIES = {
     "top_tracks": (listens.top_tracks, listens.TOP_TRACKS_SQL),
     "user_listening_summary": (listens.user_listening_summary, listens.USER_LISTENING_SUMMARY_SQL),
     "daily_listening": (listens.daily_listening, listens.DAILY_LISTENING_SQL),
+    "track_daily_plays": (listens.track_daily_plays, listens.TRACK_DAILY_PLAYS_SQL),
     "approx_track_listeners": (listens.approx_track_listeners, None),
     "track_metrics_merge": (listens.track_metrics_merge, listens.TRACK_METRICS_MERGE_SQL),
     "track_plays_stream": (streams.track_plays_stream, listens.TRACK_PLAYS_SQL),
@@ -67,6 +68,7 @@ QUERIES = {
     "callee_inbound_minutes": (calls.callee_inbound_minutes, calls.CALLEE_INBOUND_MINUTES_SQL),
     "daily_long_distance_minutes": (calls.daily_long_distance_minutes, calls.DAILY_LONG_DISTANCE_MINUTES_SQL),
     "hourly_call_volume": (calls.hourly_call_volume, calls.HOURLY_CALL_VOLUME_SQL),
+    "call_duration_histogram": (calls.call_duration_histogram, calls.CALL_DURATION_HISTOGRAM_SQL),
     "negative_duration_calls": (calls.negative_duration_calls, calls.NEGATIVE_DURATION_CALLS_SQL),
     "top_callers": (calls.top_callers, calls.TOP_CALLERS_SQL),
     "call_graph_components": (calls.call_graph_components, calls.CALL_GRAPH_COMPONENTS_SQL),
@@ -98,6 +100,8 @@ QUERIES = {
     "extreme_day_counts": (weather.extreme_day_counts, weather.EXTREME_DAY_COUNTS_SQL),
     "longest_hot_streak": (weather.longest_hot_streak, weather.LONGEST_HOT_STREAK_SQL),
     "weather_daily_clean": (weather.weather_daily_clean, weather.WEATHER_DAILY_CLEAN_SQL),
+    "station_monthly_precipitation": (weather.station_monthly_precipitation,
+                                      weather.STATION_MONTHLY_PRECIPITATION_SQL),
     "weather_quality_report": (weather.weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
     "extreme_day_alerts_stream": (streams.extreme_day_alerts_stream, streams.EXTREME_DAY_ALERTS_SQL),
 }

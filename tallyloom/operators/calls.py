@@ -135,6 +135,13 @@ def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = 10000) -> D
                     F.col("q")[1].cast("long").alias("p95_seconds")))
 
 
+def call_duration_histogram(calls: DataFrame) -> DataFrame:
+    """``(minutes, calls, long_distance_calls)``: valid calls by whole-minute length (truncated)."""
+    return with_minutes(calls).groupBy("minutes").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(F.col("long_distance") == 1, 1)).alias("long_distance_calls"))
+
+
 def call_edges(calls: DataFrame) -> DataFrame:
     """Undirected call graph edges ``(src, dst)`` between caller and callee texts."""
     return calls.select(F.col("caller").alias("src"), F.col("callee").alias("dst"))

@@ -98,6 +98,13 @@ def daily_listening(df: DataFrame) -> DataFrame:
             ))
 
 
+def track_daily_plays(df: DataFrame) -> DataFrame:
+    """``(day, track_id, plays)``: listens per track and calendar day of ``listened_at``."""
+    return (df.where(F.col("listened_at").isNotNull())
+            .groupBy(F.to_date("listened_at").alias("day"), "track_id")
+            .agg(F.count(F.lit(1)).alias("plays")))
+
+
 def approx_track_listeners(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(track_id, est_listeners)``: HyperLogLog++ estimate of distinct users per track.
 

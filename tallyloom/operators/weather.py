@@ -39,6 +39,17 @@ def station_yearly_extremes(df: DataFrame) -> DataFrame:
     )
 
 
+def station_monthly_precipitation(df: DataFrame) -> DataFrame:
+    """Per station and month (``yyyyMM``): total precipitation and rows with a reading.
+
+    Missing readings (null, NaN, -9999) add nothing; repeated rows are removed first.
+    """
+    rows = df.dropDuplicates()
+    precip = present_or_null(F.col("precip"))
+    return rows.groupBy("station_id", F.substring("obs_date", 1, 6).alias("month")).agg(
+        F.sum(precip).alias("precip_total"), F.count(precip).alias("days_with_reading"))
+
+
 def _daily_flags(df: DataFrame, hot: float, cold: float) -> DataFrame:
     """One row per station and date with whether any of its rows is hot or cold.
 

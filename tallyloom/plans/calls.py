@@ -68,6 +68,11 @@ def top_callers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return ops.top_callers(_calls(spark, folder), k)
 
 
+def call_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid calls by whole-minute length: ``(minutes, calls, long_distance_calls)``."""
+    return ops.call_duration_histogram(_calls(spark, folder))
+
+
 def call_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each phone number with the smallest number of its group of connected callers."""
     members = connected_components(ops.call_edges(_calls(spark, folder)))
@@ -156,3 +161,7 @@ WITH RECURSIVE e AS (SELECT caller AS a, callee AS b FROM {VALID_CALLS_SQL}
                      UNION SELECT callee, caller FROM {VALID_CALLS_SQL}),
 r(vertex, seed) AS (SELECT a, a FROM e UNION SELECT e.b, r.seed FROM r JOIN e ON e.a = r.vertex)
 SELECT vertex AS phone, min(seed) AS component FROM r GROUP BY 1"""
+
+CALL_DURATION_HISTOGRAM_SQL = f"""
+SELECT {_MINUTES} AS minutes, count(*) AS calls, count(*) FILTER (WHERE long_distance = 1) AS long_distance_calls
+FROM {VALID_CALLS_SQL} GROUP BY 1"""

@@ -64,6 +64,11 @@ def daily_listening(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_listening(_listens(spark, folder))
 
 
+def track_daily_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Listens per track and day: ``(day, track_id, plays)``."""
+    return ops.track_daily_plays(_listens(spark, folder))
+
+
 def approx_track_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct listeners per track: ``(track_id, est_listeners)``."""
     return ops.approx_track_listeners(_listens(spark, folder))
@@ -124,3 +129,6 @@ SELECT track_id, count(*) AS plays, coalesce(sum(shared), 0)::BIGINT AS shares,
        coalesce(sum(radio), 0)::BIGINT AS radio_plays,
        coalesce(sum(CASE WHEN radio = 1 THEN coalesce(skipped, 0) END), 0)::BIGINT AS radio_skips
 FROM listens GROUP BY track_id"""
+
+TRACK_DAILY_PLAYS_SQL = """
+SELECT listened_at::DATE AS day, track_id, count(*) AS plays FROM listens WHERE listened_at IS NOT NULL GROUP BY 1, 2"""

@@ -32,6 +32,11 @@ def longest_hot_streak(spark: SparkSession, folder: str) -> DataFrame:
     return ops.longest_hot_streak(_daily(spark, folder))
 
 
+def station_monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month: total precipitation and days with a reading."""
+    return ops.station_monthly_precipitation(_daily(spark, folder))
+
+
 def weather_daily_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily records, one per station and day, missing readings as null."""
     return ops.weather_daily_clean(_daily(spark, folder))
@@ -94,3 +99,9 @@ SELECT station_id, count(*) AS rows,
        (date_diff('day', min(strptime(obs_date, '%Y%m%d')), max(strptime(obs_date, '%Y%m%d'))) + 1
          - count(DISTINCT obs_date))::BIGINT AS missing_days
 FROM weather_daily GROUP BY station_id"""
+
+STATION_MONTHLY_PRECIPITATION_SQL = f"""
+SELECT station_id, substr(obs_date, 1, 6) AS month,
+       sum(precip) FILTER (WHERE {_present('precip')}) AS precip_total,
+       count(*) FILTER (WHERE {_present('precip')}) AS days_with_reading
+FROM (SELECT DISTINCT * FROM weather_daily) GROUP BY 1, 2"""
