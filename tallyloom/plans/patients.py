@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import patients as ops
-from tallyloom.tables import read_table
+from tallyloom.tables import read_table, spread_if_few_splits
 
 # Published 16-byte AES key used when no key is configured; never protect real data with it.
 DEMONSTRATION_KEY = b"0123456789abcdef"
@@ -25,7 +25,7 @@ def session_key(spark: SparkSession) -> bytes:
 
 def patient_records_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Patient rows without header lines, empty fields as null."""
-    return ops.patient_records_clean(read_table(spark, folder, "patient_records"))
+    return ops.patient_records_clean(spread_if_few_splits(read_table(spark, folder, "patient_records")))
 
 
 def shift_mask_patients(spark: SparkSession, folder: str) -> DataFrame:

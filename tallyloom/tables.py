@@ -8,3 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over all cores when the input has fewer splits than cores.
+
+    For CPU-heavy row work (regular expressions, masks, ciphers) on an input stored in a
+    few large files or row groups, which would otherwise run in a few tasks.  Large inputs
+    already arrive in more splits than there are cores and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
