@@ -120,10 +120,13 @@ def top_callers(calls: DataFrame, k: int = 20) -> DataFrame:
     return top_k(totals, k, [F.col("total_minutes").desc(), F.col("caller").asc()])
 
 
-def approx_distinct_callers_per_day(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(day, est_callers)``: HyperLogLog++ estimate of distinct callers per start day."""
+def approx_distinct_callers_per_day(calls: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(day, est_callers)``: HLL sketch estimate of distinct callers per start day.
+
+    Relative standard error about 0.8% at ``lg_k=14``, so a 5% error is six of them.
+    """
     return calls.groupBy(F.to_date("start_ts").alias("day")).agg(
-        F.approx_count_distinct("caller", rsd).cast("double").alias("est_callers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("caller", lg_k)).cast("double").alias("est_callers"))
 
 
 def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame:

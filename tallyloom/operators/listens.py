@@ -105,13 +105,33 @@ def track_daily_plays(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
-def approx_track_listeners(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(track_id, est_listeners)``: HyperLogLog++ estimate of distinct users per track.
+def approx_track_listeners(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(track_id, est_listeners)``: HLL sketch estimate of distinct users per track.
 
-    At ``rsd=0.01`` a 5% error is five standard errors; small counts are all but exact.
+    A sketch with ``2**lg_k`` buckets has a relative standard error of about
+    ``1.04 / sqrt(2**lg_k)`` (0.8% at 14), so a 5% error is six standard errors away.
+    Sketches start in a sparse, exact mode, so the many small tracks stay cheap.
     """
     return df.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_listeners"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0))
+        .cast("double").alias("est_listeners"))
+
+
+def daily_listener_sketches(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``(day, track_id, listeners_sketch)``: a storable HLL sketch of each day's listeners.
+
+    Kept as a table, these answer distinct listeners over any range of days without
+    reading the log again: see :func:`listeners_from_sketches`.
+    """
+    return (df.where(F.col("listened_at").isNotNull())
+            .groupBy(F.to_date("listened_at").alias("day"), "track_id")
+            .agg(F.hll_sketch_agg("user_id", lg_k).alias("listeners_sketch")))
+
+
+def listeners_from_sketches(sketches: DataFrame) -> DataFrame:
+    """``(track_id, est_listeners)`` over all days present in a sketch table (union, then estimate)."""
+    return sketches.groupBy("track_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("listeners_sketch")).cast("double").alias("est_listeners"))
 
 
 def daily_track_metrics(df: DataFrame, day: Column) -> DataFrame:

@@ -62,15 +62,15 @@ def vocabulary_size(df: DataFrame, text: str) -> DataFrame:
     )
 
 
-def approx_vocabulary_size(df: DataFrame, text: str, rsd: float = 0.01) -> DataFrame:
-    """One row ``est_words``: HyperLogLog++ estimate of the distinct tokens.
+def approx_vocabulary_size(df: DataFrame, text: str, lg_k: int = 16) -> DataFrame:
+    """One row ``est_words``: HLL sketch estimate of the distinct tokens.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so a 3% error is three standard
-    errors away.  The sketch has a fixed size (about 13 KB), and words are never
-    shuffled: each task sends one sketch.  (Halving ``rsd`` quadruples the sketch and
-    its merge cost.)
+    With ``2**16`` buckets the relative standard error is about 0.4%, so a 3% error is
+    seven standard errors away.  Words are never shuffled: each task sends one sketch of
+    bounded size, whatever the corpus holds.
     """
-    return tokenize(df, text).agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_words"))
+    return tokenize(df, text).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("est_words"))
 
 
 def token_total(df: DataFrame, text: str) -> int:

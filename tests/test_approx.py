@@ -73,3 +73,12 @@ def test_skip_model_beats_chance_on_held_out_listens(spark, folder):
     base_rate = held.agg(F.avg("label")).first()[0]
     assert scored.count() == spark.read.parquet(f"{folder}/listens.parquet").count()
     assert auc > 0.6, (auc, base_rate)
+
+
+def test_daily_sketches_roll_up_to_the_whole_period(spark, folder):
+    from tallyloom.operators.listens import daily_listener_sketches, listeners_from_sketches
+    log = spark.read.parquet(f"{folder}/listens.parquet")
+    rolled = dict(listeners_from_sketches(daily_listener_sketches(log)).collect())
+    exact = dict(log.where("listened_at IS NOT NULL").groupBy("track_id").agg(F.count_distinct("user_id")).collect())
+    assert rolled.keys() == exact.keys()
+    assert all(abs(rolled[k] - v) <= max(0.05 * v, 2) for k, v in exact.items())

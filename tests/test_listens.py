@@ -72,3 +72,8 @@ def test_daily_and_user_summaries(spark):
     assert users[2] == (1, 1, 0, None, None)
     days = sorted(tuple(r) for r in listens.daily_listening(df).collect())
     assert days == [(T0.date(), 2, 1, 1), (later.date(), 1, 1, 1)]
+
+
+def test_estimate_is_zero_without_known_users(spark):
+    df = log(spark, [(None, 4, 0, 0, 0, T0, T0), (None, 4, 0, 0, 0, T0, T0), (1, 5, 0, 0, 0, T0, T0)])
+    assert dict(listens.approx_track_listeners(df).collect()) == {4: 0.0, 5: 1.0}
