@@ -103,5 +103,6 @@ QUERIES = {
     "station_monthly_precipitation": (weather.station_monthly_precipitation,
                                       weather.STATION_MONTHLY_PRECIPITATION_SQL),
     "weather_quality_report": (weather.weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
+    "ambiguous_station_days": (weather.ambiguous_station_days, weather.AMBIGUOUS_STATION_DAYS_SQL),
     "extreme_day_alerts_stream": (streams.extreme_day_alerts_stream, streams.EXTREME_DAY_ALERTS_SQL),
 }

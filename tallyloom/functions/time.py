@@ -36,3 +36,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def truncated_minutes(seconds: Column) -> Column:
     """Whole minutes, truncated toward zero: 59 s is 0, 119 s is 1 and -90 s is -1."""
     return ((seconds - seconds % 60) / 60).cast("long")
+
+
+def wall_clock_hour(ts: Column) -> Column:
+    """The start of the clock hour holding ``ts``, as a ``timestamp_ntz`` (no zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.weather import COLD_DAY, HOT_DAY, is_present, is_reading, present_or_null
+from tallyloom.functions.weather import COLD_DAY, HOT_DAY, MISSING_MARKER, is_present, is_reading, present_or_null
 
 READINGS = ("tmax", "tmin", "tmean", "precip")
 
@@ -91,21 +91,35 @@ def longest_hot_streak(df: DataFrame, hot: float = HOT_DAY) -> DataFrame:
                        F.when(F.col("b.days") > 0, F.col("b.start")).alias("streak_start"))
 
 
+def _distinct_days(df: DataFrame) -> DataFrame:
+    """Distinct rows (NaN equal to NaN, null to null) with the number of different rows of their station-day."""
+    distinct = df.dropDuplicates()
+    variants = distinct.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("variants"))
+    return distinct.join(variants, ["station_id", "obs_date"])
+
+
 def weather_daily_clean(df: DataFrame) -> DataFrame:
-    """Typed table, one row per station and day; missing readings (null, NaN, -9999) as null.
+    """Typed table, one row per station and day: ``obs_date`` as a date, tmax/tmin/tmean null
+    where NaN or -9999, precip unchanged.
 
-    Repeated rows collapse into one; readings of the same day are combined with ``max``,
-    which returns the value itself when the rows are copies.
+    Exact repeated rows count once.  A station-day with several different rows is ambiguous
+    and left out entirely (see :func:`ambiguous_station_days`).
     """
-    return (df.groupBy("station_id", F.to_date("obs_date", "yyyyMMdd").alias("obs_date")).agg(
-        F.max("crx_version").alias("crx_version"),
-        F.max("longitude").alias("longitude"),
-        F.max("latitude").alias("latitude"),
-        *[F.max(present_or_null(F.col(c))).alias(c) for c in READINGS]))
+    clean = _distinct_days(df).where(F.col("variants") == 1)
+    return clean.select(
+        "station_id", F.to_date("obs_date", "yyyyMMdd").alias("obs_date"), "latitude", "longitude",
+        *[F.when(is_reading(F.col(c)) & (F.col(c) != F.lit(MISSING_MARKER)), F.col(c))
+          .when(F.col(c).isNull(), F.lit(None).cast("double")).alias(c) for c in ("tmax", "tmin", "tmean")],
+        "precip")
+
+
+def ambiguous_station_days(df: DataFrame) -> DataFrame:
+    """The distinct rows of station-days that have more than one different row (the quarantine)."""
+    return _distinct_days(df).where(F.col("variants") > 1).drop("variants")
 
 
 def weather_quality_report(df: DataFrame) -> DataFrame:
-    """Per station: rows, repeated rows, missing readings per column and missing days.
+    """Per station: rows, repeated rows, missing tmax and tmin readings, and missing days.
 
     ``missing_days`` counts calendar days between the first and last observed date that
     have no row.  Distinct rows are counted first (keyed on the whole row, so no station
@@ -113,7 +127,7 @@ def weather_quality_report(df: DataFrame) -> DataFrame:
     """
     by_day = df.groupBy("station_id", "obs_date", *df.columns[2:]).agg(F.count(F.lit(1)).alias("copies"))
     missing = {c: F.sum((~is_present(F.col(c))).cast("long") * F.col("copies")).alias(f"missing_{c}")
-               for c in READINGS}
+               for c in ("tmax", "tmin")}
     d = F.to_date("obs_date", "yyyyMMdd")
     return by_day.groupBy("station_id").agg(
         F.sum("copies").alias("rows"),

@@ -75,7 +75,9 @@ LISTENS_DEDUP_SQL = "SELECT DISTINCT * FROM listens"
 LONG_DISTANCE_MINUTES_SQL = LONG_DISTANCE_MINUTES_PER_CALLER_SQL
 
 EXTREME_DAY_ALERTS_SQL = """
-SELECT station_id, obs_date AS date, 'Hot day' AS label FROM weather_daily WHERE NOT isnan(tmax) AND tmax >= 40
+SELECT station_id, obs_date AS date, 'Hot day' AS label FROM weather_daily
+WHERE NOT lower(tmax::VARCHAR) LIKE '%nan' AND tmax >= 40
 UNION ALL
-SELECT station_id, obs_date AS date, 'Cold day' AS label FROM weather_daily WHERE NOT isnan(tmin) AND tmin <= 10"""
+SELECT station_id, obs_date AS date, 'Cold day' AS label FROM weather_daily
+WHERE NOT lower(tmin::VARCHAR) LIKE '%nan' AND tmin <= 10"""
 

@@ -42,20 +42,31 @@ def weather_daily_clean(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weather_daily_clean(_daily(spark, folder))
 
 
+def ambiguous_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows of station-days recorded with more than one different row."""
+    return ops.ambiguous_station_days(_daily(spark, folder))
+
+
 def weather_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: rows, repeated rows, missing readings and missing days."""
     return ops.weather_quality_report(_daily(spark, folder))
 
 
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
+def _nan(col: str) -> str:
+    # DuckDB may fold isnan() to false from Parquet min/max statistics, which leave NaN out,
+    # so NaN is recognised by its text form.
+    return f"(lower({col}::VARCHAR) LIKE '%nan')"
+
+
 def _present(col: str) -> str:
-    return f"({col} IS NOT NULL AND NOT isnan({col}) AND {col} <> -9999)"
+    return f"({col} IS NOT NULL AND NOT {_nan(col)} AND {col} <> -9999)"
 
 
-EXTREME_DAY_LABELS_SQL = """
-SELECT obs_date AS date, 'Hot day' AS label FROM weather_daily WHERE NOT isnan(tmax) AND tmax >= 40
+EXTREME_DAY_LABELS_SQL = f"""
+SELECT obs_date AS date, 'Hot day' AS label FROM weather_daily WHERE NOT {_nan('tmax')} AND tmax >= 40
 UNION ALL
-SELECT obs_date AS date, 'Cold day' AS label FROM weather_daily WHERE NOT isnan(tmin) AND tmin <= 10"""
+SELECT obs_date AS date, 'Cold day' AS label FROM weather_daily WHERE NOT {_nan('tmin')} AND tmin <= 10"""
 
 STATION_YEARLY_EXTREMES_SQL = f"""
 SELECT station_id, substr(obs_date, 1, 4) AS year,
@@ -81,12 +92,13 @@ SELECT s.station_id, coalesce(b.n, 0)::INT AS streak_days, b.start AS streak_sta
 FROM (SELECT DISTINCT station_id FROM weather_daily) s LEFT JOIN best b ON b.station_id = s.station_id AND b.k = 1"""
 
 WEATHER_DAILY_CLEAN_SQL = f"""
-SELECT station_id, strptime(obs_date, '%Y%m%d')::DATE AS obs_date, max(crx_version) AS crx_version,
-       max(longitude) AS longitude, max(latitude) AS latitude,
-       max(tmax) FILTER (WHERE {_present('tmax')}) AS tmax, max(tmin) FILTER (WHERE {_present('tmin')}) AS tmin,
-       max(tmean) FILTER (WHERE {_present('tmean')}) AS tmean,
-       max(precip) FILTER (WHERE {_present('precip')}) AS precip
-FROM weather_daily GROUP BY 1, 2"""
+SELECT station_id, strptime(obs_date, '%Y%m%d')::DATE AS obs_date, latitude, longitude,
+       CASE WHEN {_nan('tmax')} OR tmax = -9999 THEN NULL ELSE tmax END AS tmax,
+       CASE WHEN {_nan('tmin')} OR tmin = -9999 THEN NULL ELSE tmin END AS tmin,
+       CASE WHEN {_nan('tmean')} OR tmean = -9999 THEN NULL ELSE tmean END AS tmean, precip
+FROM (SELECT *, count(*) OVER (PARTITION BY station_id, obs_date) AS variants
+      FROM (SELECT DISTINCT * FROM weather_daily))
+WHERE variants = 1"""
 
 WEATHER_QUALITY_REPORT_SQL = f"""
 SELECT station_id, count(*) AS rows,
@@ -94,8 +106,6 @@ SELECT station_id, count(*) AS rows,
          AS repeated_rows,
        count(*) FILTER (WHERE NOT {_present('tmax')}) AS missing_tmax,
        count(*) FILTER (WHERE NOT {_present('tmin')}) AS missing_tmin,
-       count(*) FILTER (WHERE NOT {_present('tmean')}) AS missing_tmean,
-       count(*) FILTER (WHERE NOT {_present('precip')}) AS missing_precip,
        (date_diff('day', min(strptime(obs_date, '%Y%m%d')), max(strptime(obs_date, '%Y%m%d'))) + 1
          - count(DISTINCT obs_date))::BIGINT AS missing_days
 FROM weather_daily GROUP BY station_id"""
@@ -105,3 +115,9 @@ SELECT station_id, substr(obs_date, 1, 6) AS month,
        sum(precip) FILTER (WHERE {_present('precip')}) AS precip_total,
        count(*) FILTER (WHERE {_present('precip')}) AS days_with_reading
 FROM (SELECT DISTINCT * FROM weather_daily) GROUP BY 1, 2"""
+
+AMBIGUOUS_STATION_DAYS_SQL = """
+SELECT station_id, obs_date, crx_version, longitude, latitude, tmax, tmin, tmean, precip
+FROM (SELECT *, count(*) OVER (PARTITION BY station_id, obs_date) AS variants
+      FROM (SELECT DISTINCT * FROM weather_daily))
+WHERE variants > 1"""

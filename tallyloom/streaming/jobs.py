@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
-from tallyloom.functions.time import seconds_between
+from tallyloom.functions.time import seconds_between, wall_clock_hour
 from tallyloom.functions.weather import COLD_DAY, HOT_DAY
 from tallyloom.operators.calls import long_distance_call_minutes, parse_call_lines, quarantined_lines, valid_calls
 from tallyloom.operators.weather import label_extreme_days
@@ -49,7 +49,7 @@ def hourly_track_plays_job(listens: DataFrame, table: str, late_table: str, chec
         flagged = batch.select("track_id", "listened_at", F.coalesce(on_time, F.lit(False)).alias("on_time")).persist()
         try:
             counts = (flagged.where("on_time")
-                      .groupBy(F.date_trunc("hour", "listened_at").alias("window_start"), "track_id")
+                      .groupBy(wall_clock_hour(F.col("listened_at")).alias("window_start"), "track_id")
                       .agg(F.count(F.lit(1)).alias("plays")))
             write_batch_partition(counts, table, batch_id)
             late = flagged.agg(F.count(F.when(~F.col("on_time"), 1)).alias("late_rows"))

@@ -51,3 +51,17 @@ def test_extreme_day_report_reads_positions(spark, scratch):
     out = os.path.join(scratch, "out")
     extreme_day_report(spark, src, out)
     assert sorted(read_text_output(out)) == ["20200101\tHot day", "20200102\tCold day"]
+
+
+def test_clean_table_sets_aside_ambiguous_days(spark):
+    nan = float("nan")
+    df = daily(spark, [("s", "20200101", 41.0, nan), ("s", "20200101", 41.0, nan),   # exact copy: kept once
+                       ("s", "20200102", 30.0, 5.0), ("s", "20200102", 31.0, 5.0),   # two versions: ambiguous
+                       ("s", "20200103", -9999.0, 2.0)])
+    clean = {r.obs_date: (r.tmax, r.tmin) for r in weather.weather_daily_clean(df).collect()}
+    assert clean == {dt.date(2020, 1, 1): (41.0, None), dt.date(2020, 1, 3): (None, 2.0)}
+    ambiguous = sorted(r.tmax for r in weather.ambiguous_station_days(df).collect())
+    assert ambiguous == [30.0, 31.0]
+    report = weather.weather_quality_report(df).first()
+    assert (report.rows, report.repeated_rows, report.missing_tmax, report.missing_tmin, report.missing_days) == \
+        (5, 1, 1, 2, 0)
