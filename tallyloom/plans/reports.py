@@ -124,3 +124,10 @@ def patient_validation_split(spark: SparkSession, source: str, output: str) -> N
     ``failed``, to ``status=quarantine``, from one pass over the CSV files."""
     rows = patients.field_failures(patients.patient_records_clean(src.read_header_csv(spark, source, PATIENT_FIELDS)))
     sinks.write_partitioned_by_status(rows, output, F.size("failed") == 0)
+
+
+def weather_clean_split(spark: SparkSession, source: str, clean_output: str, quarantine_output: str) -> None:
+    """The clean daily table and the rows of ambiguous station-days, from a Parquet table of daily records."""
+    daily = spark.read.parquet(source)
+    weather.weather_daily_clean(daily).write.mode("errorifexists").parquet(clean_output)
+    weather.ambiguous_station_days(daily).write.mode("errorifexists").parquet(quarantine_output)

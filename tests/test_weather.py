@@ -65,3 +65,12 @@ def test_clean_table_sets_aside_ambiguous_days(spark):
     report = weather.weather_quality_report(df).first()
     assert (report.rows, report.repeated_rows, report.missing_tmax, report.missing_tmin, report.missing_days) == \
         (5, 1, 1, 2, 0)
+
+
+def test_weather_clean_job_writes_both_sides(spark, scratch):
+    from tallyloom.plans.reports import weather_clean_split
+    src = os.path.join(scratch, "daily")
+    daily(spark, [("s", "20200101", 41.0, 1.0), ("s", "20200102", 30.0, 5.0), ("s", "20200102", 31.0, 5.0)]).write.parquet(src)
+    clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    weather_clean_split(spark, src, clean, quarantine)
+    assert spark.read.parquet(clean).count() == 1 and spark.read.parquet(quarantine).count() == 2
