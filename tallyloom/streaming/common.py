@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -57,6 +58,56 @@ def run_available(stream: DataFrame, checkpoint: str,
     return query
 
 
-def sum_partials(spark: SparkSession, table: str, keys: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
-    """Sum the per-batch partial ``values`` of ``table`` by ``keys``."""
-    return spark.read.parquet(table).groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+def _sums(values: Sequence[str]) -> list[Column]:
+    return [F.sum(v).cast("long").alias(v) for v in values]
+
+
+def latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot below ``snapshots`` and the last batch it covers (-1 when none)."""
+    if not snapshots:
+        return None, -1
+    try:
+        stored = spark.read.parquet(snapshots)
+    except AnalysisException:
+        return None, -1
+    upto = stored.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return stored.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def sum_partials(spark: SparkSession, table: str, keys: Sequence[str | Column], values: Sequence[str],
+                 snapshots: str | None = None) -> DataFrame:
+    """Sum the per-batch partial ``values`` of ``table`` by ``keys``.
+
+    With ``snapshots`` (a folder written by :func:`compact_partials`), the newest snapshot
+    is combined with the partials of later batches only; partition pruning on ``batch_id``
+    keeps the older partials unread.
+    """
+    snapshot, upto = latest_snapshot(spark, snapshots)
+    partials = spark.read.parquet(table)
+    if snapshot is None:
+        return partials.groupBy(*keys).agg(*_sums(values))
+    newer = partials.where(F.col("batch_id") > upto).drop("batch_id")
+    return snapshot.unionByName(newer).groupBy(*keys).agg(*_sums(values))
+
+
+def compact_partials(spark: SparkSession, table: str, snapshots: str, keys: Sequence[str],
+                     values: Sequence[str]) -> int:
+    """Fold the partials into a new snapshot ``upto=N`` (N, the newest batch now present); return N.
+
+    The snapshot is the previous snapshot plus exactly the batches after it up to N, so
+    batches that commit while this runs are left for the next snapshot.  Nothing is
+    deleted: older snapshots and partials stay until their owner removes them, and
+    writing snapshot N again after a failure replaces it.
+    """
+    partials = spark.read.parquet(table)
+    upto = partials.agg(F.max("batch_id")).first()[0]
+    previous, previous_upto = latest_snapshot(spark, snapshots)
+    if upto is None or upto <= previous_upto:
+        return previous_upto
+    added = partials.where((F.col("batch_id") > previous_upto) & (F.col("batch_id") <= upto)).drop("batch_id")
+    combined = added if previous is None else previous.unionByName(added)
+    (combined.groupBy(*keys).agg(*_sums(values))
+     .write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={int(upto)}"))
+    return int(upto)

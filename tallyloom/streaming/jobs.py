@@ -29,9 +29,9 @@ def track_plays_job(listens: DataFrame, table: str, checkpoint: str) -> None:
     run_available(listens, checkpoint, handle)
 
 
-def read_track_plays(spark: SparkSession, table: str) -> DataFrame:
-    """``(track_id, plays)`` over every processed batch."""
-    return sum_partials(spark, table, ["track_id"], ["plays"])
+def read_track_plays(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
+    """``(track_id, plays)`` over every processed batch (from the newest snapshot on, if given)."""
+    return sum_partials(spark, table, ["track_id"], ["plays"], snapshots)
 
 
 # Plays per track and event-time hour, late listens set aside.
@@ -59,9 +59,9 @@ def hourly_track_plays_job(listens: DataFrame, table: str, late_table: str, chec
     run_available(listens, checkpoint, handle)
 
 
-def read_hourly_track_plays(spark: SparkSession, table: str) -> DataFrame:
+def read_hourly_track_plays(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """``(window_start, track_id, plays)`` over every processed batch."""
-    return sum_partials(spark, table, ["window_start", "track_id"], ["plays"])
+    return sum_partials(spark, table, ["window_start", "track_id"], ["plays"], snapshots)
 
 
 def read_late_rows(spark: SparkSession, late_table: str) -> DataFrame:
@@ -111,9 +111,9 @@ def long_distance_minutes_job(call_lines: DataFrame, table: str, quarantine: str
     run_available(call_lines, checkpoint, handle)
 
 
-def read_long_distance_minutes(spark: SparkSession, table: str) -> DataFrame:
+def read_long_distance_minutes(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """``(caller, total_minutes)`` over every processed batch."""
-    return sum_partials(spark, table, ["caller"], ["total_minutes"])
+    return sum_partials(spark, table, ["caller"], ["total_minutes"], snapshots)
 
 
 # Running word counts.
@@ -126,9 +126,9 @@ def word_count_job(lines: DataFrame, table: str, checkpoint: str, text: str = "l
     run_available(lines, checkpoint, handle)
 
 
-def read_word_count(spark: SparkSession, table: str) -> DataFrame:
+def read_word_count(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """``(word, n)`` over every processed batch."""
-    return sum_partials(spark, table, ["word"], ["n"])
+    return sum_partials(spark, table, ["word"], ["n"], snapshots)
 
 
 # Hot and cold day alerts.

@@ -128,3 +128,27 @@ def test_dedup_with_copy_horizon_on_arrival_ordered_log(spark, scratch):
                            table, cp, copy_horizon="1 hour")
     got = sorted(map(tuple, jobs.read_clean_listens(spark, table).collect()), key=repr)
     assert got == sorted(originals, key=repr)
+
+
+def test_compaction_gives_the_same_counts(spark, scratch):
+    from tallyloom.streaming.common import compact_partials
+    rows = listens_rows()
+    src = os.path.join(scratch, "src")
+    df = write_in_parts(spark, rows[:40], f"{src}/a", 4)
+    table, cp, snaps = (os.path.join(scratch, n) for n in ("plays", "cp", "snapshots"))
+
+    def run():
+        jobs.track_plays_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
+                             .parquet(f"{src}/*/*"), table, cp)
+
+    run()
+    first = compact_partials(spark, table, snaps, ["track_id"], ["plays"])
+    write_in_parts(spark, rows[40:], f"{src}/b", 3)
+    run()
+    expected = dict(listens.track_plays(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert dict(jobs.read_track_plays(spark, table, snaps).collect()) == expected
+    second = compact_partials(spark, table, snaps, ["track_id"], ["plays"])
+    assert second > first >= 0
+    assert compact_partials(spark, table, snaps, ["track_id"], ["plays"]) == second
+    assert dict(jobs.read_track_plays(spark, table, snaps).collect()) == expected
+    assert dict(jobs.read_track_plays(spark, table).collect()) == expected
