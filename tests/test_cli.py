@@ -30,3 +30,11 @@ def test_validation_split_job(spark, scratch):
     patient_validation_split(spark, src, out)
     rows = {r.patient_id: (r.status, r.failed) for r in spark.read.parquet(out).collect()}
     assert rows == {"1": ("valid", []), "2": ("quarantine", ["dob"])}
+
+
+def test_query_from_command_line(data_dir, scratch):
+    out = os.path.join(scratch, "out")
+    env = {**os.environ, "PYTHONPATH": ROOT}
+    subprocess.run([sys.executable, "-m", "tallyloom", "query", "top_tracks", f"{data_dir}/sf0.001", out],
+                   check=True, env=env, cwd=scratch, capture_output=True, timeout=600)
+    assert any(name.endswith(".parquet") for name in os.listdir(out))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -94,3 +95,15 @@ def test_fail_mode_does_not_depend_on_ansi(spark, scratch):
             read_whitespace_records(spark, src, fields).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_delimited_records_with_strict_times(spark, scratch):
+    from tallyloom.sources.text import read_delimited_records
+    fields = {"caller": (0, "string"), "start_ts": (2, "timestamp_ntz"), "flag": (4, "int")}
+    good = write_files(os.path.join(scratch, "good"), {"c.log": " 1 |2| 2026-02-01 10:00:00 |x| 1 \r\n\n"})
+    rows = read_delimited_records(spark, good, fields).collect()
+    assert [tuple(r) for r in rows] == [("1", dt.datetime(2026, 2, 1, 10, 0), 1)]
+    bad = write_files(os.path.join(scratch, "bad"), {"c.log": "1|2|2026-02-01T10:00:00|x|1\n3|4|2026-02-01 10:00:00|y|1\n"})
+    with pytest.raises(Exception, match="bad timestamp_ntz for start_ts"):
+        read_delimited_records(spark, bad, fields).collect()
+    assert len(read_delimited_records(spark, bad, fields, on_error="drop").collect()) == 1
