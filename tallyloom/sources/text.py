@@ -108,7 +108,7 @@ def read_header_csv(spark: SparkSession, path: str | Sequence[str], columns: Seq
     return df.where(~is_header_row(list(columns)))
 
 
-def read_adjacency_list(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_adjacency_rows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """``vertex neighbour ...`` lines as ``(vertex_id, neighbours)``; one id is an isolated vertex."""
     lines = read_text_lines(spark, path)
     ids = F.transform(F.regexp_extract_all(F.col("line"), F.lit(NON_SPACE), 0), lambda t: t.cast("long"))
@@ -117,6 +117,17 @@ def read_adjacency_list(spark: SparkSession, path: str | Sequence[str]) -> DataF
                     F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(0))).alias("neighbours")))
 
 
+def read_adjacency_list(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """``vertex neighbour ...`` lines as the distinct edges ``(src, dst)``.
+
+    Each line gives ``(vertex, vertex)``, which keeps a vertex without neighbours, and
+    ``(vertex, n)`` per listed neighbour; direction is kept as listed.
+    """
+    rows = read_adjacency_rows(spark, path)
+    listed = F.array_union(F.array(F.col("vertex_id")), F.col("neighbours"))
+    return rows.select(F.col("vertex_id").alias("src"), F.explode(listed).alias("dst")).distinct()
+
+
 def numbered_lines(spark: SparkSession, path: str | Sequence[str], skip_blank: bool = False) -> DataFrame:
     """``(file_name, line_no, line)`` with lines numbered from 0 in file order.
 

@@ -88,9 +88,10 @@ def test_degrees_and_isolated(spark):
 
 def test_adjacency_list_report(spark, scratch):
     src = write_files(os.path.join(scratch, "in"), {"g.txt": "0 1 4\n1 0 9\n2 7\n3 5 8\n6\n\n4 1\n"})
-    links = read_adjacency_list(spark, src)
-    edge_rows = graph.adjacency_edges(links).collect()
-    assert (6, 6) in {tuple(r) for r in edge_rows}
+    edge_rows = {tuple(r) for r in read_adjacency_list(spark, src).collect()}
+    # Direction is kept as listed: line "0 1 4" gives (0, 4), but no line gives (4, 0).
+    assert (6, 6) in edge_rows and (0, 4) in edge_rows and (4, 0) not in edge_rows
+    assert len(edge_rows) == 14
     out = os.path.join(scratch, "out")
     component_count_report(spark, src, out)
     assert read_text_output(out) == ["4"]
