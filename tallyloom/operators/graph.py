@@ -124,10 +124,23 @@ def component_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def component_count(members: DataFrame) -> DataFrame:
-    """One row ``n_components``; 0 for an empty graph.
+def count_components(members: DataFrame) -> DataFrame:
+    """One row ``n_components`` from a ``(vertex, component)`` table; 0 when it is empty.
 
     Each component is labelled by its smallest vertex, so counting the vertices that are
     their own label counts the components without a distinct aggregation.
     """
     return members.agg(F.count(F.when(F.col("vertex") == F.col("component"), 1)).alias("n_components"))
+
+
+def component_members(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 50) -> DataFrame:
+    """``(vertex, component)`` for an undirected edge list; see :func:`connected_components`."""
+    return connected_components(edges, src, dst, max_rounds)
+
+
+def component_count(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 50) -> DataFrame:
+    """One row ``n_components``: the connected components of an undirected edge list.
+
+    Isolated vertices (given as self-loops) count; an empty graph has 0.
+    """
+    return count_components(connected_components(edges, src, dst, max_rounds))

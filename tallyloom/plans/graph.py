@@ -24,7 +24,7 @@ def component_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of connected components, isolated vertices included."""
-    return graph.component_count(component_members(spark, folder))
+    return graph.component_count(_pairs(spark, folder))
 
 
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:

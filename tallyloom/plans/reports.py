@@ -96,7 +96,7 @@ def matrix_sum_report(spark: SparkSession, source: str, output: str) -> None:
 
 def component_count_report(spark: SparkSession, source: str, output: str) -> None:
     """The number of connected components of an adjacency-list file, as one line of text."""
-    count = graph.component_count(graph.connected_components(src.read_adjacency_list(spark, source)))
+    count = graph.component_count(src.read_adjacency_list(spark, source))
     sinks.write_value_text(count, output)
 
 

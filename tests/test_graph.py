@@ -70,7 +70,7 @@ def test_random_graphs_match_union_find(spark, seed):
 
 
 def test_empty_graph_has_no_components(spark):
-    got = graph.component_count(graph.connected_components(edges(spark, []))).first()
+    got = graph.component_count(edges(spark, [])).first()
     assert got.n_components == 0
 
 
