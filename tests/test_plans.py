@@ -47,3 +47,24 @@ def test_station_jobs_collapse_days_before_grouping_by_station(spark, data_dir):
         text = plan(QUERIES[name][0](spark, f"{data_dir}/sf0.001"))
         assert text.count("Exchange hashpartitioning") == 2, name
         assert "Exchange hashpartitioning(station_id#" in text and "obs_date" in text.split("Exchange")[-1], name
+
+
+def test_row_operators_have_no_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from tallyloom.operators import calls, patients, text, weather
+    lines = spark.range(100).select(F.concat_ws(" ", F.lit("a b"), F.col("id").cast("string")).alias("line"))
+    daily = spark.range(100).select(F.lit("s").alias("station_id"), F.col("id").cast("string").alias("obs_date"),
+                                    (F.col("id") / 2).alias("tmax"), (F.col("id") / 3).alias("tmin"))
+    call_lines = spark.range(100).select(F.lit("f").alias("file_name"),
+                                         F.lit("1|2|2026-02-01 10:00:00|2026-02-01 10:05:00|1").alias("line"))
+    people = spark.range(100).select(F.col("id").cast("string").alias("name"))
+    plans = [
+        text.tokenize(lines, "line"),
+        weather.label_extreme_days(daily),
+        calls.long_distance_call_minutes(calls.valid_calls(calls.parse_call_lines(call_lines))),
+        patients.shift_mask_columns(people, cols=["name"]),
+        patients.aes_encrypt_columns(people, "0123456789abcdef", cols=["name"]),
+    ]
+    for df in plans:
+        assert "Exchange" not in plan(df)
