@@ -92,10 +92,13 @@ def longest_hot_streak(df: DataFrame, hot: float = HOT_DAY) -> DataFrame:
 
 
 def _distinct_days(df: DataFrame) -> DataFrame:
-    """Distinct rows (NaN equal to NaN, null to null) with the number of different rows of their station-day."""
-    distinct = df.dropDuplicates()
-    variants = distinct.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("variants"))
-    return distinct.join(variants, ["station_id", "obs_date"])
+    """Distinct rows (NaN equal to NaN, null to null) with the number of different rows of their station-day.
+
+    The window holds the distinct rows of one station-day, a handful at most, so no key
+    can make it large.
+    """
+    day = Window.partitionBy("station_id", "obs_date")
+    return df.dropDuplicates().withColumn("variants", F.count(F.lit(1)).over(day))
 
 
 def weather_daily_clean(df: DataFrame) -> DataFrame:
