@@ -152,3 +152,23 @@ def test_compaction_gives_the_same_counts(spark, scratch):
     assert compact_partials(spark, table, snaps, ["track_id"], ["plays"]) == second
     assert dict(jobs.read_track_plays(spark, table, snaps).collect()) == expected
     assert dict(jobs.read_track_plays(spark, table).collect()) == expected
+
+
+def test_alerts_survive_restart_without_repeats(spark, scratch):
+    schema = ("station_id string, obs_date string, crx_version string, longitude double, latitude double, "
+              "tmax double, tmin double, tmean double, precip double")
+    src, out, cp = (os.path.join(scratch, n) for n in ("daily", "alerts", "cp"))
+
+    def day(i, tmax, tmin):
+        return ("s", f"202001{i:02d}", "1", 0.0, 0.0, tmax, tmin, 0.0, 0.0)
+
+    spark.createDataFrame([day(1, 41.0, 5.0), day(2, 20.0, 20.0)], schema).write.parquet(f"{src}/p1")
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    jobs.extreme_day_alerts_job(stream(), out, cp)
+    spark.createDataFrame([day(3, 45.0, 9.0), day(3, 45.0, 9.0)], schema).write.parquet(f"{src}/p2")
+    jobs.extreme_day_alerts_job(stream(), out, cp)
+    jobs.extreme_day_alerts_job(stream(), out, cp)
+    got = sorted(map(tuple, jobs.read_alerts(spark, out).collect()))
+    assert got == [("s", "20200101", "Cold day"), ("s", "20200101", "Hot day"),
+                   ("s", "20200103", "Cold day"), ("s", "20200103", "Cold day"),
+                   ("s", "20200103", "Hot day"), ("s", "20200103", "Hot day")]
