@@ -19,6 +19,8 @@ REPORTS = ("word_count", "word_length", "average_salary", "max_temperature", "su
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyloom")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="Spark setting for this run; may be repeated")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run a text-to-text report job")
     rep.add_argument("job", choices=REPORTS)
@@ -33,7 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     qry.add_argument("output")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    conf = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf expects KEY=VALUE, got {item!r}")
+        conf[key] = value
+    spark = build_session(conf=conf)
     if args.command == "query":
         from tallyloom.catalog import QUERIES
         QUERIES[args.name][0](spark, args.tables).write.mode("errorifexists").parquet(args.output)

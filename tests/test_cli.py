@@ -15,7 +15,8 @@ def test_report_from_command_line(scratch):
     src = write_files(os.path.join(scratch, "in"), {"a.txt": "to be or not to be\n"})
     out = os.path.join(scratch, "out")
     env = {**os.environ, "PYTHONPATH": ROOT}
-    subprocess.run([sys.executable, "-m", "tallyloom", "report", "word_count", src, out],
+    subprocess.run([sys.executable, "-m", "tallyloom", "--conf", "spark.sql.shuffle.partitions=4",
+                    "report", "word_count", src, out],
                    check=True, env=env, cwd=scratch, capture_output=True, timeout=600)
     assert read_text_output(out) == ["be\t2", "not\t1", "or\t1", "to\t2"]
 
