@@ -26,7 +26,10 @@ def merge_track_metrics(listens: DataFrame, table: str, days: Sequence[date] | N
     if days is not None:
         listens = listens.where(day.isin(list(days)))
     contributions = daily_track_metrics(listens, day)
-    (contributions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One row per track and day remains, so gathering each day into one task is cheap and
+    # writes one file per day instead of one per task and day.
+    (contributions.repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
 
