@@ -14,7 +14,7 @@ from tallyloom.session import build_session
 
 REPORTS = ("word_count", "word_length", "average_salary", "max_temperature", "subpatent", "track_metric",
            "heavy_callers", "extreme_day", "matrix_sum", "component_count", "shift_mask", "aes_encrypt",
-           "call_log_split", "patient_validation_split")
+           "call_log_split", "patient_validation_split", "weather_clean_split")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("input")
     rep.add_argument("output")
     rep.add_argument("--metric", default="plays", help="track_metric: plays, shares, radio_plays, ...")
-    rep.add_argument("--quarantine", help="heavy_callers: folder for invalid lines")
+    rep.add_argument("--quarantine", help="heavy_callers, weather_clean_split: folder for set-aside rows")
     rep.add_argument("--key-env", help="aes_encrypt: environment variable holding the key")
     qry = sub.add_parser("query", help="run a named query over a folder of tables")
     qry.add_argument("name")
@@ -50,9 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(reports, f"{args.job}_report", None) or getattr(reports, args.job)
     if args.job == "track_metric":
         job(spark, args.input, args.output, args.metric)
-    elif args.job == "heavy_callers":
+    elif args.job in ("heavy_callers", "weather_clean_split"):
         if not args.quarantine:
-            parser.error("heavy_callers needs --quarantine")
+            parser.error(f"{args.job} needs --quarantine")
         job(spark, args.input, args.output, args.quarantine)
     elif args.job == "aes_encrypt":
         if not args.key_env or args.key_env not in os.environ:
