@@ -108,8 +108,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = _checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct())
-    current = _checkpoint(pairs.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    # The canonical edge list is not checkpointed itself: the first round's checkpoint,
+    # one step later, already bounds the lineage.
+    current = pairs.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     for _ in range(max_rounds):
         current = _checkpoint(_small_star(_large_star(current)))
         if _star_violations(current) == 0:
