@@ -133,3 +133,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
     groups = stored(labelled.join(least, "component").select("print", "component_id"), "fingerprint-groups")
     return rows.join(groups, "print").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each group. Rows that share an id are one document; null ids stay."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+    copies = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), "near-duplicates")
+    return docs.join(copies, id_col, "left_anti").select(docs.columns)
