@@ -53,15 +53,18 @@ def with_text_statistics(docs: DataFrame, text: str) -> DataFrame:
         ((k > 0) & (F.get("_sorted", k - 1)["run"] == x["run"])) | F.coalesce(F.get("_sorted", k + 1)["run"] == x["run"], F.lit(False))))
     covered = F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))))
     repeats = F.size("_runs") > F.size(F.array_distinct("_runs"))
-    return (docs.withColumn("_words", words_of(text)).withColumn("_lines", full_lines).withColumn("_runs", runs)
-            .withColumn("_sorted", F.when(repeats, sorted_runs))
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.translate(body, BLANK_CHARS, "")).cast("long"),
-                "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": F.when(F.col("_sorted").isNull(), 0).otherwise(F.size(covered)).cast("long")})
-            .drop("_words", "_lines", "_runs", "_sorted"))
+    values = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.translate(body, BLANK_CHARS, "")),
+        "n_symbols": F.length(body) - F.length(F.translate(body, SYMBOLS, "")),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.when(F.col("_sorted").isNull(), 0).otherwise(F.size(covered)),
+    }
+    parts = (docs.withColumn("_words", words_of(text)).withColumn("_lines", full_lines).withColumn("_runs", runs)
+             .withColumn("_sorted", F.when(repeats, sorted_runs)))
+    # A filter over the statistics can't move below the generator, where it would compute them anew.
+    found = F.explode(F.array(F.struct(*[v.cast("long").alias(k) for k, v in values.items()]))).alias("_found")
+    return parts.select(*docs.columns, found).select(*docs.columns, "_found.*")
 
 
 @dataclass(frozen=True)
