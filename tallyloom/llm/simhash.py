@@ -125,7 +125,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
     """
     rows = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("print")), "fingerprints")
     firsts = stored(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    members = connected_components(near_links(firsts.select("print"), max_bits), "a", "b")
+    links = stored(near_links(firsts.select("print"), max_bits), "near-links")
+    members = connected_components(links, "a", "b")
     labelled = firsts.join(members.withColumnRenamed("vertex", "print"), "print", "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -38,43 +38,76 @@ FILE_IDS = 1 << 26
 TEXTS_AT_ONCE = 256
 FIRST = np.iinfo(np.int64).min
 
-_LETTERS, _SIGNS, _BLANKS = "a-zß-öø-ÿ", "!-&(-/:-@\\[-`{-~", " \\t-\\r"
-# Letters next to signs or blanks, signs next to letters or blanks, or else all up to the next blank.
-CHUNKS = re.compile(f"[{_LETTERS}]+(?=[{_SIGNS}{_BLANKS}]|$)|[{_SIGNS}]+(?=[{_LETTERS}{_BLANKS}]|$)|[^{_BLANKS}]+")
+_LETTERS, _SIGNS = "a-zß-öø-ÿ", "!-&(-/:-@\\[-`{-~"
+# Letters next to signs, signs next to letters, or else the rest of the word.
+CHUNKS = re.compile(f"[{_LETTERS}]+(?=[{_SIGNS}]|$)|[{_SIGNS}]+(?=[{_LETTERS}]|$)|.+", re.DOTALL)
+PLAIN = re.compile(f"[{_LETTERS}]+|[{_SIGNS}]+")
 
 
 class ChunkTokenizer:
     """Ids of texts from a tokenizer that ignores case, drops blanks and parts letters from signs.
 
-    Such a tokenizer encodes the chunks of a text one by one, so each distinct chunk is encoded
-    once for every cache filling. One whole text of each batch is encoded as well; if its ids
+    Such a tokenizer encodes the words of a text, and their chunks, one by one. So each distinct
+    chunk is encoded once for every cache filling, many of them in one call, and each distinct
+    word is put together once. One whole text of each batch is encoded as well; if its ids
     differ, the tokenizer is of another kind, which is an error.
     """
 
-    def __init__(self, definition: str, cached_chunks: int = 400_000):
+    def __init__(self, definition: str, kind: str, cached_words: int = 600_000, cached_chunks: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
-        self.cache: dict[str, bytes] = {}
-        self.cached_chunks = cached_chunks
-
-    def encode(self, texts: list[str], kind: str) -> list[bytes]:
-        """Packed ids of each text, in the integer type ``kind``."""
-        cut = [CHUNKS.findall(text.encode().lower().decode()) for text in texts]  # lowers A to Z only
-        if len(self.cache) > self.cached_chunks:
-            self.cache.clear()
-        new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.cache})
-        for chunk, found in zip(new, self.library.encode_batch(new, add_special_tokens=False), strict=True):
-            self.cache[chunk] = np.array(found.ids, kind).tobytes()
-        packed = [b"".join(map(self.cache.__getitem__, chunks)) for chunks in cut]
-        if texts and np.array(self.library.encode(texts[0], add_special_tokens=False).ids, kind).tobytes() != packed[0]:
+        vocabulary = self.library.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.kind = np.dtype(kind)
+        self.words: dict[bytes, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+        self.cached_words, self.cached_chunks = cached_words, cached_chunks
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks as one text; the ids that end a word show where each chunk ends."""
+        ids = self._ids(" ".join(chunks))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(chunks):  # some chunk consists of several words of the tokenizer
+            self.chunks.update((chunk, self._ids(chunk).tobytes()) for chunk in chunks)
+            return
+        packed, at = ids.tobytes(), 0
+        for chunk, end in zip(chunks, (ends * self.kind.itemsize).tolist(), strict=True):
+            self.chunks[chunk] = packed[at:end]
+            at = end
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        if len(self.words) > self.cached_words:
+            self.words.clear()
+        if len(self.chunks) > self.cached_chunks:
+            self.chunks.clear()
+        cut = [text.encode().lower().split() for text in texts]  # of bytes: A to Z, and the six blanks
+        found = [[*map(self.words.get, words)] for words in cut]
+        missing = {w for words, ids in zip(cut, found, strict=True) if None in ids for w, x in zip(words, ids, strict=True) if x is None}
+        new = {word: CHUNKS.findall(word.decode()) for word in missing}
+        unknown = {chunk for chunks in new.values() for chunk in chunks if chunk not in self.chunks}
+        plain = [chunk for chunk in unknown if PLAIN.fullmatch(chunk)]
+        if plain:
+            self._learn(plain)
+        for chunk in unknown.difference(plain):
+            self.chunks[chunk] = self._ids(chunk).tobytes()
+        for word, chunks in new.items():
+            self.words[word] = b"".join(map(self.chunks.__getitem__, chunks))
+        packed = [b"".join([x or self.words[w] for w, x in zip(words, ids, strict=True)] if None in ids else ids)
+                  for words, ids in zip(cut, found, strict=True)]
+        if texts and self._ids(texts[0]).tobytes() != packed[0]:
             raise ValueError("this tokenizer does not encode the parts of a text independently")
         return packed
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> ChunkTokenizer:
-    return ChunkTokenizer(definition)
+def _tokenizer(definition: str, kind: str) -> ChunkTokenizer:
+    return ChunkTokenizer(definition, kind)
 
 
 def packed_ids(text: Column, definition: str, end_id: int, kind: str) -> Column:
@@ -83,10 +116,10 @@ def packed_ids(text: Column, definition: str, end_id: int, kind: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, out = _tokenizer(definition), []
+        tokenizer, out = _tokenizer(definition, kind), []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             some = [x or "" for x in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
-            out += [ids + end for ids in tokenizer.encode(some, kind)]
+            out += [ids + end for ids in tokenizer.encode(some)]
         return pa.array(out, pa.binary())
 
     return encode(text)
