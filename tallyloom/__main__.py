@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(conf=conf)
     if args.command == "query":
         from tallyloom.catalog import QUERIES
+        from tallyloom.plans.patients import KEY_SETTING
+        if ("aes" in args.name or "encrypted" in args.name) and not conf.get(KEY_SETTING):
+            parser.error(f"{args.name} needs an AES key: --conf {KEY_SETTING}=...")
         QUERIES[args.name][0](spark, args.tables).write.mode("errorifexists").parquet(args.output)
         return
     from tallyloom.plans import reports

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VALID_KEY_LENGTHS = (16, 24, 32)
+# The deterministic export format is AES-128; the other modes take any AES key.
+KEY_LENGTHS = {"ECB": (16,), "GCM": (16, 24, 32), "CBC": (16, 24, 32)}
 PADDING = {"ECB": "PKCS", "GCM": "DEFAULT", "CBC": "PKCS"}
 
 
-def key_bytes(key: bytes | str) -> bytes:
-    """Validate an AES key; text keys are taken as their UTF-8 bytes."""
+def key_bytes(key: bytes | str, mode: str) -> bytes:
+    """Validate an AES key for ``mode``; text keys are taken as their UTF-8 bytes."""
     raw = key.encode("utf-8") if isinstance(key, str) else bytes(key)
-    if len(raw) not in VALID_KEY_LENGTHS:
-        raise ValueError(f"AES key must be 16, 24 or 32 bytes, got {len(raw)}")
+    if len(raw) not in KEY_LENGTHS[mode]:
+        raise ValueError(f"an AES key for {mode} has {' or '.join(map(str, KEY_LENGTHS[mode]))} bytes, got {len(raw)}")
     return raw
 
 
@@ -33,7 +34,7 @@ def _mode(mode: str) -> str:
 def encrypt_text(value: Column, key: bytes | str, mode: str = "ECB") -> Column:
     """Base64 text, on one line, of the AES ciphertext of the UTF-8 bytes of ``value``."""
     mode = _mode(mode)
-    cipher = F.aes_encrypt(value, F.lit(key_bytes(key)), F.lit(mode), F.lit(PADDING[mode]))
+    cipher = F.aes_encrypt(value, F.lit(key_bytes(key, mode)), F.lit(mode), F.lit(PADDING[mode]))
     # Spark's base64 breaks lines after 76 characters; the export format wants one line.
     return F.regexp_replace(F.base64(cipher), "[\r\n]", "")
 
@@ -41,5 +42,5 @@ def encrypt_text(value: Column, key: bytes | str, mode: str = "ECB") -> Column:
 def decrypt_text(value: Column, key: bytes | str, mode: str = "ECB") -> Column:
     """Clear text of a value written by :func:`encrypt_text`; a bad value raises."""
     mode = _mode(mode)
-    plain = F.aes_decrypt(F.unbase64(value), F.lit(key_bytes(key)), F.lit(mode), F.lit(PADDING[mode]))
+    plain = F.aes_decrypt(F.unbase64(value), F.lit(key_bytes(key, mode)), F.lit(mode), F.lit(PADDING[mode]))
     return plain.cast("string")

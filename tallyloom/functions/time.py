@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_wall_clock(text: Column) -> Column:
     """Parse text written exactly as ``yyyy-MM-dd HH:mm:ss`` into a ``timestamp_ntz``.
 
-    Anything else (other separators, a date alone, an impossible date such as Feb 30)
+    Anything else (other separators, a date alone, an impossible date such as Feb 30, a second 60)
     gives null, so the caller can quarantine the row instead of failing the job.
     """
     def part(start: int, length: int) -> Column:

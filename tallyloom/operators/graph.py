@@ -4,7 +4,8 @@ Connected components use the alternating large-star / small-star rounds of Kiver
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each round is a few
 aggregates and equi-joins over the edge list; a neighbourhood minimum is an aggregate,
 never a collected list, so a hub vertex with millions of neighbours is combined partially
-before the shuffle (and its join partition is split by adaptive skew handling).  The
+before the shuffle.  The minima are checkpointed before they meet the edges: adaptive
+execution splits a hub's join partition only if both sides come straight from a shuffle.  The
 number of rounds grows with the logarithm of the component size, not with its diameter,
 so a long path settles in a handful of rounds.  Every round is checkpointed to the shared
 checkpoint folder, which bounds the lineage and lets a lost executor's work be recomputed
@@ -73,14 +74,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """
     both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         edges.select(F.col("v").alias("x"), F.col("u").alias("y")))
-    mins = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
+    mins = _checkpoint(both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m")))
     return (both.where(F.col("y") > F.col("x")).join(mins, "x")
             .select(F.col("y").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect ``u`` and all its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    mins = _checkpoint(edges.groupBy("u").agg(F.min("v").alias("m")))
     moved = (edges.join(mins, "u").where(F.col("v") != F.col("m"))
              .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return moved.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
@@ -108,12 +109,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = _checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct())
-    # The canonical edge list is not checkpointed itself: the first round's checkpoint,
-    # one step later, already bounds the lineage.
-    current = pairs.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    current = _checkpoint(pairs.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     for _ in range(max_rounds):
-        current = _checkpoint(_small_star(_large_star(current)))
+        current = _checkpoint(_small_star(_checkpoint(_large_star(current))))
         if _star_violations(current) == 0:
             parents = current.select(F.col("u").alias("vertex"), F.col("v").alias("root"))
             return (vertices.join(parents, "vertex", "left")

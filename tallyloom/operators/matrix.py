@@ -12,14 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import shared_dir
+
 
 def _cell_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = rows.select(*keys, "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
+    cells = rows.select(*keys, "row_idx", F.posexplode_outer("cells").alias("col_idx", "cell"))
     sums = cells.groupBy(*keys, "row_idx", "col_idx").agg(F.sum(F.col("cell").cast("long")).alias("total"))
     # Positions of a row are 0..width-1 of its longest member, so the sorted list has no gaps.
     packed = sums.groupBy(*keys, "row_idx").agg(
         F.sort_array(F.collect_list(F.struct("col_idx", "total"))).alias("pairs"))
-    return packed.select(*keys, "row_idx", F.transform("pairs", lambda p: p["total"]).alias("cells"))
+    # A row without cells has one pair without a position, which keeps the row in the sum.
+    full = F.filter("pairs", lambda p: p["col_idx"].isNotNull())
+    return packed.select(*keys, "row_idx", F.transform(full, lambda p: p["total"]).alias("cells"))
 
 
 def matrix_sum(rows: DataFrame) -> DataFrame:
@@ -45,10 +49,11 @@ def matrix_sum_by_shape(rows: DataFrame) -> DataFrame:
     """``(shape, row_idx, cells)``: matrices added separately for each ``'ROWSxCOLS'`` shape.
 
     Shapes come from a partial aggregate per matrix (one small row each) joined back to
-    the matrix rows.  Adaptive execution broadcasts the shape table when its measured
-    size is small; otherwise the join is a shuffle join whose skewed partitions it splits,
-    so even one very large matrix is spread over many tasks.
+    the matrix rows.  They are checkpointed first: adaptive execution only splits skewed
+    partitions of a join whose sides come straight from a shuffle, so this spreads even one
+    very large matrix over many tasks.
     """
+    shared_dir(rows.sparkSession)
     shapes = matrix_shapes(rows).select(
-        "matrix_id", F.concat_ws("x", F.col("n_rows").cast("string"), F.col("max_width").cast("string")).alias("shape"))
+        "matrix_id", F.concat_ws("x", F.col("n_rows").cast("string"), F.col("max_width").cast("string")).alias("shape")).checkpoint()
     return _cell_sums(rows.join(shapes, "matrix_id"), ["shape"])

@@ -59,14 +59,14 @@ def shift_unmask_columns(df: DataFrame, cols: Sequence[str] = PROTECTED_COLUMNS,
 def aes_encrypt_columns(df: DataFrame, key: bytes | str, cols: Sequence[str] = PROTECTED_COLUMNS,
                         mode: str = "ECB") -> DataFrame:
     """Replace ``cols`` by Base64 AES ciphertexts; ECB keeps equal values equal."""
-    raw = key_bytes(key)
+    raw = key_bytes(key, mode.upper())
     return protect_columns(df, cols, lambda c: encrypt_text(c, raw, mode))
 
 
 def aes_decrypt_columns(df: DataFrame, key: bytes | str, cols: Sequence[str] = PROTECTED_COLUMNS,
                         mode: str = "ECB") -> DataFrame:
     """Reverse :func:`aes_encrypt_columns`; a value that does not decrypt raises."""
-    raw = key_bytes(key)
+    raw = key_bytes(key, mode.upper())
     return protect_columns(df, cols, lambda c: decrypt_text(c, raw, mode))
 
 

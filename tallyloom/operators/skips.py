@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import shared_dir
+
 FEATURES = ["radio_f", "shared_f", "hour_sin", "hour_cos", "weekend",
             "track_rate", "track_log_plays", "user_rate", "user_log_plays"]
 PRIOR_WEIGHT = 20.0
@@ -60,8 +62,16 @@ def skip_features(listens: DataFrame, train: DataFrame, prior: float) -> DataFra
         F.coalesce(F.col("shared"), F.lit(0)).cast("double").alias("shared_f"),
         F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
         F.dayofweek(F.coalesce("listened_at", "received_at")).isin(1, 7).cast("double").alias("weekend"))
-    joined = (base.join(_key_stats(train, "track_id", "track"), "track_id", "left")
-              .join(_key_stats(train.where(F.col("user_id").isNotNull()), "user_id", "user"), "user_id", "left"))
+    # Checkpointed, so that adaptive execution can split the listens of a chart track in the join.
+    shared_dir(listens.sparkSession)
+    tracks = _key_stats(train, "track_id", "track").checkpoint()
+    users = _key_stats(train.where(F.col("user_id").isNotNull()), "user_id", "user").checkpoint()
+    # Listens without a user have no match; a key from the rest of the row spreads them over the tasks.
+    spread = F.when(F.col("user_id").isNull(), F.xxhash64("track_id", "received_at", "listened_at"))
+    joined = (base.join(tracks, "track_id", "left").withColumn("_spread", spread)
+              .join(users.withColumn("_none", F.lit(None).cast("long")).withColumnRenamed("user_id", "_user"),
+                    (F.col("user_id") == F.col("_user")) & F.col("_spread").eqNullSafe(F.col("_none")), "left")
+              .drop("_spread", "_none", "_user"))
     return joined.select("*", *_encode("track_id", "track", prior), *_encode("user_id", "user", prior))
 
 

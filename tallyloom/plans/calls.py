@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import calls as ops
 from tallyloom.operators.graph import connected_components
-from tallyloom.tables import read_table, spread_if_few_splits
+from tallyloom.tables import read_table, spread_if_set
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.parse_call_lines(spread_if_few_splits(read_table(spark, folder, "call_log")))
+    return ops.parse_call_lines(spread_if_set(read_table(spark, folder, "call_log")))
 
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:

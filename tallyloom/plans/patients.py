@@ -1,6 +1,6 @@
 """Queries over patient records (``patient_records``): cleaning, validation, protection.
 
-The AES jobs take their key from the session setting ``spark.tallyloom.aesKey`` when it
+The AES jobs take their key from the session setting ``spark.tallyloom.aesSecretKey`` when it
 is set.  Otherwise they use :data:`DEMONSTRATION_KEY`, a published key meant only for
 demonstrations and tests; anything encrypted with it is not protected.
 """
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import patients as ops
-from tallyloom.tables import read_table, spread_if_few_splits
+from tallyloom.tables import read_table, spread_if_set
 
 # Published 16-byte AES key used when no key is configured; never protect real data with it.
 DEMONSTRATION_KEY = b"0123456789abcdef"
-KEY_SETTING = "spark.tallyloom.aesKey"
+KEY_SETTING = "spark.tallyloom.aesSecretKey"
 
 
 def session_key(spark: SparkSession) -> bytes:
@@ -25,7 +25,7 @@ def session_key(spark: SparkSession) -> bytes:
 
 def patient_records_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Patient rows without header lines, empty fields as null."""
-    return ops.patient_records_clean(spread_if_few_splits(read_table(spark, folder, "patient_records")))
+    return ops.patient_records_clean(spread_if_set(read_table(spark, folder, "patient_records")))
 
 
 def shift_mask_patients(spark: SparkSession, folder: str) -> DataFrame:

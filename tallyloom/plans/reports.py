@@ -20,8 +20,8 @@ TEMPERATURE_FIELDS = {"year": (0, "string"), "temp": (1, "int")}
 PATENT_FIELDS = {"patent_id": (0, "string"), "subpatent_id": (1, "string")}
 WEATHER_FIELDS = {"station_id": (0, "string"), "obs_date": (1, "string"), "tmax": (5, "double"),
                   "tmin": (6, "double")}
-LISTEN_FIELDS = {"user_id": (0, "long"), "track_id": (1, "long"), "shared": (2, "int"), "radio": (3, "int"),
-                 "skipped": (4, "int")}
+LISTEN_FIELDS = {"user_id": (0, "long?"), "track_id": (1, "long"), "shared": (2, "int?"), "radio": (3, "int?"),
+                 "skipped": (4, "int?")}
 PATIENT_FIELDS = patients.PATIENT_COLUMNS
 
 LISTEN_METRICS = {
@@ -74,6 +74,7 @@ def track_metric_report(spark: SparkSession, source: str, output: str, metric: s
 def heavy_callers_report(spark: SparkSession, source: str, output: str, quarantine: str,
                          min_minutes: int = 60) -> None:
     """``caller TAB total_minutes`` for callers reaching ``min_minutes``; bad lines to ``quarantine``."""
+    sinks.require_new_folders(spark, output, quarantine)
     parsed = calls.parse_call_lines(src.read_text_lines(spark, source, with_file=True)).persist()
     try:
         sinks.write_delimited_records(calls.quarantined_lines(parsed), quarantine)
@@ -127,6 +128,7 @@ def patient_validation_split(spark: SparkSession, source: str, output: str) -> N
 
 def weather_clean_split(spark: SparkSession, source: str, clean_output: str, quarantine_output: str) -> None:
     """The clean daily table and the rows of ambiguous station-days, from a Parquet table of daily records."""
+    sinks.require_new_folders(spark, clean_output, quarantine_output)
     daily = spark.read.parquet(source)
     weather.weather_daily_clean(daily).write.mode("errorifexists").parquet(clean_output)
     weather.ambiguous_station_days(daily).write.mode("errorifexists").parquet(quarantine_output)

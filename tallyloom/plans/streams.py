@@ -68,7 +68,7 @@ def extreme_day_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect) stating the final result of the streams above.
 HOURLY_TRACK_PLAYS_SQL = """
 SELECT date_trunc('hour', listened_at) AS window_start, track_id, count(*) AS plays FROM listens
-WHERE listened_at IS NOT NULL AND date_sub('second', listened_at, received_at) <= 7200 GROUP BY 1, 2"""
+WHERE listened_at IS NOT NULL AND received_at <= listened_at + INTERVAL 7200 SECOND GROUP BY 1, 2"""
 
 LISTENS_DEDUP_SQL = "SELECT DISTINCT * FROM listens"
 

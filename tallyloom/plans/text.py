@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import text as ops
-from tallyloom.tables import read_table, spread_if_few_splits
+from tallyloom.tables import read_table, spread_if_set
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_few_splits(read_table(spark, folder, "corpus_lines"))
+    return spread_if_set(read_table(spark, folder, "corpus_lines"))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_few_splits(read_table(spark, folder, "documents").select("text"))
+    return spread_if_set(read_table(spark, folder, "documents").select("text"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -39,9 +39,9 @@ def write_delimited_records(df: DataFrame, path: str, sep: str = ",", header: bo
     """Write whole records as ``sep``-joined lines, with no key and no tag.
 
     Values are written as they are: no trimming; fields containing the separator or a
-    quote are quoted, and null is written as an empty field.
+    quote are quoted, quotes in them are doubled, and null is written as an empty field.
     """
-    (df.write.mode("errorifexists").option("sep", sep).option("header", header)
+    (df.write.mode("errorifexists").option("sep", sep).option("header", header).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -52,6 +52,14 @@ def write_value_text(df: DataFrame, path: str, columns: Sequence[str] | None = N
     df.select(F.concat_ws("\t", *[_text(df, c) for c in cols]).alias("value")).write.mode("errorifexists").text(path)
 
 
+def require_new_folders(spark: SparkSession, *paths: str) -> None:
+    """Fail if any of the output folders exists, before a job with several outputs writes the first."""
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            raise FileExistsError(f"output folder exists: {path}")
+
+
 def write_partitioned_by_status(df: DataFrame, path: str, is_valid: Column) -> None:
     """Write valid and invalid rows of one pass to ``status=valid`` / ``status=quarantine``."""
     (df.withColumn("status", F.when(is_valid, "valid").otherwise("quarantine"))

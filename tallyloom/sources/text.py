@@ -1,8 +1,10 @@
 """Readers for the plain-text formats the data arrives in.
 
 All readers take an explicit layout and never infer types.  Record readers skip blank
-lines and ignore leading white space.  ``on_error='fail'`` makes a missing field or a bad
-value fail the job; ``on_error='drop'`` drops such lines instead.
+lines and ignore leading white space.  A type that ends in ``?``, such as ``"long?"``, allows
+a missing or empty field, which becomes null.  ``on_error='fail'`` makes any other missing
+field or a bad value fail the job, whichever columns the job then uses; ``on_error='drop'``
+drops such lines instead.
 """
 
 from __future__ import annotations
@@ -49,25 +51,23 @@ def _records(lines: DataFrame, parts: Column, fields: FieldSpec, on_error: str,
     """Typed ``fields`` picked from the array ``parts``.
 
     ``fail`` raises on a missing field or a value that does not convert, whatever the
-    session's ANSI setting; ``drop`` removes such lines.
+    session's ANSI setting; ``drop`` removes such lines.  Either check is a filter over all
+    declared fields, so it also covers those that a query does not select.
     """
     _check_mode(on_error)
-    columns = []
+    columns, ok = [], F.lit(True)
     for name, (position, typ) in fields.items():
-        raw = F.get(parts, position)
-        value = _convert(raw, typ)
+        raw, kind = F.get(parts, position), typ.removesuffix("?")
+        if typ != kind:
+            raw = F.nullif(raw, F.lit(""))
+        value = _convert(raw, kind)
+        good = value.isNotNull() | raw.isNull() if typ != kind else value.isNotNull()
         if on_error == "fail":
-            value = (F.when(raw.isNull(), F.raise_error(F.lit(f"missing field {position} ({name})")))
-                     .when(value.isNull(), F.raise_error(F.concat(F.lit(f"bad {typ} for {name}: "), raw)))
-                     .otherwise(value))
+            found = F.coalesce(F.concat(F.lit(": "), raw), F.lit(" is missing"))
+            good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit(f"bad {kind} in field {position} ({name})"), found)).cast("boolean"))
+        ok = ok & good
         columns.append(value.alias(name))
-    typed = lines.select(*keep, *columns)
-    if on_error == "drop":
-        ok = F.lit(True)
-        for name in fields:
-            ok = ok & F.col(name).isNotNull()
-        typed = typed.where(ok)
-    return typed
+    return lines.where(ok).select(*keep, *columns)
 
 
 def read_whitespace_records(spark: SparkSession, path: str | Sequence[str], fields: FieldSpec,
@@ -98,12 +98,12 @@ def read_delimited_records(spark: SparkSession, path: str | Sequence[str], field
 def read_header_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Comma-separated text columns; the header line of each file stays out of the data.
 
-    Quoted commas are honoured, values are kept exactly (no trimming, no type inference)
+    Quoted commas and doubled quotes are honoured, values are kept exactly (no trimming, no type inference)
     and empty fields become null.  Header lines repeated inside a file (files joined
     together) are dropped too.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    df = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    df = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
     return df.where(~is_header_row(list(columns)))
 

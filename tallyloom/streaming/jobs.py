@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
-from tallyloom.functions.time import seconds_between, wall_clock_hour
+from tallyloom.functions.time import wall_clock_hour
 from tallyloom.functions.weather import COLD_DAY, HOT_DAY
 from tallyloom.operators.calls import long_distance_call_minutes, parse_call_lines, quarantined_lines, valid_calls
 from tallyloom.operators.weather import label_extreme_days
@@ -44,8 +44,8 @@ def hourly_track_plays_job(listens: DataFrame, table: str, late_table: str, chec
     depend on batch boundaries (a watermark's cut-off would).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delay = seconds_between(F.col("listened_at"), F.col("received_at"))
-        on_time = F.col("listened_at").isNotNull() & (delay <= allowed_lateness_seconds)
+        last = F.col("listened_at") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+        on_time = F.col("listened_at").isNotNull() & (F.col("received_at") <= last)
         flagged = batch.select("track_id", "listened_at", F.coalesce(on_time, F.lit(False)).alias("on_time")).persist()
         try:
             counts = (flagged.where("on_time")
@@ -70,25 +70,15 @@ def read_late_rows(spark: SparkSession, late_table: str) -> DataFrame:
 
 
 # Clean listens without redelivered copies.
-def listens_dedup_job(listens: DataFrame, table: str, checkpoint: str, copy_horizon: str | None = None) -> None:
+def listens_dedup_job(listens: DataFrame, table: str, checkpoint: str) -> None:
     """Append each distinct listen once to ``table``.
 
-    By default Spark's streaming deduplication keeps every row seen so far in the state
-    store (part of the checkpoint), so a copy is dropped however many batches or restarts
-    after its original it arrives; nulls compare equal.  That state grows with the
-    distinct rows.  When copies are known to arrive within ``copy_horizon`` (for example
-    ``"2 hours"``) of their original's ``received_at``, pass it: rows are then remembered
-    only that long, and the state stays bounded.  The Parquet sink commits each batch's
-    files exactly once.
+    Spark's streaming deduplication keeps every row seen so far in the state store (part of
+    the checkpoint), so a copy is dropped however many batches or restarts after its original
+    it arrives; nulls compare equal.  That state grows with the distinct rows; a RocksDB state
+    store keeps it on disk.  The Parquet sink commits each batch's files exactly once.
     """
-    if copy_horizon:
-        # Watermarks need a zoned timestamp; the conversion keeps the order of arrival times.
-        deduped = (listens.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-                   .withWatermark("_arrival", copy_horizon)
-                   .dropDuplicatesWithinWatermark(LISTEN_COLUMNS).select(*LISTEN_COLUMNS))
-    else:
-        deduped = listens.dropDuplicates(LISTEN_COLUMNS)
-    run_available(deduped, checkpoint, sink_path=table)
+    run_available(listens.dropDuplicates(LISTEN_COLUMNS), checkpoint, sink_path=table)
 
 
 def read_clean_listens(spark: SparkSession, table: str) -> DataFrame:

@@ -10,12 +10,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Deal the rows round-robin over all cores when the input has fewer splits than cores.
+def spread_if_set(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over as many tasks as ``spark.tallyloom.spreadInput`` says.
 
-    For CPU-heavy row work (regular expressions, masks, ciphers) on an input stored in a
-    few large files or row groups, which would otherwise run in a few tasks.  Large inputs
-    already arrive in more splits than there are cores and are left alone.
+    Off unless that setting is a number. It shuffles the whole raw input, which only pays for
+    CPU-heavy row work on small inputs stored in fewer splits than there are cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    tasks = df.sparkSession.conf.get("spark.tallyloom.spreadInput", None)
+    return df.repartition(int(tasks)) if tasks else df

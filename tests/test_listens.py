@@ -61,6 +61,8 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     merge_track_metrics(df, table, [day2.date()])
     got = sorted(tuple(r) for r in read_track_metrics(spark, table).collect())
     assert got == [(5, 2, 1, 2, 1), (6, 1, 0, 0, 0)]
+    merge_track_metrics(df.where("track_id < 0"), table, [day2.date()])  # the day turns out to be empty
+    assert [tuple(r) for r in read_track_metrics(spark, table).collect()] == [(5, 1, 1, 1, 1)]
 
 
 def test_daily_and_user_summaries(spark):

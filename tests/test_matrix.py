@@ -63,3 +63,8 @@ def test_matrix_files_and_stacked_matrices(spark, scratch):
     stacked = write_files(os.path.join(scratch, "stacked"), {"s.txt": "1 2\n3 4\n5 6\n7 8\n"})
     got = sorted((r.matrix_id.rsplit("#", 1)[1], r.row_idx, tuple(r.cells)) for r in read_matrices(spark, stacked, rows=2).collect())
     assert got == [("0", 0, (1, 2)), ("0", 1, (3, 4)), ("1", 0, (5, 6)), ("1", 1, (7, 8))]
+
+
+def test_row_without_cells_stays(spark):
+    df = rows_df(spark, [("a", 0, [1]), ("a", 1, []), ("b", 1, [])])
+    assert sorted(map(tuple, matrix.matrix_sum(df).collect())) == [(0, [1]), (1, [])]

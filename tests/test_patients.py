@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.mask import shift_mask, shift_unmask
 from tallyloom.operators import patients
 from tallyloom.plans.reports import aes_encrypt_report, shift_mask_report
+from tallyloom.sources.sinks import write_delimited_records
 from tallyloom.sources.text import read_header_csv
 from tests.helpers import read_text_output, write_files
 
@@ -107,3 +108,18 @@ def test_encrypted_counts_equal_clear_counts(spark, data_dir):
     encrypted = sorted(r.patients for r in encrypted_disease_counts(spark, folder).collect())
     clear = sorted(r[1] for r in patient_records_clean(spark, folder).groupBy("disease").count().collect())
     assert encrypted == clear
+
+
+def test_standard_quoting_survives_reading_and_export(spark, scratch):
+    # Made-up rows: a doubled quote, and a quoted value that ends in a backslash.
+    body = HEADER + '1,"Smith, ""Bob""",1/2/1990,1,a@example.org,999-01-0001,M,"flu\\",61\n'
+    src = write_files(os.path.join(scratch, "in"), {"a.csv": body})
+    (row,) = read_header_csv(spark, src, patients.PATIENT_COLUMNS).collect()
+    assert (row.name, row.disease, row.weight) == ('Smith, "Bob"', "flu\\", "61")
+    write_delimited_records(spark.createDataFrame([row]), os.path.join(scratch, "out"), header=True)
+    assert read_header_csv(spark, os.path.join(scratch, "out"), patients.PATIENT_COLUMNS).collect() == [row]
+
+
+def test_deterministic_encryption_takes_only_short_keys(spark):
+    with pytest.raises(ValueError):
+        patients.aes_encrypt_columns(values(spark, ["x"]), b"k" * 24, cols=["v"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import datetime
 import os
 
 
@@ -114,20 +115,24 @@ def test_alerts_and_word_counts(spark, scratch):
     assert got == [("s", "20200101", "Cold day"), ("s", "20200101", "Hot day")]
 
 
-def test_dedup_with_copy_horizon_on_arrival_ordered_log(spark, scratch):
-    originals = sorted(set(listens_rows()), key=lambda r: (r[6], repr(r)))
-    rows = []
-    for i, r in enumerate(originals):
-        rows.append(r)
-        if i % 4 == 0:
-            rows.append(r)  # a redelivered copy arriving right after its original
-    src = os.path.join(scratch, "src")
-    df = write_in_parts(spark, rows, src, 5)
-    table, cp = os.path.join(scratch, "clean"), os.path.join(scratch, "cp")
-    jobs.listens_dedup_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*"),
-                           table, cp, copy_horizon="1 hour")
-    got = sorted(map(tuple, jobs.read_clean_listens(spark, table).collect()), key=repr)
-    assert got == sorted(originals, key=repr)
+def test_dedup_keeps_late_originals_and_drops_late_copies(spark, scratch):
+    rows = sorted(set(listens_rows()), key=lambda r: (r[6], repr(r)))
+    src, table, cp = (os.path.join(scratch, n) for n in ("src", "clean", "cp"))
+    for part, some in {"a": rows[10:], "b": rows[:10] + rows[10:20]}.items():  # b: late originals and copies, after a restart
+        df = write_in_parts(spark, some, f"{src}/{part}", 2)
+        jobs.listens_dedup_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*/*"), table, cp)
+    assert sorted(map(tuple, jobs.read_clean_listens(spark, table).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_listen_half_a_second_too_late_is_set_aside(spark, scratch):
+    happened = datetime.datetime(2026, 3, 1, 10)
+    late = happened + datetime.timedelta(hours=2, milliseconds=500)
+    rows = [(1, 7, 0, 0, 0, happened, happened + datetime.timedelta(hours=2)), (1, 7, 0, 0, 0, happened, late)]
+    src, table, aside, cp = (os.path.join(scratch, n) for n in ("src", "plays", "late", "cp"))
+    df = write_in_parts(spark, rows, src, 1)
+    jobs.hourly_track_plays_job(spark.readStream.schema(df.schema).parquet(f"{src}/*"), table, aside, cp)
+    assert [r.plays for r in jobs.read_hourly_track_plays(spark, table).collect()] == [1]
+    assert jobs.read_late_rows(spark, aside).first().late_rows == 1
 
 
 def test_compaction_gives_the_same_counts(spark, scratch):
