@@ -42,7 +42,7 @@ codecs.register_error("replace-single-bytes", _single_bytes)
 class PieceVocabulary:
     """The pieces of a model file, with the agenda encoder and the decoder over them."""
 
-    def __init__(self, model: bytes, cached_chunks: int = 400_000):
+    def __init__(self, model: bytes, cached_chunks: int = 700_000):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.vocab_size())
         pieces = [library.id_to_piece(i) for i in ids]
