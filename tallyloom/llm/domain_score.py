@@ -17,6 +17,7 @@ import functools
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.common import words_of
 
 OTHER = 0  # the entry of all words outside the vocabulary
+TEXTS_AT_ONCE = 256
 
 
 def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
@@ -34,26 +36,48 @@ def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
     return [r["word"].encode() for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
-def _pairs(text: bytes | None, ids: dict[bytes, int], size: int) -> np.ndarray:
-    """Number ``previous * size + word`` of each token; the first token follows the entry of other words."""
-    words = text.split() if text else []
-    tokens = np.fromiter((ids.get(w, OTHER) for w in words), np.int64, len(words))
-    return np.r_[OTHER, tokens[:-1]] * size + tokens if len(tokens) else tokens
+def word_entries(text: Column, words: list[bytes]) -> Column:
+    """Each text as the vocabulary entries of its words, packed as little-endian 16-bit numbers; empty for null.
 
+    This takes two bytes a word, so store it once and train and score on it.
+    """
+    if len(words) >= 1 << 16:
+        raise ValueError("the vocabulary must have fewer than 65,536 words")
+    entries = {w: i for i, w in enumerate(words, OTHER + 1)}
 
-def pair_counts(texts: DataFrame, text_col: str, words: list[bytes]) -> np.ndarray:
-    """Matrix of how often each word of the vocabulary follows each other one, over all texts."""
-    ids, size = {w: i for i, w in enumerate(words, OTHER + 1)}, len(words) + 1
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        split = ((x.as_py() or b"").split() for x in texts)
+        return pa.array([np.fromiter(map(entries.get, ws, repeat(OTHER)), "<u2", len(ws)).tobytes() for ws in split], pa.binary())
+
+    return encode(text.cast("binary"))
+
+
+def _pairs(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``previous * size + word`` for the words of all texts, and each text's number of words.
+
+    The first word of a text follows the entry of other words.
+    """
+    texts = [x or b"" for x in packed.to_pylist()]
+    words = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+    sizes = np.array([len(x) // 2 for x in texts], np.int64)
+    previous = np.r_[OTHER, words[:-1]]
+    previous[(np.cumsum(sizes) - sizes)[sizes > 0]] = OTHER
+    return previous[:len(words)] * size + words, sizes
+
+
+def pair_counts(entries: DataFrame, entries_col: str, size: int) -> np.ndarray:
+    """Matrix of how often each of ``size`` vocabulary entries follows each other one, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                np.add.at(total, _pairs(value.as_py(), ids, size), 1)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                np.add.at(total, _pairs(batch.column(0).slice(at, TEXTS_AT_ONCE), size)[0], 1)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"pair": seen, "n": total[seen]})
 
-    found = texts.select(F.col(text_col).cast("binary")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = entries.select(entries_col).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(size * size)
     matrix[np.array(found["pair"])] = np.array(found["n"])
     return matrix.reshape(size, size)
@@ -68,37 +92,40 @@ def losses(counts: np.ndarray, scale: float, prior: float = 20.0) -> np.ndarray:
 
 @dataclass
 class DomainModel:
-    words: list[bytes]
+    """Loss of each vocabulary entry (column) after each other one (row)."""
+
     target: np.ndarray
     background: np.ndarray
 
 
-def train(target: DataFrame, background: DataFrame, text_col: str = "text", vocabulary_size: int = 2048) -> DomainModel:
-    """Models of the ``target`` texts and of the ``background`` texts over the background's most frequent words."""
-    words = frequent_words(background, text_col, vocabulary_size - 1)
-    own, all_ = pair_counts(target, text_col, words), pair_counts(background, text_col, words)
-    return DomainModel(words, losses(own, 1.0), losses(all_, own.sum() / max(1.0, all_.sum())))
+def train(target: DataFrame, background: DataFrame, entries_col: str, size: int) -> DomainModel:
+    """Models of the target and of the background texts, both given as :func:`word_entries` below ``size``."""
+    own, all_ = pair_counts(target, entries_col, size), pair_counts(background, entries_col, size)
+    return DomainModel(losses(own, 1.0), losses(all_, own.sum() / max(1.0, all_.sum())))
 
 
 @functools.lru_cache(maxsize=1)
-def _model(packed: bytes) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-    words, target, background = pickle.loads(packed)
-    return {w: i for i, w in enumerate(words, OTHER + 1)}, target.ravel(), background.ravel()
+def _model(packed: bytes) -> DomainModel:
+    return pickle.loads(packed)
 
 
-def domain_losses(text: Column, model: DomainModel) -> Column:
+def domain_losses(entries: Column, model: DomainModel) -> Column:
     """Struct ``(n_tokens, target_loss, background_loss)`` of each text, losses for each token; 0 without words."""
-    packed = pickle.dumps((model.words, model.target, model.background))
+    packed = pickle.dumps(model)
 
     @F.arrow_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
     def measure(texts: pa.Array) -> pa.Array:
-        ids, target, background = _model(packed)
-        rows = np.zeros((3, len(texts)))
-        for i, value in enumerate(texts):
-            pairs = _pairs(value.as_py(), ids, len(ids) + 1)
+        model, parts = _model(packed), []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            pairs, sizes = _pairs(texts.slice(at, TEXTS_AT_ONCE), len(model.target))
+            full, rows = sizes > 0, np.zeros((3, len(sizes)))
+            rows[0] = sizes
             if len(pairs):
-                rows[:, i] = len(pairs), target[pairs].mean(dtype=float), background[pairs].mean(dtype=float)
-        return pa.StructArray.from_arrays([pa.array(rows[0].astype(np.int64)), pa.array(rows[1]), pa.array(rows[2])],
+                for row, table in zip(rows[1:], (model.target, model.background), strict=True):
+                    row[full] = np.add.reduceat(table.ravel()[pairs].astype(float), (np.cumsum(sizes) - sizes)[full]) / sizes[full]
+            parts.append(rows)
+        n, own, all_ = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0))
+        return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(own), pa.array(all_)],
                                           ["n_tokens", "target_loss", "background_loss"])
 
-    return measure(text.cast("binary"))
+    return measure(entries)

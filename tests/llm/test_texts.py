@@ -158,9 +158,16 @@ def test_quality_model_on_unseen_texts(spark):
 def test_domain_losses_prefer_the_target(spark):
     target = table(spark, ["red blue red blue"] * 5)
     background = table(spark, ["red blue red blue"] * 5 + ["green grey green grey"] * 20 + [None])
-    model = domain_score.train(target, background, vocabulary_size=8)
-    texts = table(spark, ["red blue", "green grey", None, "unknown"])
-    near, far, none, other = [r[0] for r in texts.orderBy("doc_id").select(domain_score.domain_losses(F.col("text"), model)).collect()]
+    words = domain_score.frequent_words(background, "text", 7)
+    assert words == [b"green", b"grey", b"blue", b"red"]
+
+    def coded(docs):
+        return docs.select("doc_id", domain_score.word_entries(F.col("text"), words).alias("words"))
+
+    model = domain_score.train(coded(target), coded(background), "words", 8)
+    texts = coded(table(spark, ["red blue", "green grey", None, "unknown"]))
+    near, far, none, other = [r[0] for r in texts.orderBy("doc_id").select(domain_score.domain_losses(F.col("words"), model)).collect()]
+    assert near.n_tokens == 2 and np.isclose(near.target_loss, (model.target[0, 4] + model.target[4, 3]) / 2)
     assert near.target_loss < near.background_loss and far.target_loss > far.background_loss
     assert none.n_tokens == 0 and other.n_tokens == 1
     assert np.allclose(np.exp(-model.target).sum(1), 1, atol=1e-4)
