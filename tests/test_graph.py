@@ -95,3 +95,26 @@ def test_adjacency_list_report(spark, scratch):
     out = os.path.join(scratch, "out")
     component_count_report(spark, src, out)
     assert read_text_output(out) == ["4"]
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    """Adaptive execution splits the hub's partition in the join with the per-vertex minima."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        ids = spark.range(1, 200_000, numPartitions=8)
+        for step, hub in ((graph._large_star, ["id AS u", "0L AS v"]), (graph._small_star, ["200000L AS u", "id AS v"])):
+            joined = step(ids.selectExpr(*hub).checkpoint())
+            assert len(joined.collect()) == 199_999
+            assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString(), step.__name__
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
