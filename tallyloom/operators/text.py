@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import code_point_length, tokens, utf16_length
 from tallyloom.operators.ranking import top_k
+from tallyloom.session import shared_dir
 
 
 def tokenize(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,21 +74,18 @@ def approx_vocabulary_size(df: DataFrame, text: str, lg_k: int = 16) -> DataFram
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("est_words"))
 
 
-def token_total(df: DataFrame, text: str) -> int:
-    """Number of token occurrences, as a number on the driver (one scalar)."""
-    return int(df.agg(F.coalesce(F.sum(F.size(tokens(text))), F.lit(0))).first()[0])
-
-
 def heavy_hitter_words(df: DataFrame, text: str, phi: float = 0.001) -> DataFrame:
     """``(word, est_n)`` for every token making up at least ``phi`` of all tokens.
 
     The counts are exact (partial aggregation keeps the shuffle to one row per word and
-    partition), which meets any error bound; the threshold needs the total, taken first
-    as one scalar.
+    partition), which meets any error bound.  They are checkpointed, so the total behind the
+    threshold comes from them and the texts are read once.
     """
     if not 0 < phi <= 1:
         raise ValueError("phi must be in (0, 1]")
+    shared_dir(df.sparkSession)
+    counts = word_count(df, text).checkpoint()
     # Exact decimal threshold, so a count equal to phi * N is never lost to rounding.
-    threshold = Decimal(str(phi)) * token_total(df, text)
-    return (word_count(df, text).where(F.col("n").cast("decimal(38,0)") >= F.lit(threshold))
+    threshold = Decimal(str(phi)) * (counts.agg(F.sum("n")).first()[0] or 0)
+    return (counts.where(F.col("n").cast("decimal(38,0)") >= F.lit(threshold))
             .select("word", F.col("n").alias("est_n")))

@@ -19,12 +19,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet table at ``path`` (a single file or a folder of part files)."""
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet table at ``path`` (a single file or a folder of part files).
+
+    A batch takes at most ``max_files_per_trigger`` files, so a long backlog is worked off in steps.
+    """
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
     name = path.rstrip("/").rsplit("/", 1)[-1]
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
@@ -34,9 +35,9 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` of ``table``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
 def run_available(stream: DataFrame, checkpoint: str,

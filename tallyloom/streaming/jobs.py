@@ -8,6 +8,9 @@ checkpoint to continue after new input arrives or after a stop.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from tallyloom.operators.calls import long_distance_call_minutes, parse_call_lin
 from tallyloom.operators.weather import label_extreme_days
 from tallyloom.streaming.common import run_available, sum_partials, write_batch_partition
 
+LISTEN_SCHEMA = ("user_id long, track_id long, shared int, radio int, skipped int, "
+                 "listened_at timestamp_ntz, received_at timestamp_ntz")
 LISTEN_COLUMNS = ["user_id", "track_id", "shared", "radio", "skipped", "listened_at", "received_at"]
 
 
@@ -35,55 +40,65 @@ def read_track_plays(spark: SparkSession, table: str, snapshots: str | None = No
 
 
 # Plays per track and event-time hour, late listens set aside.
-def hourly_track_plays_job(listens: DataFrame, table: str, late_table: str, checkpoint: str,
-                           allowed_lateness_seconds: int = 2 * 3600) -> None:
-    """Count on-time plays per clock hour and track; count dropped late rows per batch.
+def hourly_track_plays_job(listens: DataFrame, table: str, checkpoint: str, allowed_lateness_seconds: int = 2 * 3600) -> None:
+    """Count on-time plays per clock hour and track, and the dropped late rows in a group without an hour.
 
     A listen is on time when ``listened_at`` is set and it arrived at most the allowed
     lateness after it happened.  The rule is applied per row, so the result does not
     depend on batch boundaries (a watermark's cut-off would).
     """
+    last = F.col("listened_at") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+    on_time = F.col("listened_at").isNotNull() & (F.col("received_at") <= last)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = F.col("listened_at") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
-        on_time = F.col("listened_at").isNotNull() & (F.col("received_at") <= last)
-        flagged = batch.select("track_id", "listened_at", F.coalesce(on_time, F.lit(False)).alias("on_time")).persist()
-        try:
-            counts = (flagged.where("on_time")
-                      .groupBy(wall_clock_hour(F.col("listened_at")).alias("window_start"), "track_id")
-                      .agg(F.count(F.lit(1)).alias("plays")))
-            write_batch_partition(counts, table, batch_id)
-            late = flagged.agg(F.count(F.when(~F.col("on_time"), 1)).alias("late_rows"))
-            write_batch_partition(late, late_table, batch_id)
-        finally:
-            flagged.unpersist()
+        counts = (batch.groupBy(F.when(on_time, wall_clock_hour(F.col("listened_at"))).alias("window_start"),
+                                F.when(on_time, F.col("track_id")).alias("track_id"))
+                  .agg(F.count(F.lit(1)).alias("plays")))
+        write_batch_partition(counts, table, batch_id)
     run_available(listens, checkpoint, handle)
 
 
 def read_hourly_track_plays(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """``(window_start, track_id, plays)`` over every processed batch."""
-    return sum_partials(spark, table, ["window_start", "track_id"], ["plays"], snapshots)
+    return sum_partials(spark, table, ["window_start", "track_id"], ["plays"], snapshots).where(F.col("window_start").isNotNull())
 
 
-def read_late_rows(spark: SparkSession, late_table: str) -> DataFrame:
+def read_late_rows(spark: SparkSession, table: str) -> DataFrame:
     """One row ``late_rows``: listens dropped as too late so far."""
-    return spark.read.parquet(late_table).agg(F.sum("late_rows").cast("long").alias("late_rows"))
+    late = spark.read.parquet(table).where(F.col("window_start").isNull())
+    return late.agg(F.coalesce(F.sum("plays"), F.lit(0)).cast("long").alias("late_rows"))
 
 
 # Clean listens without redelivered copies.
 def listens_dedup_job(listens: DataFrame, table: str, checkpoint: str) -> None:
-    """Append each distinct listen once to ``table``.
+    """Append each distinct listen once to ``table``; nulls compare equal.
 
-    Spark's streaming deduplication keeps every row seen so far in the state store (part of
-    the checkpoint), so a copy is dropped however many batches or restarts after its original
-    it arrives; nulls compare equal.  That state grows with the distinct rows; a RocksDB state
-    store keeps it on disk.  The Parquet sink commits each batch's files exactly once.
+    Copies share ``received_at``, so the table is partitioned by its day, and a batch is
+    compared with those days of the earlier batches that it has rows of.  The table itself
+    is the memory of what was seen: a copy is dropped however late it comes, and no state
+    grows with the log.  A replayed batch ignores and replaces its own earlier output.
     """
-    run_available(listens.dropDuplicates(LISTEN_COLUMNS), checkpoint, sink_path=table)
+    day = F.coalesce(F.col("received_at").cast("date").cast("string"), F.lit("none"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*LISTEN_COLUMNS).distinct().withColumn("received_day", day)
+        if batch_id > 0:
+            days = [r[0] for r in batch.select(day).distinct().collect()]  # a short string for each calendar day
+            seen = _clean_table(batch.sparkSession, table).where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
+            seen = seen.select(*[F.col(c).alias(f"seen_{c}") for c in LISTEN_COLUMNS])
+            new = new.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in LISTEN_COLUMNS]), "left_anti")
+        # Rebalancing gives each day few files, and a large day several writers.
+        write_batch_partition(new.hint("rebalance", "received_day"), table, batch_id, partition_by=["received_day"])
+    run_available(listens, checkpoint, handle)
+
+
+def _clean_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(f"{LISTEN_SCHEMA}, batch_id long, received_day string").parquet(table)
 
 
 def read_clean_listens(spark: SparkSession, table: str) -> DataFrame:
     """The clean listens table."""
-    return spark.read.parquet(table).select(*LISTEN_COLUMNS)
+    return _clean_table(spark, table).select(*LISTEN_COLUMNS)
 
 
 # Long-distance minutes per caller from raw call lines, invalid lines quarantined.

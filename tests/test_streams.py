@@ -55,9 +55,9 @@ def test_hourly_plays_drop_late_rows(spark, scratch):
     rows = listens_rows()
     src = os.path.join(scratch, "src")
     df = write_in_parts(spark, rows, src, 4)
-    table, late, cp = (os.path.join(scratch, n) for n in ("plays", "late", "cp"))
+    table, cp = (os.path.join(scratch, n) for n in ("plays", "cp"))
     jobs.hourly_track_plays_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*"),
-                                table, late, cp)
+                                table, cp)
     on_time = [r for r in rows if r[5] is not None and (r[6] - r[5]).total_seconds() <= 7200]
     expected = {}
     for r in on_time:
@@ -65,7 +65,7 @@ def test_hourly_plays_drop_late_rows(spark, scratch):
         expected[key] = expected.get(key, 0) + 1
     got = {(r.window_start, r.track_id): r.plays for r in jobs.read_hourly_track_plays(spark, table).collect()}
     assert got == expected
-    assert jobs.read_late_rows(spark, late).first().late_rows == len(rows) - len(on_time)
+    assert jobs.read_late_rows(spark, table).first().late_rows == len(rows) - len(on_time)
 
 
 def test_dedup_drops_copies_across_batches(spark, scratch):
@@ -128,11 +128,11 @@ def test_listen_half_a_second_too_late_is_set_aside(spark, scratch):
     happened = datetime.datetime(2026, 3, 1, 10)
     late = happened + datetime.timedelta(hours=2, milliseconds=500)
     rows = [(1, 7, 0, 0, 0, happened, happened + datetime.timedelta(hours=2)), (1, 7, 0, 0, 0, happened, late)]
-    src, table, aside, cp = (os.path.join(scratch, n) for n in ("src", "plays", "late", "cp"))
+    src, table, cp = (os.path.join(scratch, n) for n in ("src", "plays", "cp"))
     df = write_in_parts(spark, rows, src, 1)
-    jobs.hourly_track_plays_job(spark.readStream.schema(df.schema).parquet(f"{src}/*"), table, aside, cp)
+    jobs.hourly_track_plays_job(spark.readStream.schema(df.schema).parquet(f"{src}/*"), table, cp)
     assert [r.plays for r in jobs.read_hourly_track_plays(spark, table).collect()] == [1]
-    assert jobs.read_late_rows(spark, aside).first().late_rows == 1
+    assert jobs.read_late_rows(spark, table).first().late_rows == 1
 
 
 def test_compaction_gives_the_same_counts(spark, scratch):
@@ -177,3 +177,42 @@ def test_alerts_survive_restart_without_repeats(spark, scratch):
     assert got == [("s", "20200101", "Cold day"), ("s", "20200101", "Hot day"),
                    ("s", "20200103", "Cold day"), ("s", "20200103", "Cold day"),
                    ("s", "20200103", "Hot day"), ("s", "20200103", "Hot day")]
+
+
+def test_replayed_dedup_batch_keeps_its_rows(spark, scratch):
+    """A batch whose output was written but not committed runs again with the same input."""
+    rows = sorted(set(listens_rows()), key=repr)
+    src, table, cp = (os.path.join(scratch, n) for n in ("src", "clean", "cp"))
+    df = write_in_parts(spark, rows + rows[:9], src, 3)
+
+    def run():
+        jobs.listens_dedup_job(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*"), table, cp)
+
+    run()
+    last = os.path.join(cp, "commits", "2")
+    os.remove(last)
+    os.remove(os.path.join(cp, "commits", ".2.crc"))
+    run()
+    assert os.path.exists(last)
+    assert sorted(map(tuple, jobs.read_clean_listens(spark, table).collect()), key=repr) == rows
+
+
+def test_restarts_neither_lose_nor_repeat_input(spark, scratch):
+    call = "%d|9|2026-02-01 10:00:00|2026-02-01 10:30:00|1"
+    listen = lambda track, i: (i, track, 0, 0, 0, T0, T0)
+    cases = {
+        "words": ("line string", [("a b",), ("b",)], [("b c",)], jobs.word_count_job,
+                  jobs.read_word_count, {("a", 1), ("b", 3), ("c", 1)}),
+        "calls": ("file_name string, line string", [("f", call % 1), ("f", call % 2)], [("g", call % 1)],
+                  lambda s, t, cp: jobs.long_distance_minutes_job(s, t, f"{t}-bad", cp),
+                  jobs.read_long_distance_minutes, {("1", 60), ("2", 30)}),
+        "hours": (SCHEMA, [listen(1, 1), listen(2, 2)], [listen(1, 3)], jobs.hourly_track_plays_job,
+                  jobs.read_hourly_track_plays, {(T0.replace(minute=0), 1, 2), (T0.replace(minute=0), 2, 1)}),
+    }
+    for name, (schema, first, later, job, read, expected) in cases.items():
+        src, table, cp = (os.path.join(scratch, name, n) for n in ("src", "table", "cp"))
+        for part, rows in enumerate((first, later, [])):  # the last run finds nothing new
+            if rows:
+                spark.createDataFrame(rows, schema).write.parquet(f"{src}/{part}")
+            job(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*"), table, cp)
+        assert set(map(tuple, read(spark, table).collect())) == expected, name
