@@ -27,6 +27,9 @@ QUERIES = {
     "documents_word_count": (text.documents_word_count, text.DOCUMENTS_WORD_COUNT_SQL),
     "documents_word_length_histogram": (text.documents_word_length_histogram,
                                         text.DOCUMENTS_WORD_LENGTH_HISTOGRAM_SQL),
+    "file_keywords": (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    "inverted_index": (text.inverted_index, text.INVERTED_INDEX_SQL),
+    "word_collocations": (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
     "word_count_stream": (streams.word_count_stream, text.WORD_COUNT_SQL),
     # salaries, temperatures, patents
     "average_salary": (records.average_salary, records.AVERAGE_SALARY_SQL),
@@ -42,6 +45,8 @@ QUERIES = {
     "top_patents": (records.top_patents, records.TOP_PATENTS_SQL),
     "subpatent_count_histogram": (records.subpatent_count_histogram, records.SUBPATENT_COUNT_HISTOGRAM_SQL),
     # listening log
+    "salary_outliers": (records.salary_outliers, records.SALARY_OUTLIERS_SQL),
+    "yearly_temperature_anomaly": (records.yearly_temperature_anomaly, records.YEARLY_TEMPERATURE_ANOMALY_SQL),
     "track_plays": (listens.track_plays, listens.TRACK_PLAYS_SQL),
     "track_shares": (listens.track_shares, listens.TRACK_SHARES_SQL),
     "track_radio_plays": (listens.track_radio_plays, listens.TRACK_RADIO_PLAYS_SQL),
@@ -55,6 +60,10 @@ QUERIES = {
     "track_daily_plays": (listens.track_daily_plays, listens.TRACK_DAILY_PLAYS_SQL),
     "approx_track_listeners": (listens.approx_track_listeners, None),
     "track_metrics_merge": (listens.track_metrics_merge, listens.TRACK_METRICS_MERGE_SQL),
+    "weekly_track_charts": (listens.weekly_track_charts, listens.WEEKLY_TRACK_CHARTS_SQL),
+    "listening_sessions": (listens.listening_sessions, listens.LISTENING_SESSIONS_SQL),
+    "listener_retention": (listens.listener_retention, listens.LISTENER_RETENTION_SQL),
+    "track_affinity": (listens.track_affinity, listens.TRACK_AFFINITY_SQL),
     "track_plays_stream": (streams.track_plays_stream, listens.TRACK_PLAYS_SQL),
     "hourly_track_plays_stream": (streams.hourly_track_plays_stream, streams.HOURLY_TRACK_PLAYS_SQL),
     "listens_dedup_stream": (streams.listens_dedup_stream, streams.LISTENS_DEDUP_SQL),
@@ -72,6 +81,9 @@ QUERIES = {
     "negative_duration_calls": (calls.negative_duration_calls, calls.NEGATIVE_DURATION_CALLS_SQL),
     "top_callers": (calls.top_callers, calls.TOP_CALLERS_SQL),
     "call_graph_components": (calls.call_graph_components, calls.CALL_GRAPH_COMPONENTS_SQL),
+    "peak_concurrent_calls": (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
+    "cloned_number_suspects": (calls.cloned_number_suspects, calls.CLONED_NUMBER_SUSPECTS_SQL),
+    "call_graph_clustering": (calls.call_graph_clustering, calls.CALL_GRAPH_CLUSTERING_SQL),
     "long_distance_minutes_stream": (streams.long_distance_minutes_stream, streams.LONG_DISTANCE_MINUTES_SQL),
     "approx_distinct_callers_per_day": (calls.approx_distinct_callers_per_day, None),
     "approx_call_duration_quantiles": (calls.approx_call_duration_quantiles, None),
@@ -86,6 +98,7 @@ QUERIES = {
     "matrix_shapes": (graph.matrix_shapes, graph.MATRIX_SHAPES_SQL),
     "matrix_sum_by_shape": (graph.matrix_sum_by_shape, graph.MATRIX_SUM_BY_SHAPE_SQL),
     # patients
+    "matrix_times_transpose": (graph.matrix_times_transpose, graph.MATRIX_TIMES_TRANSPOSE_SQL),
     "patient_records_clean": (patients.patient_records_clean, patients.PATIENT_RECORDS_CLEAN_SQL),
     "shift_mask_patients": (patients.shift_mask_patients, patients.SHIFT_MASK_PATIENTS_SQL),
     "shift_unmask_patients": (patients.shift_unmask_patients, patients.SHIFT_UNMASK_PATIENTS_SQL),
@@ -95,6 +108,9 @@ QUERIES = {
     "patient_field_validation": (patients.patient_field_validation, patients.PATIENT_FIELD_VALIDATION_SQL),
     "aes_gcm_encrypt_patients": (patients.aes_gcm_encrypt_patients, None),
     # weather
+    "patient_release": (patients.patient_release, patients.PATIENT_RELEASE_SQL),
+    "patient_release_report": (patients.patient_release_report, patients.PATIENT_RELEASE_REPORT_SQL),
+    "patient_identity_groups": (patients.patient_identity_groups, patients.PATIENT_IDENTITY_GROUPS_SQL),
     "extreme_day_labels": (weather.extreme_day_labels, weather.EXTREME_DAY_LABELS_SQL),
     "station_yearly_extremes": (weather.station_yearly_extremes, weather.STATION_YEARLY_EXTREMES_SQL),
     "extreme_day_counts": (weather.extreme_day_counts, weather.EXTREME_DAY_COUNTS_SQL),
@@ -104,5 +120,6 @@ QUERIES = {
                                       weather.STATION_MONTHLY_PRECIPITATION_SQL),
     "weather_quality_report": (weather.weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
     "ambiguous_station_days": (weather.ambiguous_station_days, weather.AMBIGUOUS_STATION_DAYS_SQL),
+    "station_daily_series": (weather.station_daily_series, weather.STATION_DAILY_SERIES_SQL),
     "extreme_day_alerts_stream": (streams.extreme_day_alerts_stream, streams.EXTREME_DAY_ALERTS_SQL),
 }

@@ -40,3 +40,11 @@ def is_header_row(columns: list[str] | tuple[str, ...]) -> Column:
     for c in columns:
         check = check & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
     return check
+
+
+TERM_EDGES = ".,?!;:\"'()"
+
+
+def terms(text: Column | str) -> Column:
+    """The tokens of ``text`` in lower case, without punctuation at their ends; empty ones are left out."""
+    return F.array_remove(F.transform(tokens(text), lambda word: F.btrim(F.lower(word), F.lit(TERM_EDGES))), "")

@@ -41,3 +41,9 @@ def truncated_minutes(seconds: Column) -> Column:
 def wall_clock_hour(ts: Column) -> Column:
     """The start of the clock hour holding ``ts``, as a ``timestamp_ntz`` (no zone involved)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def week_start(ts: Column) -> Column:
+    """The Monday of the week holding ``ts``, as a date."""
+    day = F.to_date(ts)
+    return F.date_sub(day, F.weekday(day))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.calls import RAW_FIELDS, call_fields, call_reason, is_blank, parse_flag, parse_time
@@ -148,3 +148,52 @@ def call_duration_histogram(calls: DataFrame) -> DataFrame:
 def call_edges(calls: DataFrame) -> DataFrame:
     """Undirected call graph edges ``(src, dst)`` between caller and callee texts."""
     return calls.select(F.col("caller").alias("src"), F.col("callee").alias("dst"))
+
+
+def _instants(calls: DataFrame, *keys: str) -> DataFrame:
+    """How many calls start and end at each second, per ``keys``; ``(*keys, at, starts, ends)``.
+
+    Lines equal in all five fields are one call. A call that doesn't end after its start is left
+    out. The midnight before each start is listed too.
+    """
+    def change(at: Column, starts: int, ends: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))
+
+    midnight = F.to_date("start_ts").cast("timestamp_ntz")
+    changes = F.inline(F.array(change(F.col("start_ts"), 1, 0), change(F.col("end_ts"), 0, 1), change(midnight, 0, 0)))
+    return (calls.where(F.col("end_ts") > F.col("start_ts")).dropDuplicates(CALL_COLUMNS).select(*keys, changes)
+            .groupBy(*keys, "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """``(day, peak_calls, peak_at)``: the most calls in progress at once on each day with a call, and since when.
+
+    Days are counted apart and then raised by the calls that earlier days left open, so the only
+    step over all days sees one row a day.
+    """
+    change = F.col("starts") - F.col("ends")
+    within = F.sum(change).over(Window.partitionBy("day").orderBy("at"))
+    days = (_instants(calls).withColumn("day", F.to_date("at")).withColumn("level", within)
+            .groupBy("day").agg(F.sum("starts").alias("starts"), F.sum(change).alias("change"), F.max("level").alias("level"),
+                                F.min(F.struct(-F.col("level"), "at"))["at"].alias("peak_at")))
+    left_open = F.sum("change").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    return (days.withColumn("peak_calls", F.col("level") + F.coalesce(left_open, F.lit(0)))
+            .where(F.col("starts") > 0).select("day", "peak_calls", "peak_at"))
+
+
+def cloned_number_suspects(calls: DataFrame) -> DataFrame:
+    """Callers with calls that overlap: ``(caller, calls, overlapping_calls, most_at_once)``.
+
+    A call overlaps another if others are in progress when it starts, or if the next thing that
+    happens to its caller is another start. So calls needn't be compared in pairs, and the
+    window over a caller sees one row a second at most, however many calls there are.
+    """
+    in_order = Window.partitionBy("caller").orderBy("at")
+    moments = _instants(calls, "caller").where(F.col("starts") + F.col("ends") > 0).select(
+        "caller", "starts", F.sum(F.col("starts") - F.col("ends")).over(in_order).alias("level"),
+        F.lead("ends").over(in_order).alias("next_ends"))
+    joined_later = (F.col("starts") == 1) & (F.col("next_ends") == 0)
+    overlapping = F.when((F.col("level") > 1) | joined_later, F.col("starts")).otherwise(0)
+    return moments.groupBy("caller").agg(
+        F.sum("starts").alias("calls"), F.sum(overlapping).alias("overlapping_calls"),
+        F.max("level").alias("most_at_once")).where(F.col("overlapping_calls") > 0)

@@ -145,3 +145,28 @@ def component_count(edges: DataFrame, src: str = "src", dst: str = "dst", max_ro
     Isolated vertices (given as self-loops) count; an empty graph has 0.
     """
     return count_components(connected_components(edges, src, dst, max_rounds))
+
+
+def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(vertex, neighbours, triangles, clustering)``: how many neighbours of each vertex are neighbours themselves.
+
+    Self-loops and repeated edges add nothing; ``clustering`` is null below two neighbours. Every
+    edge points from its end with fewer neighbours to the other, and only pairs of edges that
+    leave one vertex are checked. No vertex has more than ``sqrt(2 * edges)`` of these, so a hub
+    makes no more pairs than others.
+    """
+    degrees = _checkpoint(vertex_degrees(edges, src, dst))
+    joined = edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct()
+    for end in ("a", "b"):
+        joined = joined.join(degrees.select(F.col("vertex").alias(end), F.struct("degree", "vertex").alias(f"{end}_order")), end)
+    edge = joined.select(F.least("a_order", "b_order")["vertex"].alias("low"), F.greatest("a_order", "b_order").alias("high"))
+    edge = _checkpoint(edge)
+    pairs = edge.join(edge.withColumnRenamed("high", "far"), "low").where(F.col("high") < F.col("far")).select(
+        "low", F.col("high.vertex").alias("middle"), F.col("far.vertex").alias("far"))
+    closing = edge.select(F.col("low").alias("middle"), F.col("high.vertex").alias("far"))
+    corners = pairs.join(closing, ["middle", "far"]).select(F.explode(F.array("low", "middle", "far")).alias("vertex"))
+    counts = corners.groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
+    possible = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return (degrees.withColumnRenamed("degree", "neighbours").join(counts, "vertex", "left")
+            .select("vertex", "neighbours", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles"))
+            .withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / possible)))

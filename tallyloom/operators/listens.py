@@ -9,10 +9,17 @@ costs one row per partition at the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.time import week_start
 from tallyloom.operators.ranking import top_k
+from tallyloom.session import shared_dir
+
+LISTEN_COLUMNS = ["user_id", "track_id", "shared", "radio", "skipped", "listened_at", "received_at"]
 
 
 def flag_sum(col: str) -> Column:
@@ -143,3 +150,85 @@ def daily_track_metrics(df: DataFrame, day: Column) -> DataFrame:
         F.coalesce(F.sum(F.when(_on_radio(), F.coalesce(F.col("skipped").cast("long"), F.lit(0).cast("long")))),
                    F.lit(0).cast("long")).alias("radio_skips"),
     )
+
+
+def weekly_track_charts(df: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most played tracks of each week (Monday to Sunday), ties by smaller id.
+
+    Redelivered copies count once. ``previous_rank`` is the rank in the week before, null for a
+    track outside that chart; ``best_rank`` and ``weeks_on_chart`` cover the charts so far. Spark
+    keeps ``k`` tracks a task before it ranks a week, so a week never meets in one task.
+    """
+    played = (df.where(F.col("listened_at").isNotNull()).dropDuplicates(LISTEN_COLUMNS)
+              .groupBy(week_start(F.col("listened_at")).alias("week_start"), "track_id")
+              .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")))
+    by_plays = Window.partitionBy("week_start").orderBy(F.desc("plays"), "track_id")
+    chart = played.withColumn("rank", F.row_number().over(by_plays)).where(F.col("rank") <= k)
+    so_far = Window.partitionBy("track_id").orderBy("week_start")
+    week_before = F.lag("week_start").over(so_far) == F.date_sub("week_start", 7)
+    return chart.select(
+        "week_start", "rank", "track_id", "plays", "listeners",
+        F.when(week_before, F.lag("rank").over(so_far)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("best_rank"),
+        F.count(F.lit(1)).over(so_far).cast("int").alias("weeks_on_chart"))
+
+
+def listening_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user: listens that start at most ``gap_minutes`` after the one before.
+
+    Listens without a user or time take no part, and redelivered copies count once. Listens in
+    one slot of ``gap_minutes`` always share a session, so they are combined first. The window
+    over a user then sees one row a slot, however much the user listened.
+    """
+    into_day = F.hour("listened_at") * 3600 + F.minute("listened_at") * 60 + F.second("listened_at")
+    slot = F.struct(F.to_date("listened_at").alias("day"), F.floor(into_day / (gap_minutes * 60)).alias("part"))
+    shared_dir(df.sparkSession)
+    tracks = (df.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull()).dropDuplicates(LISTEN_COLUMNS)
+              .groupBy("user_id", slot.alias("slot"), "track_id")
+              .agg(F.min("listened_at").alias("first"), F.max("listened_at").alias("last"),
+                   F.count(F.lit(1)).alias("plays"), flag_sum("skipped").alias("skips"))).checkpoint()
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    slots = (tracks.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+             .withColumn("before", F.lag("last").over(in_order)))
+    goes_on = F.col("first") - F.make_dt_interval(mins=F.lit(gap_minutes)) <= F.col("before")
+    opened = F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("first"))
+    starts = slots.select("user_id", "slot", opened.alias("opened"), "first").select(
+        "user_id", "slot", F.last("opened", ignorenulls=True).over(in_order).alias("session_start"))
+    return tracks.join(starts, ["user_id", "slot"]).groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("plays").alias("plays"),
+        F.count_distinct("track_id").alias("tracks"), F.sum("skips").alias("skips"))
+
+
+def listener_retention(df: DataFrame) -> DataFrame:
+    """Of the users first heard in each week, how many listened in that and each later week."""
+    weeks = (df.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
+             .select("user_id", week_start(F.col("listened_at")).alias("week")).distinct())
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = cohorts.groupBy("cohort_week", weeks_later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("listeners"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retention", F.col("listeners") / size)
+
+
+def track_affinity(df: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Ordered pairs of tracks that at least ``min_support`` of all users both listened to.
+
+    Only tracks that reach this share alone can be in such a pair. They number at most
+    ``1 / min_support`` times the tracks of an average user, which bounds the pairs of any user.
+    """
+    shared_dir(df.sparkSession)
+    heard = df.where(F.col("user_id").isNotNull()).select("user_id", "track_id").distinct().checkpoint()
+    users = heard.select("user_id").distinct().count()
+    enough = math.ceil(Decimal(str(min_support)) * users)  # exact, so that a count equal to the share is enough
+    popular = (heard.groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
+               .where(F.col("listeners") >= enough)).checkpoint()
+    chosen = heard.join(popular, "track_id").select("user_id", F.struct("track_id", "listeners").alias("a")).checkpoint()
+    pairs = (chosen.join(chosen.withColumnRenamed("a", "b"), "user_id").where(F.col("a.track_id") < F.col("b.track_id"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both_listeners"))
+             .where(F.col("both_listeners") >= enough))
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = F.col("both_listeners").cast("double")
+    return pairs.select("both_listeners", ways.alias("way")).select(
+        F.col("way.a.track_id").alias("track_id"), F.col("way.b.track_id").alias("other_track_id"), "both_listeners",
+        (both / F.col("way.a.listeners")).alias("confidence"),
+        (both * users / (F.col("way.a.listeners").cast("double") * F.col("way.b.listeners"))).alias("lift"))

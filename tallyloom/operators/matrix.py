@@ -57,3 +57,20 @@ def matrix_sum_by_shape(rows: DataFrame) -> DataFrame:
     shapes = matrix_shapes(rows).select(
         "matrix_id", F.concat_ws("x", F.col("n_rows").cast("string"), F.col("max_width").cast("string")).alias("shape")).checkpoint()
     return _cell_sums(rows.join(shapes, "matrix_id"), ["shape"])
+
+
+def matrix_times_transpose(rows: DataFrame) -> DataFrame:
+    """``(matrix_id, row_idx, cells)``: each matrix times its transpose, the dot products of its rows.
+
+    Missing and null cells count as 0. Sums are exact integers of up to 38 digits; a larger one is
+    an error. Rows meet by matrix, which is as many pairs as the result has cells. Both sides
+    come straight from a shuffle, so adaptive execution can split a very large matrix.
+    """
+    exact = rows.select("matrix_id", "row_idx", F.transform("cells", lambda x: F.coalesce(x, F.lit(0)).cast("decimal(19,0)")).alias("row"))
+    other = exact.select("matrix_id", F.col("row_idx").alias("other_idx"), F.col("row").alias("other"))
+    products = F.zip_with("row", "other", lambda a, b: F.coalesce(a * b, F.lit(0)).cast("decimal(38,0)"))
+    total = F.aggregate(products, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x).cast("decimal(38,0)"))
+    too_large = F.raise_error(F.lit("a dot product has more than 38 digits")).cast("decimal(38,0)")
+    pairs = exact.join(other, "matrix_id").select("matrix_id", "row_idx", "other_idx", F.coalesce(total, too_large).alias("cell"))
+    packed = pairs.groupBy("matrix_id", "row_idx").agg(F.sort_array(F.collect_list(F.struct("other_idx", "cell"))).alias("pairs"))
+    return packed.select("matrix_id", "row_idx", F.col("pairs.cell").alias("cells"))

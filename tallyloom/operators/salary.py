@@ -8,7 +8,7 @@ depend on how the input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip_whitespace
@@ -59,12 +59,16 @@ def normalised_category(category: str = "category"):
     return F.lower(strip_whitespace(category))
 
 
+def usable_salaries(df: DataFrame) -> DataFrame:
+    """Rows with a category and a salary of 0 or more, exact repeats once; adds ``norm``, the normalised category."""
+    return (df.dropDuplicates(["employee_id", "name", "category", "salary"])
+            .withColumn("norm", normalised_category())
+            .where((F.col("norm") != "") & F.col("salary").isNotNull() & (F.col("salary") >= 0)))
+
+
 def average_salary_clean(df: DataFrame) -> DataFrame:
     """``(category, employees, avg_salary)`` over usable rows, exact repeats counted once."""
-    usable = (df.dropDuplicates(["employee_id", "name", "category", "salary"])
-              .withColumn("norm", normalised_category())
-              .where((F.col("norm") != "") & F.col("salary").isNotNull() & (F.col("salary") >= 0)))
-    return usable.groupBy(F.col("norm").alias("category")).agg(
+    return usable_salaries(df).groupBy(F.col("norm").alias("category")).agg(
         F.count_distinct("employee_id").alias("employees"),
         F.avg("salary").alias("avg_salary"),
     )
@@ -81,3 +85,26 @@ def approx_salary_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
             .groupBy("category").agg(q.alias("q"))
             .select("category", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def salary_outliers(df: DataFrame, spread: float = 1.5) -> DataFrame:
+    """Usable rows whose salary lies more than ``spread`` quartile distances outside their category's quartiles.
+
+    Quartiles are exact, interpolated between neighbours. They come from running counts over the
+    distinct salaries of a category, which Spark can spill, not from a list held in memory.
+    """
+    rows = usable_salaries(df).where(~F.isnan("salary")).select("employee_id", "name", F.col("norm").alias("category"), "salary")
+    counts = rows.groupBy("category", "salary").agg(F.count(F.lit(1)).alias("n"))
+    placed = (counts.withColumn("up_to", F.sum("n").over(Window.partitionBy("category").orderBy("salary")))
+              .join(rows.groupBy("category").agg((F.count(F.lit(1)) - 1).alias("last")), "category"))
+
+    def quartile(share: float) -> Column:
+        at = F.col("last") * share
+        below, above = (F.min(F.when(F.col("up_to") > place, F.col("salary"))) for place in (F.floor(at), F.ceil(at)))
+        return below + (above - below) * F.max(at - F.floor(at))
+
+    quartiles = placed.groupBy("category").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    margin = spread * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select("category", (F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
+    return (rows.join(limits, "category").where((F.col("salary") < F.col("low")) | (F.col("salary") > F.col("high")))
+            .select("employee_id", "name", "category", "salary", "low", "high"))

@@ -6,13 +6,14 @@ before the shuffle; a very frequent word costs one row per partition, not one pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import code_point_length, tokens, utf16_length
+from tallyloom.functions.text import code_point_length, terms, tokens, utf16_length
 from tallyloom.operators.ranking import top_k
 from tallyloom.session import shared_dir
 
@@ -85,7 +86,49 @@ def heavy_hitter_words(df: DataFrame, text: str, phi: float = 0.001) -> DataFram
         raise ValueError("phi must be in (0, 1]")
     shared_dir(df.sparkSession)
     counts = word_count(df, text).checkpoint()
-    # Exact decimal threshold, so a count equal to phi * N is never lost to rounding.
-    threshold = Decimal(str(phi)) * (counts.agg(F.sum("n")).first()[0] or 0)
-    return (counts.where(F.col("n").cast("decimal(38,0)") >= F.lit(threshold))
-            .select("word", F.col("n").alias("est_n")))
+    # Exact decimal arithmetic, so a count equal to phi * N is never lost to rounding.
+    threshold = math.ceil(Decimal(str(phi)) * (counts.agg(F.sum("n")).first()[0] or 0))
+    return counts.where(F.col("n") >= threshold).select("word", F.col("n").alias("est_n"))
+
+
+def file_keywords(df: DataFrame, text: str, k: int = 10, file: str = "file_name") -> DataFrame:
+    """``(file_name, rank, term, n, score)``: the ``k`` terms that set each file apart from the others.
+
+    The score is the term's count in the file times ``ln(files / files with the term)``, rounded to
+    6 decimals; ties go by term. Both tables are checkpointed before they are joined, so that
+    adaptive execution can split the join on a term that nearly every file has.
+    """
+    shared_dir(df.sparkSession)
+    counts = (df.select(file, F.explode(terms(text)).alias("term")).groupBy(file, "term")
+              .agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    files = counts.select(file).distinct().count()
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("files")).checkpoint()
+    score = F.round(F.col("n") * F.log(F.lit(float(files)) / F.col("files")), 6)
+    best = Window.partitionBy(file).orderBy(F.desc("score"), "term")
+    return (counts.join(spread, "term").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k).select(file, "rank", "term", "n", "score"))
+
+
+def inverted_index(df: DataFrame, text: str, file: str = "file_name", line_no: str = "line_no") -> DataFrame:
+    """``(term, file_name, line_nos)``: the lines of each file that contain each term, ascending."""
+    found = df.select(file, line_no, F.explode(F.array_distinct(terms(text))).alias("term"))
+    return found.groupBy("term", file).agg(F.sort_array(F.collect_set(line_no)).alias("line_nos"))
+
+
+def word_collocations(df: DataFrame, text: str, min_count: int = 5) -> DataFrame:
+    """``(first, second, n, pmi)``: neighbouring terms of a line found ``min_count`` times or more.
+
+    ``pmi`` is the logarithm of how much more often they meet than if terms met by chance. Pairs
+    are counted before anything is joined, so a frequent term has at most one row a neighbour.
+    """
+    shared_dir(df.sparkSession)
+    line = df.select(terms(text).alias("terms")).where(F.size("terms") > 1)
+    after = F.slice("terms", F.lit(2), F.size("terms"))
+    pair = F.inline(F.arrays_zip(F.slice("terms", F.lit(1), F.size("terms") - 1).alias("first"), after.alias("second")))
+    counts = line.select(pair).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("as_first")).checkpoint()
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("as_second")).checkpoint()
+    expected = F.col("as_first").cast("double") * F.col("as_second")
+    return (counts.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second")
+            .select("first", "second", "n", F.log(F.col("n") * F.lit(float(total)) / expected).alias("pmi")))

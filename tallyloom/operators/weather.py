@@ -7,7 +7,7 @@ tmean, precip``.  A reading is missing when it is null, NaN or the -9999 marker;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.weather import COLD_DAY, HOT_DAY, MISSING_MARKER, is_present, is_reading, present_or_null
@@ -138,3 +138,35 @@ def weather_quality_report(df: DataFrame) -> DataFrame:
         *missing.values(),
         (F.datediff(F.max(d), F.min(d)) + 1 - F.count_distinct("obs_date")).cast("long").alias("missing_days"),
     )
+
+
+def station_daily_series(df: DataFrame) -> DataFrame:
+    """One row for every day from a station's first to its last, gaps on the line between their neighbours.
+
+    ``df`` holds raw rows, cleaned by :func:`weather_daily_clean`. ``filled`` names the columns
+    interpolated on that day. Readings missing before the first or after the last stay null.
+    """
+    readings = ("tmax", "tmin", "tmean")
+    clean = weather_daily_clean(df).select("station_id", "obs_date", *readings)
+    span = F.sequence(F.min("obs_date"), F.max("obs_date"))
+    days = clean.groupBy("station_id").agg(span.alias("days")).select("station_id", F.explode("days").alias("obs_date"))
+    series = days.join(clean, ["station_id", "obs_date"], "left")
+    station = Window.partitionBy("station_id")
+
+    def nearest(column: str, order: Column) -> Column:
+        reading = F.when(F.col(column).isNotNull(), F.struct(F.col("obs_date").alias("day"), F.col(column).alias("value")))
+        return F.last(reading, ignorenulls=True).over(station.orderBy(order))
+
+    # Later readings are looked up in falling order, since a window up to the last row costs a pass for every row.
+    around = series.select("*", *[nearest(c, F.asc("obs_date")).alias(f"{c}_before") for c in readings],
+                           *[nearest(c, F.desc("obs_date")).alias(f"{c}_after") for c in readings])
+
+    def between(column: str) -> Column:
+        before, after = F.col(f"{column}_before"), F.col(f"{column}_after")
+        share = F.try_divide(F.datediff("obs_date", before["day"]), F.datediff(after["day"], before["day"]))
+        return F.when(F.col(column).isNull(), before["value"] + (after["value"] - before["value"]) * share)
+
+    lines = around.select("station_id", "obs_date", *readings, *[between(c).alias(f"{c}_line") for c in readings])
+    return lines.select(
+        "station_id", "obs_date", *[F.coalesce(c, f"{c}_line").alias(c) for c in readings],
+        F.array_compact(F.array(*[F.when(F.col(f"{c}_line").isNotNull(), F.lit(c)) for c in readings])).alias("filled"))

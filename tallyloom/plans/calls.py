@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import calls as ops
-from tallyloom.operators.graph import connected_components
+from tallyloom.operators.graph import clustering, connected_components
 from tallyloom.tables import read_table, spread_if_set
 
 
@@ -89,6 +89,21 @@ def approx_call_duration_quantiles(spark: SparkSession, folder: str) -> DataFram
     return ops.approx_call_duration_quantiles(_calls(spark, folder))
 
 
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls in progress at once on each day, and when."""
+    return ops.peak_concurrent_calls(_calls(spark, folder))
+
+
+def cloned_number_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers that placed two or more calls at the same time."""
+    return ops.cloned_number_suspects(_calls(spark, folder))
+
+
+def call_graph_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each number's contacts know one another."""
+    return clustering(ops.call_edges(_calls(spark, folder))).withColumnsRenamed({"vertex": "phone", "neighbours": "contacts"})
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 _FMT = "'%Y-%m-%d %H:%M:%S'"
@@ -165,3 +180,29 @@ SELECT vertex AS phone, min(seed) AS component FROM r GROUP BY 1"""
 CALL_DURATION_HISTOGRAM_SQL = f"""
 SELECT {_MINUTES} AS minutes, count(*) AS calls, count(*) FILTER (WHERE long_distance = 1) AS long_distance_calls
 FROM {VALID_CALLS_SQL} GROUP BY 1"""
+
+_TIMED_CALLS = f"""
+(SELECT DISTINCT caller, callee, start_ts, end_ts, long_distance FROM {VALID_CALLS_SQL} WHERE end_ts > start_ts)"""
+
+PEAK_CONCURRENT_CALLS_SQL = f"""
+WITH c AS MATERIALIZED (SELECT * FROM {_TIMED_CALLS}),
+t AS (SELECT start_ts AS moment FROM c UNION SELECT start_ts::DATE::TIMESTAMP FROM c),
+n AS (SELECT moment, count(c.caller) AS level FROM t LEFT JOIN c ON start_ts <= moment AND moment < end_ts GROUP BY 1)
+SELECT moment::DATE AS day, max(level) AS peak_calls, arg_min(moment, (-level, moment)) AS peak_at FROM n GROUP BY 1"""
+
+CLONED_NUMBER_SUSPECTS_SQL = f"""
+WITH c AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {_TIMED_CALLS}),
+p AS (SELECT a.caller, a.id, count(*) FILTER (WHERE b.id <> a.id) AS others,
+             count(*) FILTER (WHERE b.start_ts <= a.start_ts) AS level
+      FROM c a JOIN c b ON a.caller = b.caller AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts GROUP BY 1, 2)
+SELECT caller, count(*) AS calls, count(*) FILTER (WHERE others > 0) AS overlapping_calls, max(level) AS most_at_once
+FROM p GROUP BY 1 HAVING max(others) > 0"""
+
+CALL_GRAPH_CLUSTERING_SQL = f"""
+WITH c AS MATERIALIZED (SELECT caller AS a, callee AS b FROM {VALID_CALLS_SQL}),
+e AS MATERIALIZED (SELECT a, b FROM c WHERE a <> b UNION SELECT b, a FROM c WHERE a <> b),
+t AS (SELECT x.a AS phone, count(*) AS triangles FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY 1),
+n AS (SELECT phone, count(DISTINCT b) AS contacts FROM (SELECT a AS phone FROM c UNION SELECT b FROM c) LEFT JOIN e ON a = phone GROUP BY 1)
+SELECT phone, contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM n LEFT JOIN t USING (phone)"""

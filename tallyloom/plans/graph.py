@@ -57,6 +57,11 @@ def matrix_sum_by_shape(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.matrix_sum_by_shape(read_table(spark, folder, "matrix_rows"))
 
 
+def matrix_times_transpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Each matrix times its transpose: the dot products of its rows."""
+    return matrix.matrix_times_transpose(read_table(spark, folder, "matrix_rows"))
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _PAIRS = "(SELECT vertex_id AS a, unnest(list_concat([vertex_id], neighbours)) AS b FROM vertex_links)"
 
@@ -95,3 +100,9 @@ SELECT shape, row_idx, list(total ORDER BY col_idx) AS cells
 FROM (SELECT shape, row_idx, col_idx, sum(cell)::BIGINT AS total FROM {_CELLS} JOIN s USING (matrix_id)
       GROUP BY 1, 2, 3)
 GROUP BY 1, 2"""
+
+MATRIX_TIMES_TRANSPOSE_SQL = """
+WITH p AS (SELECT a.matrix_id, a.row_idx, b.row_idx AS other,
+                  coalesce(list_sum(list_transform(list_zip(a.cells, b.cells), lambda x: coalesce(x[1]::HUGEINT * x[2], 0))), 0) AS cell
+           FROM matrix_rows a JOIN matrix_rows b USING (matrix_id))
+SELECT matrix_id, row_idx, list(cell::DECIMAL(38, 0) ORDER BY other) AS cells FROM p GROUP BY 1, 2"""

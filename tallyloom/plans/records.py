@@ -68,6 +68,16 @@ def subpatent_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return patents.subpatent_count_histogram(read_table(spark, folder, "patent_records"))
 
 
+def salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Salaries far outside the usual range of their category."""
+    return salary.salary_outliers(read_table(spark, folder, "salary_records"))
+
+
+def yearly_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer or colder each year was than the normal of 1961 to 1990."""
+    return temperature.yearly_temperature_anomaly(read_table(spark, folder, "temp_readings"))
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 
@@ -123,3 +133,17 @@ WHERE rank <= 10"""
 
 SUBPATENT_COUNT_HISTOGRAM_SQL = f"""
 SELECT n_subpatents, count(*) AS patents FROM ({SUBPATENT_COUNT_SQL}) GROUP BY 1"""
+
+SALARY_OUTLIERS_SQL = f"""
+WITH r AS (SELECT employee_id, name, lower({_TRIM.format('category')}) AS category, salary
+           FROM (SELECT DISTINCT employee_id, name, category, salary FROM salary_records)
+           WHERE lower({_TRIM.format('category')}) <> '' AND salary >= 0 AND NOT lower(salary::VARCHAR) LIKE '%nan'),
+q AS (SELECT category, quantile_cont(salary, 0.25) AS q1, quantile_cont(salary, 0.75) AS q3 FROM r GROUP BY 1),
+b AS (SELECT category, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+SELECT employee_id, name, category, salary, low, high FROM r JOIN b USING (category) WHERE salary < low OR salary > high"""
+
+YEARLY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH y AS (SELECT year::INT AS year, avg(temp) AS mean FROM (SELECT {_TRIM.format('year')} AS year, temp FROM temp_readings)
+           WHERE temp IS NOT NULL AND regexp_full_match(year, '[0-9]{{4}}') GROUP BY 1),
+a AS (SELECT year, mean - (SELECT avg(mean) FROM y WHERE year BETWEEN 1961 AND 1990) AS anomaly FROM y)
+SELECT year, anomaly, (SELECT avg(b.anomaly) FROM a b WHERE b.year BETWEEN a.year - 9 AND a.year) AS running_anomaly FROM a"""

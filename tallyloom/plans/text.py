@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import text as ops
-from tallyloom.tables import read_table, spread_if_set
+from tallyloom.session import fresh_dir
+from tallyloom.tables import read_table, spread_if_set, write_table
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +77,22 @@ def documents_word_length_histogram(spark: SparkSession, folder: str) -> DataFra
     return ops.word_length_histogram(_documents(spark, folder), "text")
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each corpus file apart from the others."""
+    return ops.file_keywords(_corpus(spark, folder), "line", k)
+
+
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and lines of every corpus term, written as a table in term order and read back."""
+    index = ops.inverted_index(_corpus(spark, folder), "line")
+    return write_table(index, fresh_dir(spark, "inverted-index"), "term", "file_name")
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that follow one another in the corpus, and how much more often than by chance."""
+    return ops.word_collocations(_corpus(spark, folder), "line")
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their names) stating what the
 # queries above return; the test suite compares each query with its statement.
 _CORPUS_TOKENS = r"""(SELECT file_name, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
@@ -116,3 +133,24 @@ DOCUMENTS_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {_DOCUMENT_TOKENS}
 
 DOCUMENTS_WORD_LENGTH_HISTOGRAM_SQL = (
     f"SELECT length(word)::INT AS word_length, count(*) AS n FROM {_DOCUMENT_TOKENS} GROUP BY 1")
+
+_TERMS = r"""(SELECT file_name, line_no, list_filter(list_transform(regexp_extract_all(line, '[^ \t\n\r\f]+'),
+                      lambda w: trim(lower(w), '.,?!;:"''()')), lambda t: t <> '') AS terms FROM corpus_lines)"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT file_name, term, count(*) AS n FROM (SELECT file_name, unnest(terms) AS term FROM {_TERMS}) GROUP BY 1, 2),
+s AS (SELECT file_name, term, n, round(n * ln((SELECT count(DISTINCT file_name) FROM c)
+                                            / count(*) OVER (PARTITION BY term)), 6) AS score FROM c)
+SELECT * FROM (SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, term)::INT AS rank,
+                      term, n, score FROM s) WHERE rank <= 10"""
+
+INVERTED_INDEX_SQL = f"""
+SELECT term, file_name, list(DISTINCT line_no ORDER BY line_no) AS line_nos
+FROM (SELECT file_name, line_no, unnest(terms) AS term FROM {_TERMS}) GROUP BY 1, 2"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH b AS (SELECT unnest(terms[:-2]) AS first, unnest(terms[2:]) AS second FROM {_TERMS} WHERE len(terms) > 1),
+n AS (SELECT first, second, count(*) AS n FROM b GROUP BY 1, 2),
+p AS (SELECT first, second, n, sum(n) OVER () AS total, sum(n) OVER (PARTITION BY first) AS a,
+             sum(n) OVER (PARTITION BY second) AS b FROM n)
+SELECT first, second, n, ln(n * total::DOUBLE / (a * b)) AS pmi FROM p WHERE n >= 5"""

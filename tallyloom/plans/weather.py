@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import weather as ops
-from tallyloom.tables import read_table
+from tallyloom.session import fresh_dir
+from tallyloom.tables import read_table, write_table
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +53,12 @@ def weather_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weather_quality_report(_daily(spark, folder))
 
 
+def station_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free daily temperatures per station, written as a table and read back."""
+    series = ops.station_daily_series(read_table(spark, folder, "weather_daily"))
+    return write_table(series, fresh_dir(spark, "daily-series"), "station_id", "obs_date")
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 def _nan(col: str) -> str:
     # DuckDB may fold isnan() to false from Parquet min/max statistics, which leave NaN out,
@@ -121,3 +128,18 @@ SELECT station_id, obs_date, crx_version, longitude, latitude, tmax, tmin, tmean
 FROM (SELECT *, count(*) OVER (PARTITION BY station_id, obs_date) AS variants
       FROM (SELECT DISTINCT * FROM weather_daily))
 WHERE variants > 1"""
+
+_LINE = """CASE WHEN {0} IS NULL THEN {0}_b.v + ({0}_a.v - {0}_b.v) * (obs_date - {0}_b.d) / ({0}_a.d - {0}_b.d) END"""
+_NEAREST = """last_value(CASE WHEN {0} IS NOT NULL THEN {{'d': obs_date, 'v': {0}}} END IGNORE NULLS)
+       OVER (PARTITION BY station_id ORDER BY obs_date {1}) AS {0}_{2}"""
+_READINGS = ("tmax", "tmin", "tmean")
+
+STATION_DAILY_SERIES_SQL = f"""
+WITH c AS ({WEATHER_DAILY_CLEAN_SQL}),
+d AS (SELECT station_id, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date FROM c GROUP BY 1),
+s AS (SELECT station_id, obs_date, tmax, tmin, tmean FROM d LEFT JOIN c USING (station_id, obs_date)),
+n AS (SELECT *, {', '.join(_NEAREST.format(c, *w) for c in _READINGS for w in (('', 'b'), ('DESC', 'a')))} FROM s)
+SELECT station_id, obs_date, {', '.join(f'coalesce({c}, {_LINE.format(c)}) AS {c}' for c in _READINGS)},
+       list_filter([{', '.join(f"CASE WHEN {_LINE.format(c)} IS NOT NULL THEN '{c}' END" for c in _READINGS)}],
+                   lambda x: x IS NOT NULL) AS filled
+FROM n"""

@@ -18,3 +18,12 @@ def spread_if_set(df: DataFrame) -> DataFrame:
     """
     tasks = df.sparkSession.conf.get("spark.tallyloom.spreadInput", None)
     return df.repartition(int(tasks)) if tasks else df
+
+
+def write_table(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` as Parquet sorted by ``keys``, and read it back.
+
+    Every file holds one range of the keys, so a filter on them skips all other files.
+    """
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

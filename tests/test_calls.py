@@ -81,3 +81,25 @@ def test_top_callers_ties_by_caller_text(spark):
     valid = calls.valid_calls(parsed(spark))
     rows = [tuple(r) for r in calls.top_callers(valid, k=2).collect()]
     assert rows == [(1, "102", 60), (2, "100", 0)]
+
+
+def timed(spark, *spans):
+    """Made-up calls of one number, from and to the given minutes after midnight of a first day."""
+    day = dt.datetime(2026, 2, 1)
+    rows = [("100", f"{200 + i}", day + dt.timedelta(minutes=a), day + dt.timedelta(minutes=b), 0) for i, (a, b) in enumerate(spans)]
+    return spark.createDataFrame(rows, "caller string, callee string, start_ts timestamp_ntz, end_ts timestamp_ntz, long_distance int")
+
+
+def test_calls_at_the_same_time(spark):
+    touching = timed(spark, (10, 20), (20, 30), (40, 40), (60, 50))
+    assert calls.cloned_number_suspects(touching.union(touching)).collect() == []
+    nested = timed(spark, (10, 60), (20, 30), (30, 40), (60, 70), (80, 90))
+    assert [tuple(r) for r in calls.cloned_number_suspects(nested).collect()] == [("100", 5, 3, 2)]
+
+
+def test_peak_counts_calls_left_open_by_earlier_days(spark):
+    day = 24 * 60
+    peaks = calls.peak_concurrent_calls(timed(spark, (10, 20), (day - 5, 3 * day + 5), (day - 4, day + 1), (3 * day + 5, 3 * day + 6)))
+    first = dt.datetime(2026, 2, 1)
+    assert [tuple(r)[1:] for r in peaks.orderBy("day").collect()] == [
+        (2, first + dt.timedelta(minutes=day - 4)), (1, first + dt.timedelta(days=3))]

@@ -27,7 +27,8 @@ def test_same_answer_for_any_partitioning(spark, data_dir, table, op):
 
 
 @pytest.mark.parametrize("name", ["long_distance_call_minutes", "hourly_call_volume", "daily_listening",
-                                  "hourly_track_plays_stream", "longest_hot_streak"])
+                                  "hourly_track_plays_stream", "longest_hot_streak", "weekly_track_charts",
+                                  "listening_sessions", "listener_retention", "peak_concurrent_calls", "station_daily_series"])
 def test_time_queries_ignore_session_zone_and_ansi(spark, data_dir, name):
     # The listening month crosses a daylight-saving change in this zone.
     from tallyloom.catalog import QUERIES

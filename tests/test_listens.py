@@ -79,3 +79,31 @@ def test_daily_and_user_summaries(spark):
 def test_estimate_is_zero_without_known_users(spark):
     df = log(spark, [(None, 4, 0, 0, 0, T0, T0), (None, 4, 0, 0, 0, T0, T0), (1, 5, 0, 0, 0, T0, T0)])
     assert dict(listens.approx_track_listeners(df).collect()) == {4: 0.0, 5: 1.0}
+
+
+def test_sessions_end_after_a_pause_longer_than_the_gap(spark):
+    def at(minutes, seconds=0):
+        return T0 + dt.timedelta(minutes=minutes, seconds=seconds)
+
+    late = at(13 * 60 + 50)  # ten minutes before midnight
+    times = [at(0), at(30), at(60), at(90, 1), late, late + dt.timedelta(minutes=20), None]
+    rows = [(1, 7 + i % 2, 0, 0, 1, t, T0) for i, t in enumerate(times)]
+    found = listens.listening_sessions(log(spark, rows + rows[:2] + [(None, 7, 0, 0, 1, T0, T0)])).orderBy("session_start")
+    assert [tuple(r) for r in found.collect()] == [
+        (1, at(0), at(60), 3, 2, 3), (1, at(90, 1), at(90, 1), 1, 1, 1), (1, late, late + dt.timedelta(minutes=20), 2, 2, 2)]
+
+
+def test_charts_follow_tracks_over_the_weeks(spark):
+    monday = dt.datetime(2026, 3, 2)
+    plays = {0: [5, 5, 6], 1: [6], 3: [5, 6, 6]}  # weeks after the first, and the tracks played in each
+    rows = [(i, t, 0, 0, 0, monday + dt.timedelta(weeks=w, minutes=i), T0) for w, ts in plays.items() for i, t in enumerate(ts)]
+    chart = listens.weekly_track_charts(log(spark, rows + rows[:1]), k=1).orderBy("week_start").collect()
+    assert [tuple(r)[1:] for r in chart] == [(1, 5, 2, 2, None, 1, 1), (1, 6, 1, 1, None, 1, 1), (1, 6, 2, 2, None, 1, 2)]
+    back = {(r.weeks_later): (r.listeners, r.retention) for r in listens.listener_retention(log(spark, rows)).collect()}
+    assert back == {0: (3, 1.0), 1: (1, 1 / 3), 3: (3, 1.0)}
+
+
+def test_affinity_counts_a_pair_that_just_reaches_the_share(spark):
+    heard = [(u, t) for u in range(3) for t in (1, 2)] + [(u, 3) for u in range(2)] + [(9, 4), (9, 4), (None, 4)]
+    pairs = listens.track_affinity(log(spark, [(u, t, 0, 0, 0, T0, T0) for u, t in heard]), min_support=0.75).collect()
+    assert sorted(tuple(r) for r in pairs) == [(1, 2, 3, 1.0, 4 / 3), (2, 1, 3, 1.0, 4 / 3)]

@@ -68,3 +68,11 @@ def test_matrix_files_and_stacked_matrices(spark, scratch):
 def test_row_without_cells_stays(spark):
     df = rows_df(spark, [("a", 0, [1]), ("a", 1, []), ("b", 1, [])])
     assert sorted(map(tuple, matrix.matrix_sum(df).collect())) == [(0, [1]), (1, [])]
+
+
+def test_products_of_rows_are_exact(spark):
+    big = 2**62
+    rows = [("m", 5, [big, 1]), ("m", 2, [big]), ("m", 9, [None, -3, 7]), ("e", 0, [])]
+    found = {(r.matrix_id, r.row_idx): [int(c) for c in r.cells] for r in matrix.matrix_times_transpose(
+        spark.createDataFrame(rows, "matrix_id string, row_idx long, cells array<long>")).collect()}
+    assert found == {("m", 2): [big**2, big**2, 0], ("m", 5): [big**2, big**2 + 1, -3], ("m", 9): [0, -3, 58], ("e", 0): [0]}

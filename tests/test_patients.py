@@ -123,3 +123,21 @@ def test_standard_quoting_survives_reading_and_export(spark, scratch):
 def test_deterministic_encryption_takes_only_short_keys(spark):
     with pytest.raises(ValueError):
         patients.aes_encrypt_columns(values(spark, ["x"]), b"k" * 24, cols=["v"])
+
+
+def test_release_withholds_small_groups_and_notes(spark):
+    # Made-up patients.
+    rows = [(f"p{i}", "N", "1/2/1980" if i % 2 else "1980-12-31", None, None, None, " f", "Flu; seen with Ann", "7.2E+1") for i in range(5)]
+    rows += [("q", "N", "2/30/1980", None, None, None, "x", ";", "-4"), rows[0]]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in patients.PATIENT_COLUMNS))
+    assert [tuple(r) for r in patients.patient_release(df).collect()] == [(1980, "F", 70, "flu")] * 5
+    assert [tuple(r) for r in patients.patient_release_report(df).collect()] == [(5, 1)]
+    assert [tuple(r) for r in patients.patient_release(df, k=1).where("gender is null").collect()] == [(None, None, None, None)]
+
+
+def test_identities_link_patients_through_others(spark):
+    # Made-up patients; the last two share only values that are badly formatted.
+    rows = [("b", "123-45-6789", None, None), ("c", "123-45-6789", " Me@X.org", None), ("a", None, "me@x.org ", "(555) 123-4567"),
+            ("d", None, None, "5551234567"), ("e", "9.99E+11", "a@b@c", "123"), ("f", "9.99E+11", "a@b@c", "123")]
+    df = spark.createDataFrame(rows, "patient_id string, ssn string, email string, phone string")
+    assert dict(patients.patient_identity_groups(df).collect()) == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "f"}

@@ -72,3 +72,20 @@ def test_length_report_orders_lengths_numerically(spark, scratch):
     out = os.path.join(scratch, "out")
     word_length_report(spark, src, out)
     assert read_text_output(out) == ["1\t1", "2\t2", "10\t1"]
+
+
+def test_heavy_hitters_leave_out_counts_below_a_fractional_share(spark):
+    df = spark.createDataFrame([("a a a b b c d e f g h",)], "line string")  # 11 tokens: a share of 0.2 is 2.2
+    assert dict(text.heavy_hitter_words(df, "line", phi=0.2).collect()) == {"a": 3}
+
+
+def test_terms_keywords_and_index(spark):
+    rows = [("x", 1, 'The cat, the "Cat"!'), ("x", 2, "... (cat)"), ("y", 1, "the dog's"), ("z", 1, None), ("z", 2, " ")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    words = [tuple(r)[:4] for r in text.file_keywords(df, "line").orderBy("file_name", "rank").collect()]
+    assert words == [("x", 1, "cat", 3), ("x", 2, "the", 2), ("y", 1, "dog's", 1), ("y", 2, "the", 1)]
+    index = {(r.term, r.file_name): r.line_nos for r in text.inverted_index(df, "line").collect()}
+    assert index == {("cat", "x"): [1, 2], ("the", "x"): [1], ("the", "y"): [1], ("dog's", "y"): [1]}
+    pairs = {(r.first, r.second): r.n for r in text.word_collocations(df, "line", min_count=1).collect()}
+    assert pairs == {("the", "cat"): 2, ("cat", "the"): 1, ("the", "dog's"): 1}
+    assert text.word_collocations(df.limit(0), "line").collect() == text.file_keywords(df.limit(0), "line").collect() == []
