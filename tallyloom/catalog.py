@@ -83,6 +83,7 @@ QUERIES = {
     "call_graph_components": (calls.call_graph_components, calls.CALL_GRAPH_COMPONENTS_SQL),
     "peak_concurrent_calls": (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     "cloned_number_suspects": (calls.cloned_number_suspects, calls.CLONED_NUMBER_SUSPECTS_SQL),
+    "call_graph_pagerank": (calls.call_graph_pagerank, None),
     "call_graph_clustering": (calls.call_graph_clustering, calls.CALL_GRAPH_CLUSTERING_SQL),
     "long_distance_minutes_stream": (streams.long_distance_minutes_stream, streams.LONG_DISTANCE_MINUTES_SQL),
     "approx_distinct_callers_per_day": (calls.approx_distinct_callers_per_day, None),

@@ -14,6 +14,8 @@ from the last round only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ class ComponentsDidNotSettle(RuntimeError):
     """Raised when the labelling has not reached a fixed point within ``max_rounds``."""
 
 
+class RanksDidNotSettle(RuntimeError):
+    """Raised when page ranks are not exact enough within ``max_rounds``."""
+
+
 def adjacency_edges(links: DataFrame, vertex: str = "vertex_id", neighbours: str = "neighbours") -> DataFrame:
     """Distinct ``(src, dst)`` pairs of adjacency-list rows, with ``(v, v)`` for every row.
 
@@ -170,3 +176,29 @@ def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return (degrees.withColumnRenamed("degree", "neighbours").join(counts, "vertex", "left")
             .select("vertex", "neighbours", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles"))
             .withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / possible)))
+
+
+def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
+              error: float = 0.0009, max_rounds: int = 200) -> DataFrame:
+    """``(vertex, score)``: the page rank of every endpoint; scores add up to 1.
+
+    Repeated edges count once and self-loops not at all. A vertex without outgoing edges passes its
+    score to all vertices alike, which only scales the scores, so they are scaled once at the end.
+    Every vertex starts with a flow of 1, and each round passes ``damping`` of the flow along the
+    edges; a score is all flow that came by. Once no vertex receives more than ``error``, what
+    is still to come changes no score by more than that share of it. Raises
+    :class:`RanksDidNotSettle` rather than return earlier scores.
+    """
+    pairs = edges.select(F.col(src).alias("vertex"), F.col(dst).alias("to"))
+    links = _checkpoint(pairs.where(F.col("vertex") != F.col("to")).distinct())
+    shares = _checkpoint(links.groupBy("vertex").agg((F.lit(damping) / F.count(F.lit(1))).alias("share")))
+    links = _checkpoint(links.join(shares, "vertex"))
+    flows = [_checkpoint(pairs.select(F.explode(F.array("vertex", "to")).alias("vertex")).distinct().withColumn("flow", F.lit(1.0)))]
+    for _ in range(max_rounds):
+        received = links.join(flows[-1], "vertex").groupBy(F.col("to").alias("vertex"))
+        flows.append(_checkpoint(received.agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))))
+        if (flows[-1].agg(F.max("flow")).first()[0] or 0) <= error:
+            total = _checkpoint(reduce(DataFrame.unionByName, flows).groupBy("vertex").agg(F.sum("flow").alias("flow")))
+            everything = total.agg(F.sum("flow")).first()[0]
+            return total.select("vertex", (F.col("flow") / F.lit(everything)).alias("score"))
+    raise RanksDidNotSettle(f"page ranks did not settle within {max_rounds} rounds")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import calls as ops
-from tallyloom.operators.graph import clustering, connected_components
+from tallyloom.operators.graph import clustering, connected_components, page_rank
 from tallyloom.tables import read_table, spread_if_set
 
 
@@ -104,6 +104,11 @@ def call_graph_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return clustering(ops.call_edges(_calls(spark, folder))).withColumnsRenamed({"vertex": "phone", "neighbours": "contacts"})
 
 
+def call_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """The importance of each number, where calls from important numbers weigh more."""
+    return page_rank(ops.call_edges(_calls(spark, folder))).withColumnRenamed("vertex", "phone")
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 _TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 _FMT = "'%Y-%m-%d %H:%M:%S'"

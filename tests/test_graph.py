@@ -118,3 +118,24 @@ def test_edges_of_a_hub_are_split_over_tasks(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_clustering_counts_each_triangle_at_its_corners(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (4, 4), (5, 5), (3, 5), (4, 5)]
+    found = {r.vertex: tuple(r)[1:] for r in graph.clustering(edges(spark, pairs)).collect()}
+    assert found == {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (4, 2, 2 / 6), 4: (2, 1, 1.0), 5: (2, 1, 1.0)}
+    lonely = graph.clustering(edges(spark, [(7, 7), (8, 9)])).orderBy("vertex").collect()
+    assert [tuple(r) for r in lonely] == [(7, 0, 0, None), (8, 1, 0, None), (9, 1, 0, None)]
+
+
+def test_page_ranks_solve_their_equations(spark):
+    pairs = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 4), (4, 4), (5, 4), (6, 6)]
+    found = dict(graph.page_rank(edges(spark, pairs)).collect())
+    links, n = {1: {2, 3}, 2: {3}, 3: {4}, 5: {4}}, 6
+    unspent = sum(score for v, score in found.items() if v not in links)
+    for v, score in found.items():
+        received = sum(found[u] / len(to) for u, to in links.items() if v in to)
+        assert score == pytest.approx(0.15 / n + 0.85 * (received + unspent / n), rel=1e-3)
+    assert sum(found.values()) == pytest.approx(1)
+    with pytest.raises(graph.RanksDidNotSettle):
+        graph.page_rank(edges(spark, [(1, 2), (2, 1)]), max_rounds=3)
