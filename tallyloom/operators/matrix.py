@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import shared_dir
@@ -59,18 +59,27 @@ def matrix_sum_by_shape(rows: DataFrame) -> DataFrame:
     return _cell_sums(rows.join(shapes, "matrix_id"), ["shape"])
 
 
+def _dot(left: str, right: str, kind: str) -> Column:
+    """Sum of the products of two array columns as ``kind``, the longer one's surplus left out."""
+    products = F.zip_with(left, right, lambda a, b: F.coalesce(a.cast(kind) * b.cast(kind), F.lit(0)).cast(kind))
+    return F.aggregate(products, F.lit(0).cast(kind), lambda total, x: (total + x).cast(kind))
+
+
 def matrix_times_transpose(rows: DataFrame) -> DataFrame:
     """``(matrix_id, row_idx, cells)``: each matrix times its transpose, the dot products of its rows.
 
     Missing and null cells count as 0. Sums are exact integers of up to 38 digits; a larger one is
-    an error. Rows meet by matrix, which is as many pairs as the result has cells. Both sides
+    an error. They are 64-bit sums where the largest cells prove that these suffice, and decimal sums
+    elsewhere. Rows meet by matrix, which is as many pairs as the result has cells. Both sides
     come straight from a shuffle, so adaptive execution can split a very large matrix.
     """
-    exact = rows.select("matrix_id", "row_idx", F.transform("cells", lambda x: F.coalesce(x, F.lit(0)).cast("decimal(19,0)")).alias("row"))
-    other = exact.select("matrix_id", F.col("row_idx").alias("other_idx"), F.col("row").alias("other"))
-    products = F.zip_with("row", "other", lambda a, b: F.coalesce(a * b, F.lit(0)).cast("decimal(38,0)"))
-    total = F.aggregate(products, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x).cast("decimal(38,0)"))
+    size = F.array_max(F.transform("cells", lambda x: F.abs(x.cast("double"))))
+    exact = rows.select("matrix_id", "row_idx", F.col("cells").alias("row"), F.coalesce(size, F.lit(0.0)).alias("size"))
+    other = exact.select("matrix_id", F.col("row_idx").alias("other_idx"), F.col("row").alias("other"), F.col("size").alias("other_size"))
+    is_short = F.col("size") * F.col("other_size") * F.size("row") < 2.0**62
     too_large = F.raise_error(F.lit("a dot product has more than 38 digits")).cast("decimal(38,0)")
-    pairs = exact.join(other, "matrix_id").select("matrix_id", "row_idx", "other_idx", F.coalesce(total, too_large).alias("cell"))
+    exactly = F.coalesce(_dot("row", "other", "decimal(38,0)"), too_large)
+    cell = F.when(is_short, _dot("row", "other", "long").cast("decimal(38,0)")).otherwise(exactly)
+    pairs = exact.join(other, "matrix_id").select("matrix_id", "row_idx", "other_idx", cell.alias("cell"))
     packed = pairs.groupBy("matrix_id", "row_idx").agg(F.sort_array(F.collect_list(F.struct("other_idx", "cell"))).alias("pairs"))
     return packed.select("matrix_id", "row_idx", F.col("pairs.cell").alias("cells"))
