@@ -1,131 +1,116 @@
 """Score how much more a text resembles a target corpus than the corpus at large.
 
-Two word-pair (bigram) models, one of the target texts and one of the background, share a
-vocabulary: the most frequent words, and one entry for all others. A text's score is the
-difference of the two models' losses for each token. Below 0, the target model predicts the
-text better.
+Two word-pair (bigram) models over all words of the corpus, one of the target texts and one of
+the background, predict each text. A text's score is the difference of the two models' losses
+for each token. Below 0, the target model predicts the text better.
 
 The models are matched: background counts are scaled to the size of the target corpus, and
 both are smoothed alike, so a difference comes from the texts and not from the amount of data.
-Counts come from all documents. What the driver and the executors hold is bounded by the
-vocabulary, ``vocabulary_size ** 2`` numbers for each model.
+A text's own words are left out of the counts that predict it. Otherwise each target text
+would resemble the target merely because its rare words are in there.
+
+Counts are Spark tables that grow with the corpus. 64-bit hashes stand for words and pairs.
+Entries that hold a large share of all words are few; they are broadcast, so that neither a
+frequent word nor a frequent pair gathers its rows in one task.
 """
 
 from __future__ import annotations
 
-import functools
-import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import words_of
+from tallyloom.llm.common import Memo, stored, words_of
 
-OTHER = 0  # the entry of all words outside the vocabulary
+START = 0  # what the first word of a text follows
+PRIOR = 20.0
 TEXTS_AT_ONCE = 256
+FREQUENT = 1 << 20  # entries with at least this fraction of all words are broadcast, so there are no more than this
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
-    """The ``size`` most frequent words, ties in code-point order."""
-    counts = texts.select(F.explode(words_of(text_col)).alias("word")).groupBy("word").count()
-    return [r["word"].encode() for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
-
+def text_pairs(texts: DataFrame) -> DataFrame:
+    """Each text's distinct word pairs, from rows ``(text_key, own, text)`` with the text as binary.
 
-def word_entries(text: Column, words: list[bytes]) -> Column:
-    """Each text as the vocabulary entries of its words, packed as little-endian 16-bit numbers; empty for null.
-
-    This takes two bytes a word, so store it once and train and score on it.
+    ``n`` is how often the text has the pair, ``n_previous`` and ``n_word`` how often it has
+    either word in that place, and ``n_text`` its number of words.
     """
-    if len(words) >= 1 << 16:
-        raise ValueError("the vocabulary must have fewer than 65,536 words")
-    entries = {w: i for i, w in enumerate(words, OTHER + 1)}
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        split = ((x.as_py() or b"").split() for x in texts)
-        return pa.array([np.fromiter(map(entries.get, ws, repeat(OTHER)), "<u2", len(ws)).tobytes() for ws in split], pa.binary())
-
-    return encode(text.cast("binary"))
-
-
-def _pairs(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``previous * size + word`` for the words of all texts, and each text's number of words.
-
-    The first word of a text follows the entry of other words.
-    """
-    texts = [x or b"" for x in packed.to_pylist()]
-    words = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
-    sizes = np.array([len(x) // 2 for x in texts], np.int64)
-    previous = np.r_[OTHER, words[:-1]]
-    previous[(np.cumsum(sizes) - sizes)[sizes > 0]] = OTHER
-    return previous[:len(words)] * size + words, sizes
-
-
-def pair_counts(entries: DataFrame, entries_col: str, size: int) -> np.ndarray:
-    """Matrix of how often each of ``size`` vocabulary entries follows each other one, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
+        hashes = Memo(xxhash.xxh64_intdigest)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                np.add.at(total, _pairs(batch.column(0).slice(at, TEXTS_AT_ONCE), size)[0], 1)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"pair": seen, "n": total[seen]})
-
-    found = entries.select(entries_col).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros(size * size)
-    matrix[np.array(found["pair"])] = np.array(found["n"])
-    return matrix.reshape(size, size)
-
-
-def losses(counts: np.ndarray, scale: float, prior: float = 20.0) -> np.ndarray:
-    """Loss in nats of each word after each other one; unseen pairs fall back on the word's own frequency."""
-    counts = counts * scale
-    single = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * len(counts))
-    return -np.log((counts + prior * single) / (counts.sum(1, keepdims=True) + prior)).astype(np.float32)
-
-
-@dataclass
-class DomainModel:
-    """Loss of each vocabulary entry (column) after each other one (row)."""
-
-    target: np.ndarray
-    background: np.ndarray
-
-
-def train(target: DataFrame, background: DataFrame, entries_col: str, size: int) -> DomainModel:
-    """Models of the target and of the background texts, both given as :func:`word_entries` below ``size``."""
-    own, all_ = pair_counts(target, entries_col, size), pair_counts(background, entries_col, size)
-    return DomainModel(losses(own, 1.0), losses(all_, own.sum() / max(1.0, all_.sum())))
-
-
-@functools.lru_cache(maxsize=1)
-def _model(packed: bytes) -> DomainModel:
-    return pickle.loads(packed)
-
-
-def domain_losses(entries: Column, model: DomainModel) -> Column:
-    """Struct ``(n_tokens, target_loss, background_loss)`` of each text, losses for each token; 0 without words."""
-    packed = pickle.dumps(model)
-
-    @F.arrow_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        model, parts = _model(packed), []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            pairs, sizes = _pairs(texts.slice(at, TEXTS_AT_ONCE), len(model.target))
-            full, rows = sizes > 0, np.zeros((3, len(sizes)))
-            rows[0] = sizes
-            if len(pairs):
-                for row, table in zip(rows[1:], (model.target, model.background), strict=True):
-                    row[full] = np.add.reduceat(table.ravel()[pairs].astype(float), (np.cumsum(sizes) - sizes)[full]) / sizes[full]
-            parts.append(rows)
-        n, own, all_ = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0))
-        return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(own), pa.array(all_)],
-                                          ["n_tokens", "target_loss", "background_loss"])
-
-    return measure(entries)
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                split = [(x or b"").split() for x in part.column(2).to_pylist()]
+                sizes = np.array([len(x) for x in split], np.int64)
+                word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, sizes.sum())
+                if not len(word):
+                    continue
+                previous = np.r_[np.uint64(START), word[:-1]]
+                previous[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                salt = text.astype(np.uint64) * MIX[0]
+                _, first, n = np.unique((previous * MIX[1] + word) ^ salt, return_index=True, return_counts=True)
+                in_place = []
+                for words in (previous, word):
+                    _, where, times = np.unique(words ^ salt, return_inverse=True, return_counts=True)
+                    in_place.append(times[where[first]])
+                text = text[first]
+                yield pa.record_batch({
+                    "text_key": part.column(0).take(pa.array(text)), "own": part.column(1).take(pa.array(text)),
+                    "previous": previous[first].view(np.int64), "word": word[first].view(np.int64), "n": n.astype(np.int32),
+                    "n_previous": in_place[0].astype(np.int32), "n_word": in_place[1].astype(np.int32), "n_text": sizes[text].astype(np.int32)})
+
+    return texts.mapInArrow(count, "text_key long, own int, previous long, word long, n int, n_previous int, n_word int, n_text int")
+
+
+def _join_counts(rows: DataFrame, counts: DataFrame, key: str, weight: str, total: int) -> DataFrame:
+    """Inner join on ``key``: the frequent entries of ``counts`` by broadcast, the others by shuffle."""
+    frequent = F.col(weight) * F.lit(float(FREQUENT)) >= F.lit(float(total))
+    often = F.broadcast(counts.where(frequent))
+    rest = rows.join(F.broadcast(counts.where(frequent).select(key)), key, "left_anti")
+    return rows.join(often, key).unionByName(rest.join(counts.where(~frequent), key))
+
+
+def _loss(pair: Column, previous: Column, word: Column, total: Column, scale: float, n_words: int) -> Column:
+    """Loss in nats of a word after another one; unseen pairs fall back on the word's own frequency."""
+    single = (word * scale + 0.5) / (total * scale + 0.5 * n_words)
+    return -F.log((pair * scale + PRIOR * single) / (previous * scale + PRIOR))
+
+
+def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, n_tokens, target_loss, background_loss)`` of each row of ``docs``, losses for each token; 0 without words.
+
+    ``target`` has the ids of the target texts. The background is all of ``docs``.
+    """
+    ids = stored(target.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().withColumn("own", F.lit(1)), "target-ids")
+    ids = F.broadcast(ids) if ids.count() <= FREQUENT else ids  # else the texts would be shuffled to meet a short list
+    body = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    key = F.xxhash64("id", "text").alias("text_key")  # equal rows share a key, which leaves their mean losses as they are
+    texts = body.join(ids, "id", "left").select(key, F.coalesce("own", F.lit(0)).alias("own"), F.col("text").cast("binary").alias("text"))
+    found = text_pairs(texts)
+
+    pairs = stored(found.groupBy("previous", "word").agg(
+        F.sum(F.col("n") * F.col("own")).alias("pair_own"), F.sum("n").alias("pair_all")), "word-pairs")
+    words, previous = (stored(pairs.groupBy(c).agg(F.sum("pair_own").alias(f"{c}_own"), F.sum("pair_all").alias(f"{c}_all")), f"{c}-counts")
+                       for c in ("word", "previous"))
+    n_words, own, all_ = words.agg(F.count("*"), F.coalesce(F.sum("word_own"), F.lit(0)), F.coalesce(F.sum("word_all"), F.lit(0))).first()
+    counts = _join_counts(_join_counts(pairs, words, "word", "word_all", all_), previous, "previous", "previous_all", all_)
+    pair = F.xxhash64("previous", "word").alias("pair")
+    counts = stored(counts.select(pair, *[f"{c}_{k}" for c in ("pair", "previous", "word") for k in ("own", "all")]), "pair-counts")
+
+    met = _join_counts(found.select("text_key", "own", pair, "n", "n_previous", "n_word", "n_text"), counts, "pair", "pair_all", all_)
+    parts = [("pair", "n"), ("previous", "n_previous"), ("word", "n_word")]
+    target_loss = _loss(*[F.col(f"{c}_own") - F.col(n) * F.col("own") for c, n in parts],
+                        F.lit(own) - F.col("n_text") * F.col("own"), 1.0, n_words)
+    background_loss = _loss(*[F.col(f"{c}_all") - F.col(n) for c, n in parts], F.lit(all_) - F.col("n_text"), own / max(1, all_), n_words)
+    sums = met.groupBy("text_key").agg(*[(F.sum(F.col("n") * loss) / F.sum("n")).alias(name) for name, loss in
+                                         (("target_loss", target_loss), ("background_loss", background_loss))])
+    sizes = body.select(F.col("id").alias(id_col), key, F.size(words_of("text")).cast("long").alias("n_tokens"))
+    return sizes.join(stored(sums, "text-losses"), "text_key", "left").select(
+        id_col, "n_tokens", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("target_loss", "background_loss")])

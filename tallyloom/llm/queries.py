@@ -27,7 +27,6 @@ from tallyloom.tables import read_table
 SHINGLE_WORDS, MAX_BITS = 4, 4
 MAX_EPOCHS = 3
 GOOD_SCORE = 0.3
-VOCABULARY = 2048  # words that the domain models tell apart, the entry of all others included
 
 
 def tokenizer_path(name: str) -> str:
@@ -109,12 +108,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of good documents predicts each document than a model of all documents."""
-    docs = read_table(spark, folder, "documents")
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    words = domain_score.frequent_words(docs, "text", VOCABULARY - 1)
-    coded = stored(docs.select("doc_id", domain_score.word_entries(F.col("text"), words).alias("words")), "word-entries", "zstd")
-    model = domain_score.train(coded.join(good, "doc_id", "left_semi"), coded, "words", VOCABULARY)
-    scored = coded.select("doc_id", domain_score.domain_losses(F.col("words"), model).alias("s")).select("doc_id", "s.*")
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    scored = domain_score.domain_losses(read_table(spark, folder, "documents"), good)
     return scored.withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,20 +155,39 @@ def test_quality_model_on_unseen_texts(spark):
     assert empty.score(np.zeros((1, len(quality_model.FEATURES)))) == 0.5
 
 
-def test_domain_losses_prefer_the_target(spark):
-    target = table(spark, ["red blue red blue"] * 5)
-    background = table(spark, ["red blue red blue"] * 5 + ["green grey green grey"] * 20 + [None])
-    words = domain_score.frequent_words(background, "text", 7)
-    assert words == [b"green", b"grey", b"blue", b"red"]
-
-    def coded(docs):
-        return docs.select("doc_id", domain_score.word_entries(F.col("text"), words).alias("words"))
-
-    model = domain_score.train(coded(target), coded(background), "words", 8)
-    texts = coded(table(spark, ["red blue", "green grey", None, "unknown"]))
-    near, far, none, other = [r[0] for r in texts.orderBy("doc_id").select(domain_score.domain_losses(F.col("words"), model)).collect()]
-    assert near.n_tokens == 2 and np.isclose(near.target_loss, (model.target[0, 4] + model.target[4, 3]) / 2)
-    assert near.target_loss < near.background_loss and far.target_loss > far.background_loss
-    assert none.n_tokens == 0 and other.n_tokens == 1
-    assert np.allclose(np.exp(-model.target).sum(1), 1, atol=1e-4)
-    assert hashlib.sha256(model.target.tobytes()).digest() != hashlib.sha256(model.background.tobytes()).digest()
+def plain_losses(texts, target, i):
+    """Both losses of text ``i`` by models of the other texts."""
+    split = [(t or "").encode().split() for t in texts]
+    vocabulary = len({w for ws in split for w in ws})
+    totals = [sum(len(ws) for j, ws in enumerate(split) if j in among) for among in (target, range(len(texts)))]
+    result = []
+    for among, scale in ((target, 1.0), (range(len(texts)), totals[0] / totals[1])):
+        pairs = Counter(p for j in among if j != i for p in zip([b"", *split[j]], split[j], strict=False))
+        previous, word = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            previous[a] += n
+            word[b] += n
+        losses = [-np.log((pairs[a, b] * scale + 20 * (word[b] * scale + 0.5) / (word.total() * scale + 0.5 * vocabulary))
+                          / (previous[a] * scale + 20)) for a, b in zip([b"", *split[i]], split[i], strict=False)]
+        result.append(np.mean(losses) if losses else 0.0)
+    return result
+
+
+@pytest.mark.parametrize("frequent", [1, 20, 1 << 20])
+def test_domain_losses_equal_plain_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(domain_score, "FREQUENT", frequent)
+    texts = ["red blue red blue"] * 5 + ["green grey green grey"] * 20 + [None, "red blue", "green  grey\n", "unknown"]
+    target = spark.createDataFrame([(i,) for i in [*range(5), 0, None]], "doc_id long")
+    found = {r.doc_id: r for r in domain_score.domain_losses(table(spark, texts), target).collect()}
+    for i, text in enumerate(texts):
+        assert found[i].n_tokens == len((text or "").split())
+        assert np.allclose([found[i].target_loss, found[i].background_loss], plain_losses(texts, range(5), i))
+    assert found[26].target_loss < found[26].background_loss and found[27].target_loss > found[27].background_loss
+
+
+def test_domain_losses_tell_rare_words_apart(spark):
+    common = [f"w{i}" for i in range(3000)]  # each more frequent than the words that differ
+    texts = [" ".join(common)] * 8 + ["enzyme assay"] * 4 + ["gearbox clutch"] * 4
+    target = spark.createDataFrame([(i,) for i in (0, 1, 8, 9)], "doc_id long")
+    found = {r.doc_id: r.target_loss - r.background_loss for r in domain_score.domain_losses(table(spark, texts), target).collect()}
+    assert found[11] < 0 < found[15]
