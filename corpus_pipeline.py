@@ -26,7 +26,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of three or more lines that an earlier document has; documents left without a word go."""
+    """Cut passages of three or more lines or over 50 words that an earlier document has; documents left without a word go."""
     cleaned = remove_repeated_lines(docs)
     some_left = (F.col("removed_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]")
     return cleaned.where(some_left).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -1,12 +1,14 @@
-"""Remove passages of three or more lines that have appeared before, anywhere in the corpus.
+"""Remove passages that have appeared before, anywhere in the corpus: three or more lines, or over 50 words.
 
-Every run of three consecutive lines is a window, and windows overlap. Two 64-bit hashes
-identify a window. Of equal windows, the first by document id and line stays; the lines that
-the others cover go, overlaps merged. Lines without a word are skipped when windows are
-formed, so blank lines don't hide a copy; those inside a removed window go with it.
+Every run of three consecutive lines is a window, and so is every run of one or two lines that
+holds over 50 words. Windows overlap. Two 64-bit hashes identify a window. Of equal windows,
+the first by document id and line stays; the lines that the others cover go, overlaps merged.
+Lines without a word are skipped when windows are formed, so blank lines don't hide a copy;
+those inside a removed window go with it.
 
-A text with fewer than three lines that hold a word has no window and stays as it is. Rows
-with a null id or text stay too. Rows that share an id count as one document.
+Only whole lines are compared: a passage that begins or ends inside a line stays, but for the
+windows of whole lines in it. Rows with a null id or text stay too. Rows that share an id
+count as one document.
 """
 
 from __future__ import annotations
@@ -14,23 +16,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import stored
+from tallyloom.llm.common import stored, words_of
 
 WINDOW = 3
+LONG_WORDS = 50  # shorter runs of lines are windows if they hold more words than this
 
 
 def _windows(text: Column) -> Column:
     """Array of ``(h1, h2, first, last)``: each window's hashes, first and last line number."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
-    full = F.filter(lines, lambda x: x["line"].rlike("[^ \\t-\\r]"))
+    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line"), F.size(words_of(line)).alias("words")))
+    full = F.filter(lines, lambda x: x["words"] > 0)
 
-    def window(rows: Column) -> Column:
+    def runs(rows: Column, n: int) -> Column:
         def hashed(i: Column) -> Column:
-            parts = [rows[i + k]["line"] for k in range(WINDOW)]
+            parts = [rows[i + k]["line"] for k in range(n)]
             return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2"),
-                            rows[i]["at"].alias("first"), rows[i + (WINDOW - 1)]["at"].alias("last"))
+                            rows[i]["at"].alias("first"), rows[i + (n - 1)]["at"].alias("last"))
+
+        def counts(i: Column) -> Column:
+            fits = i + n <= F.size(rows)
+            return fits if n == WINDOW else fits & (sum((F.get(rows, i + k)["words"] for k in range(n)), F.lit(0)) > LONG_WORDS)
 
-        return F.when(F.size(rows) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(rows) - WINDOW), hashed))
+        return F.transform(F.filter(F.transform(rows, lambda _, i: i), counts), hashed)
+
+    def window(rows: Column) -> Column:
+        return F.concat(*[runs(rows, n) for n in range(1, WINDOW + 1)])
 
     return F.flatten(F.transform(F.array(full), window))  # the one-element array keeps the lines from being split again
 

@@ -49,7 +49,7 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut passages of three or more lines that an earlier document has, and say how many lines went."""
+    """Cut passages of three or more lines or over 50 words that an earlier document has, and say how many lines went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "removed_lines", "text")
 

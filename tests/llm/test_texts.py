@@ -119,6 +119,13 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert found[1].removed_lines == 4 and found[0].size == "clash"
 
 
+def test_long_passages_on_few_lines_go(spark):
+    long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 30), ("c", 21)))
+    texts = [long, f"x\n{long}\ny", f"{half}\n{other}", f"x\n{half}\n\n{other}", half, f"{half}\nz", long[4:], long[4:]]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert [found[i] for i in range(8)] == [long, "x\ny", texts[2], "x", half, texts[5], long[4:], long[4:]]
+
+
 def test_text_statistics(spark):
     texts = ["a b c a b c d", "x # $\nx # $\n \n", None, "one two", "r " * 2000]
     rows = with_text_statistics(table(spark, texts), "text").orderBy("doc_id").collect()
