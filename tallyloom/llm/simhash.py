@@ -5,7 +5,8 @@ half that many bits from either. So every distinct fingerprint stands for all va
 within half the radius, and equal variants reveal the pairs. A variant's leading bits name
 its cell. Fingerprints are shuffled to the cells that their variants fall into, and each
 cell expands and sorts only its own variants, which keeps the shuffle far smaller than the
-list of variants.
+list of variants. Near copies share leading bits and crowd into few cells, so variants are
+counted first, and a crowded cell is split by further bits until its parts are small.
 
 All fingerprints that share a variant lie within the radius of one another, so linking
 each to the first of them loses no group and never lists all pairs of a large group.
@@ -13,6 +14,7 @@ each to the first of them loses no group and never lists all pairs of a large gr
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import ceil, log2
 
@@ -27,6 +29,8 @@ from tallyloom.operators.graph import connected_components
 
 BITS = 64
 CELL_VARIANTS = 1 << 20  # a cell's mean number of variants; more fingerprints make more cells
+CROWDED = 4  # a cell with more than this many times CELL_VARIANTS is split
+SPLIT_BITS = 8
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -66,7 +70,7 @@ def _links(prints: np.ndarray, cell: int, cell_bits: int, half: int) -> tuple[np
     """Links between a cell's fingerprints that share a variant there, as a spanning forest."""
     low_bits = BITS - cell_bits
     leading = prints >> np.uint64(low_bits) if cell_bits else np.zeros_like(prints)
-    left = half - np.bitwise_count(leading ^ np.uint64(cell)).astype(np.int64)
+    left = half - np.bitwise_count(leading ^ np.uint64(cell % (1 << BITS))).astype(np.int64)
     low = prints & np.uint64((1 << low_bits) - 1)
     variants, owners = [], []
     for flips in range(half + 1):
@@ -96,22 +100,49 @@ def _links(prints: np.ndarray, cell: int, cell_bits: int, half: int) -> tuple[np
     return prints[linked], prints[root[linked]]
 
 
+def _cells(prints: DataFrame, half: int) -> list[tuple[int, DataFrame]]:
+    """Tables ``(cell, print)`` that bring each fingerprint to the cells of its variants, each with its cells' number of bits.
+
+    Every variant lies in one cell of one table. A cell of all 64 bits is a single variant, so splitting always ends.
+    """
+    expected = prints.count() * len(_masks(BITS, half))
+    bits = min(32, max(1, ceil(log2(max(1, expected / CELL_VARIANTS)))))
+    flips = F.explode(F.array(*[F.lit(int(m)) for m in _masks(bits, half)]))
+    rows = prints.select("print", flips.alias("flips")).select(
+        F.shiftrightunsigned("print", BITS - bits).bitwiseXOR(F.col("flips")).alias("cell"), "print")
+    tables = []
+    while bits < BITS:
+        spent = F.bit_count(F.shiftrightunsigned("print", BITS - bits).bitwiseXOR(F.col("cell")))
+        variants = F.element_at(F.array(*[F.lit(len(_masks(BITS - bits, half - k))) for k in range(half + 1)]), spent + 1)
+        crowded = stored(rows.groupBy("cell").agg(F.sum(variants).alias("n"))
+                         .where(F.col("n") > CROWDED * CELL_VARIANTS).select("cell"), "crowded-cells")
+        if crowded.isEmpty():
+            break
+        tables.append((bits, rows.join(crowded, "cell", "left_anti")))
+        more = min(SPLIT_BITS, BITS - bits)
+        flips = F.explode(F.array(*[F.lit(int(m)) for m in _masks(more, half)]))
+        parts = rows.join(crowded, "cell", "left_semi").select("cell", "print", spent.alias("spent"), flips.alias("flips"))
+        bits += more
+        following = F.shiftrightunsigned("print", BITS - bits).bitwiseAND(F.lit((1 << more) - 1)).bitwiseXOR(F.col("flips"))
+        rows = stored(parts.where(F.bit_count("flips") + F.col("spent") <= half).select(
+            F.shiftleft("cell", more).bitwiseOR(following).alias("cell"), "print"), "split-cells")
+    return [*tables, (bits, rows)]
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)`` that join all of the distinct fingerprints ``print`` within ``max_bits`` bits, through others."""
     if max_bits % 2 or max_bits < 2:
         raise ValueError("max_bits must be even and at least 2, so that half of it is a number of bits")
     half = max_bits // 2
-    expected = prints.count() * len(_masks(BITS, half))
-    cell_bits = min(32, max(1, ceil(log2(max(1, expected / CELL_VARIANTS)))))
-    cells = F.explode(F.array(*[F.lit(int(m)) for m in _masks(cell_bits, half)]))
-    leading = F.shiftrightunsigned("print", BITS - cell_bits)
-    emitted = prints.select("print", cells.alias("flips")).select(leading.bitwiseXOR(F.col("flips")).alias("cell"), "print")
 
-    def collide(group: pa.Table) -> pa.Table:
-        a, b = _links(group["print"].to_numpy().view(np.uint64), group["cell"][0].as_py(), cell_bits, half)
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+    def links(bits: int, rows: DataFrame) -> DataFrame:
+        def collide(group: pa.Table) -> pa.Table:
+            a, b = _links(group["print"].to_numpy().view(np.uint64), group["cell"][0].as_py(), bits, half)
+            return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+        return rows.groupBy("cell").applyInArrow(collide, "a long, b long")
 
-    return emitted.groupBy("cell").applyInArrow(collide, "a long, b long").distinct()
+    return reduce(DataFrame.unionByName, [links(*x) for x in _cells(prints, half)]).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
-from tallyloom.llm import domain_score, quality_model
+from tallyloom.llm import domain_score, quality_model, simhash
 from tallyloom.llm.decision_list import judge, keep_good, with_text_statistics
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.pieces import decode_pieces, encode_pieces, vocabulary
@@ -112,6 +112,32 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert near_duplicate_groups(table(spark, []), 4, 4).collect() == []
 
 
+def groups(members, links):
+    """The smallest member that each one is linked to."""
+    least, before = {m: m for m in members}, None
+    while least != before:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def test_crowded_cells_are_split_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CELL_VARIANTS", 1 << 12)
+    rng = np.random.default_rng(4)
+    near = {0xFEDCBA9876543210 ^ sum(1 << int(b) for b in rng.choice(24, 3, replace=False)) for _ in range(300)}
+    prints = sorted(near | {int(x) for x in rng.integers(0, 1 << 63, 50)})
+    rows = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "print long")
+    for bits, cells in simhash._cells(rows, 2):
+        sizes = Counter()
+        for cell, p in cells.collect():
+            spent = ((p % (1 << 64) >> (64 - bits)) ^ (cell % (1 << 64))).bit_count()
+            sizes[cell] += len(simhash._masks(64 - bits, 2 - spent))
+        assert max(sizes.values(), default=0) <= 4 << 12
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.near_links(rows, 4).collect()]
+    assert groups(prints, links) == groups(prints, [(p, q) for p in prints for q in prints if p < q and (p ^ q).bit_count() <= 4])
+
+
 def test_later_passages_go_and_first_ones_stay(spark):
     texts = ["x\na\nb\nc\ny", "p\na\n\nb\nc\nq", "a\nb\nc\nd", "a\nb", None, "", "a\nb\nc\nd"]
     found = {r.doc_id: r for r in remove_repeated_lines(table(spark, texts)).collect()}
