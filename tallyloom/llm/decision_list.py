@@ -31,7 +31,8 @@ FEATURES = {
     "dup_lines": "n_dup_lines / n_words",
     "repeat_share": "n_repeat_words / n_words",
 }
-QUANTILES = [0.02, 0.05, 0.1, 0.5, 0.8, 0.85, 0.9, 0.95, 0.98]
+# Close together at both ends, where rare kinds of poor text stand out.
+QUANTILES = [0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.5, 0.8, 0.85, 0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 0.999]
 CUTS = len(QUANTILES)
 BLANK_CHARS = " \t\n\x0b\f\r"
 

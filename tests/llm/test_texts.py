@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
 from tallyloom.llm import domain_score, quality_model, simhash
-from tallyloom.llm.decision_list import judge, keep_good, with_text_statistics
+from tallyloom.llm.decision_list import judge, keep, keep_good, learn_rules, with_text_statistics
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.pieces import decode_pieces, encode_pieces, vocabulary
 from tallyloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -176,6 +176,14 @@ def test_learned_rules_catch_unlabelled_poor_texts(spark):
     assert judge(docs, labels.limit(0))[1] == []
 
 
+def test_rare_kind_of_poor_text_is_learned(spark):
+    poor = F.col("id") % 100 == 0  # a hundredth of the documents, which only their length gives away
+    rows = spark.range(20_000).select("id", (~poor).alias("good"), F.when(poor, 90_000).otherwise(100 + F.col("id") % 997).alias("n_words"))
+    rows = rows.withColumns({"word_chars": F.col("n_words") * 5, "n_symbols": F.lit(0), "n_dup_lines": F.lit(0), "n_repeat_words": F.lit(0)})
+    kept = rows.where(keep(learn_rules(rows)))
+    assert kept.where("good").count() == 19_800 and kept.count() == 19_800
+
+
 def test_quality_model_on_unseen_texts(spark):
     docs, labels = graded(spark)
     rows = docs.select(F.col("doc_id").alias("id"), quality_model.text_features(F.col("text")).alias("features"))
