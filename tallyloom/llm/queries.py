@@ -15,9 +15,11 @@ from tallyloom.llm.common import stored, words_of
 from tallyloom.llm.decision_list import judge
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.mixing import cyclic_weights, mix_sources, water_fill
+from tallyloom.llm.passage_index import contamination
 from tallyloom.llm.pieces import decode_pieces, encode_pieces
 from tallyloom.llm.quality_model import text_features
 from tallyloom.llm.simhash import near_duplicate_groups
+from tallyloom.llm.token_alignment import align_tokenizers
 from tallyloom.llm.token_counts import count_tokens, piece_vocabulary
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.vector_search import top_k
@@ -127,3 +129,17 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(read_table(spark, folder, "documents"), path, definition, end_id=1)
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of ten or more words that a benchmark item has, and in which items."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of a byte-level and a SentencePiece tokenizer end together, and how common each such pair of ids is."""
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    return align_tokenizers(read_table(spark, folder, "documents"), definition, piece_model())
