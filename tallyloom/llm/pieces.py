@@ -2,7 +2,7 @@
 
 An agenda holds the adjacent symbol pairs of a chunk that form a piece. The pair with the
 best score is merged first, the leftmost one on ties, and its new neighbours join the
-agenda. Characters outside the vocabulary become byte pieces.
+agenda. It is a plain list for words of ordinary length, and a heap for longer chunks. Characters outside the vocabulary become byte pieces.
 
 No piece contains a word start after its first other character, so texts are cut into
 chunks at word starts, and each distinct chunk is encoded once for every cache filling.
@@ -21,6 +21,8 @@ import functools
 import heapq
 import re
 from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,23 @@ def _single_bytes(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("replace-single-bytes", _single_bytes)
 
 
+SHORT = 40  # in so few symbols, the best pair is found faster by looking at all of them
+NO_PIECE = float("inf")
+
+
+class ChunkIds(dict):
+    """Ids of the chunks met so far; a new one is encoded and noted for the check."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]], unchecked: list[str]):
+        super().__init__()
+        self.encode, self.unchecked = encode, unchecked
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        ids = self[chunk] = self.encode(chunk)
+        self.unchecked.append(chunk)
+        return ids
+
+
 class PieceVocabulary:
     """The pieces of a model file, with the agenda encoder and the decoder over them."""
 
@@ -63,12 +82,36 @@ class PieceVocabulary:
                 self.text[i] = " ⁇ ".encode()
         for byte, i in enumerate(self.bytes):
             self.text[i] = bytes([byte])
-        self.cache: dict[str, tuple[int, ...]] = {}
         self.cached_chunks = cached_chunks
         self.unchecked: list[str] = []
+        self.cache = ChunkIds(self.encode_chunk, self.unchecked)
 
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of one chunk by merging the best-scored adjacent pair until none is left."""
+        symbols = self._merge_short(chunk) if len(chunk) <= SHORT else self._merge_long(chunk)
+        out: list[int] = []
+        for symbol in symbols:
+            known = self.ids.get(symbol)
+            if known is None:
+                out += [self.bytes[b] for b in symbol.encode()]
+            else:
+                out.append(known)
+        return tuple(out)
+
+    def _merge_short(self, chunk: str) -> list[str]:
+        cost, symbols = self.cost.get, list(chunk)
+        agenda = [cost(a + b, NO_PIECE) for a, b in pairwise(chunk)]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            at = agenda.index(best)
+            merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = cost(merged + symbols[at + 1], NO_PIECE)
+            if at:
+                agenda[at - 1] = cost(symbols[at - 1] + merged, NO_PIECE)
+        return symbols
+
+    def _merge_long(self, chunk: str) -> list[str]:
         cost, symbols, n = self.cost, list(chunk), len(chunk)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
@@ -93,25 +136,12 @@ class PieceVocabulary:
                 pair = symbols[previous] + merged
                 if pair in cost:
                     heapq.heappush(agenda, (cost[pair], previous, left, pair))
-        out: list[int] = []
-        for symbol in symbols:
-            if symbol:
-                known = self.ids.get(symbol)
-                out += [known] if known is not None else [self.bytes[b] for b in symbol.encode()]
-        return tuple(out)
+        return [symbol for symbol in symbols if symbol]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> Iterator[int]:
         """Ids of a whole text, without an end id."""
-        if not text:
-            return []
-        cache, out = self.cache, []
-        for chunk in CHUNKS.findall(MARK + text.replace(" ", MARK)):
-            ids = cache.get(chunk)
-            if ids is None:
-                ids = cache[chunk] = self.encode_chunk(chunk)
-                self.unchecked.append(chunk)
-            out += ids
-        return out
+        chunks = CHUNKS.findall(MARK + text.replace(" ", MARK)) if text else []
+        return chain.from_iterable(map(self.cache.__getitem__, chunks))
 
     def check(self) -> None:
         """Compare the chunks encoded since the last check with the library's ids; trim the cache."""
@@ -136,20 +166,29 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
+def _id_lists(texts: pa.Array, pieces: PieceVocabulary, end_id: bool) -> pa.ListArray:
+    flat, ends = array("i"), [0]
+    for value in texts.to_pylist():
+        flat.extend(pieces.encode(value))
+        if end_id:
+            flat.append(pieces.end)
+        ends.append(len(flat))
+        if len(pieces.unchecked) > 100_000:
+            pieces.check()
+    pieces.check()
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+
+
+def _texts(lists: pa.ListArray, pieces: PieceVocabulary) -> pa.Array:
+    return pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else "" for x in lists], pa.string())
+
+
 def encode_pieces(text: Column, model: bytes, end_id: bool = True) -> Column:
     """Array of the ids of each text, with the vocabulary's end id appended if asked for."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, flat, ends = vocabulary(model), array("i"), [0]
-        tail = [pieces.end] if end_id else []
-        for value in texts:
-            flat.extend(pieces.encode(value.as_py()) + tail)
-            ends.append(len(flat))
-            if len(pieces.unchecked) > 100_000:
-                pieces.check()
-        pieces.check()
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+        return _id_lists(texts, vocabulary(model), end_id)
 
     return encode(text)
 
@@ -159,7 +198,18 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = vocabulary(model)
-        return pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else "" for x in lists], pa.string())
+        return _texts(lists, vocabulary(model))
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, model: bytes, end_id: bool = True) -> Column:
+    """``(ids, text)`` of each text: its ids, and what they decode to. It encodes once, which two columns would not."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = vocabulary(model)
+        ids = _id_lists(texts, pieces, end_id)
+        return pa.StructArray.from_arrays([ids, _texts(ids, pieces)], ["ids", "text"])
+
+    return both(text)

@@ -16,7 +16,7 @@ from tallyloom.llm.decision_list import judge
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.mixing import cyclic_weights, mix_sources, water_fill
 from tallyloom.llm.passage_index import contamination
-from tallyloom.llm.pieces import decode_pieces, encode_pieces
+from tallyloom.llm.pieces import encode_and_decode
 from tallyloom.llm.quality_model import text_features
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.token_alignment import align_tokenizers
@@ -43,11 +43,10 @@ def piece_model() -> bytes:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with an end id and decode it again; returns the counts and digests of both."""
-    model = piece_model()
-    docs = read_table(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"),
-                       F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), piece_model()).alias("found"))
+    digest = F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256)
+    return docs.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"),
+                       F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import stored
+from tallyloom.llm.common import row_keys, split_by_keys, stored
 from tallyloom.operators.graph import connected_components
 
 BITS = 64
@@ -145,6 +145,21 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return reduce(DataFrame.unionByName, [links(*x) for x in _cells(prints, half)]).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``(id, k1, k2, print, first)`` for each row of ``docs``; ``first`` is the group's first row, rows with an id coming first."""
+    rows = stored(docs.select(F.col(id_col).alias("id"), *row_keys(F.col(id_col), F.col(text_col)), simhash(F.col(text_col), shingle_words).alias("print")), "fingerprints")
+    order = F.struct(F.col("id").isNull().alias("without_id"), "id", "k1", "k2")
+    firsts = stored(rows.groupBy("print").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    links = stored(near_links(firsts.select("print"), max_bits), "near-links")
+    members = connected_components(links, "a", "b")
+    # Tables are stored before they are joined, so that Spark can split a large group, or the rows of a fingerprint that very many texts share.
+    labelled = stored(firsts.join(members.withColumnRenamed("vertex", "print"), "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")), "labelled-fingerprints")
+    least = stored(labelled.groupBy("component").agg(F.min("first").alias("first")), "group-firsts")
+    groups = stored(labelled.drop("first").join(least, "component").select("print", "first"), "fingerprint-groups")
+    return rows.join(groups, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, fingerprint, component_id)`` for each row of ``docs``.
@@ -154,22 +169,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
     texts without words form one group with what lies near fingerprint 0. Repeated rows get
     equal results. A null id is never a component id unless its group has no other.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("print")), "fingerprints")
-    firsts = stored(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    links = stored(near_links(firsts.select("print"), max_bits), "near-links")
-    members = connected_components(links, "a", "b")
-    labelled = firsts.join(members.withColumnRenamed("vertex", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    # Stored, so that Spark can split the rows of a fingerprint that very many texts share.
-    groups = stored(labelled.join(least, "component").select("print", "component_id"), "fingerprint-groups")
-    return rows.join(groups, "print").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group. Rows that share an id are one document; null ids stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    copies = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), "near-duplicates")
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    """``docs`` with only the first document of each group, by id. Rows equal in id and text are one document; null ids stay.
+
+    Only texts that may have to go are shuffled.
+    """
+    copy = F.col("id").isNotNull() & ((F.col("k1") != F.col("first.k1")) | (F.col("k2") != F.col("first.k2")))
+    copies = stored(_grouped(docs, shingle_words, max_bits, id_col, text_col).where(copy).select("k1", "k2").distinct(), "near-duplicates")
+    whole = docs.select(F.struct(*[docs[f"`{c}`"].alias(c) for c in docs.columns]).alias("doc"), *row_keys(F.col(id_col), F.col(text_col)))
+    some, others = split_by_keys(whole, copies, "k1")
+    return some.join(copies, ["k1", "k2"], "left_anti").select("doc").union(others.select("doc")).select("doc.*")

@@ -13,6 +13,7 @@ the whole corpus: frequent ids take few bits. A token folder holds
 Each block can be read by itself. A reader looks codes up in a table, and starts at all marks of
 a block at once.
 
+A special token's name in a text becomes that token, as the tokenizer does it by itself.
 A null text counts as empty and has only the end id. Documents with a null id come first.
 Documents that share an id are ordered by their contents.
 """
@@ -23,6 +24,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +58,13 @@ class ChunkTokenizer:
     def __init__(self, definition: str, kind: str, cached_words: int = 600_000, cached_chunks: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.library.get_vocab()
+        added = self.library.get_added_tokens_decoder()
+        if any(token.normalized or token.lstrip or token.rstrip or token.single_word for token in added.values()):
+            raise ValueError("a special token of this tokenizer takes in text around its name")
+        # A special token's name in a text stands for that token and parts the words around it.
+        self.special = {token.content: np.array([i], kind).tobytes() for i, token in added.items()}
+        self.names = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.kind = np.dtype(kind)
@@ -86,20 +93,23 @@ class ChunkTokenizer:
             self.words.clear()
         if len(self.chunks) > self.cached_chunks:
             self.chunks.clear()
-        cut = [text.encode().lower().split() for text in texts]  # of bytes: A to Z, and the six blanks
-        found = [[*map(self.words.get, words)] for words in cut]
-        missing = {w for words, ids in zip(cut, found, strict=True) if None in ids for w, x in zip(words, ids, strict=True) if x is None}
+        ends = [0, *accumulate(1 + len(self.names.findall(text)) for text in texts)]
+        parts = [part for text in texts for part in self.names.split(text)] if ends[-1] > len(texts) else texts
+        cut = [part.encode().lower().split() for part in parts]  # of bytes: A to Z, and the six blanks
+        missing = set(filterfalse(self.words.__contains__, chain.from_iterable(cut)))
         new = {word: CHUNKS.findall(word.decode()) for word in missing}
-        unknown = {chunk for chunks in new.values() for chunk in chunks if chunk not in self.chunks}
-        plain = [chunk for chunk in unknown if PLAIN.fullmatch(chunk)]
+        unknown = set(filterfalse(self.chunks.__contains__, chain.from_iterable(new.values())))
+        plain = [*filter(PLAIN.fullmatch, unknown)]
         if plain:
             self._learn(plain)
         for chunk in unknown.difference(plain):
             self.chunks[chunk] = self._ids(chunk).tobytes()
         for word, chunks in new.items():
             self.words[word] = b"".join(map(self.chunks.__getitem__, chunks))
-        packed = [b"".join([x or self.words[w] for w, x in zip(words, ids, strict=True)] if None in ids else ids)
-                  for words, ids in zip(cut, found, strict=True)]
+        packed = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        if len(packed) > len(texts):
+            names = [[*map(self.special.__getitem__, self.names.findall(text)), b""] for text in texts]
+            packed = [b"".join(chain.from_iterable(zip(packed[i:j], own, strict=True))) for i, j, own in zip(ends, ends[1:], names)]
         if texts and self._ids(texts[0]).tobytes() != packed[0]:
             raise ValueError("this tokenizer does not encode the parts of a text independently")
         return packed

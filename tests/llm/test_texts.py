@@ -17,7 +17,7 @@ from tokenizers.models import WordPiece
 from tallyloom.llm import domain_score, quality_model, simhash
 from tallyloom.llm.decision_list import judge, keep, keep_good, learn_rules, with_text_statistics
 from tallyloom.llm.line_dedup import remove_repeated_lines
-from tallyloom.llm.pieces import decode_pieces, encode_pieces, vocabulary
+from tallyloom.llm.pieces import decode_pieces, encode_and_decode, encode_pieces, vocabulary
 from tallyloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallyloom.llm.token_counts import LongestMatch, count_tokens, piece_vocabulary
 from tallyloom.llm.token_files import Code, code_lengths, read_token_files, write_token_files
@@ -43,6 +43,9 @@ def test_pieces_equal_the_library(spark):
     for row in docs.withColumn("back", decode_pieces(F.col("ids"), model)).collect():
         assert row.ids == library.encode(row.text or "", add_eos=True)
         assert row.back == library.decode(row.ids)
+    once = table(spark).select(encode_and_decode(F.col("text"), model).alias("found")).select("found.ids", "found.text")
+    assert sorted(once.collect()) == sorted((row.ids, row.back) for row in docs.withColumn("back", decode_pieces(F.col("ids"), model)).collect())
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("both(") == 1  # one encoding for both columns
     broken = [library.piece_to_id(f"<0x{b:02X}>") for b in (0xE6, 0xBC, 0x41, 0xFF)]
     assert vocabulary(model).decode(broken) == library.decode(broken)
     assert table(spark, []).select(encode_pieces(F.col("text"), model)).collect() == []
@@ -68,8 +71,8 @@ def test_token_files_give_back_the_ids(spark, scratch):
     with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
-    for name, texts in {"full": TEXTS, "empty": []}.items():
+    special = ["<|endoftext|>", "one<|endoftext|>Two <|startoftext|><|endoftext|> x <|ENDOFTEXT|>", "a <|endoftext|"]
+    for name, texts in {"full": [*special, *TEXTS], "empty": []}.items():
         write_token_files(table(spark, texts).orderBy(F.desc("doc_id")), f"{scratch}/{name}", definition, end_id=1)
         found, start = {r.id: r for r in read_token_files(spark, f"{scratch}/{name}").collect()}, 0
         assert len(found) == len(texts)
@@ -145,6 +148,15 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert found[1].removed_lines == 4 and found[0].size == "clash"
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    texts = ["a\nb\nc", "x\ny\nz", "a\nb\nc\nd", "e\nf\ng\nh", "e\nf\ng\nh"]
+    rows = spark.createDataFrame([*zip((0, 1, 2, 2, 2), texts, strict=True)], "doc_id long, text string")
+    assert sorted(r.text for r in remove_repeated_lines(rows).collect()) == ["a\nb\nc", "d", "e\nf\ng\nh", "e\nf\ng\nh", "x\ny\nz"]
+    rows = spark.createDataFrame([(1, "one text here"), (2, "one text here"), (2, "another text there"), (None, "one text here")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(rows, 2, 2).collect()) == [
+        (0, "one text here"), (1, "one text here"), (2, "another text there")]
+
+
 def test_long_passages_on_few_lines_go(spark):
     long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 30), ("c", 21)))
     texts = [long, f"x\n{long}\ny", f"{half}\n{other}", f"x\n{half}\n\n{other}", half, f"{half}\nz", long[4:], long[4:]]
