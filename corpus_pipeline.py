@@ -15,7 +15,7 @@ from tallyloom.llm.common import stored
 from tallyloom.llm.decision_list import keep_good
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.mixing import mix_sources
-from tallyloom.llm.pieces import decode_pieces, encode_pieces
+from tallyloom.llm.pieces import encode_and_decode
 from tallyloom.llm.simhash import drop_near_duplicates
 from tallyloom.tables import read_table
 
@@ -46,9 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document with an end id, and the text that they decode to."""
-    model = queries.piece_model()
-    encoded = docs.select("doc_id", "lang", "source", encode_pieces(F.col("text"), model).alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids"), "text": decode_pieces(F.col("ids"), model)})
+    found = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), queries.piece_model()).alias("found"))
+    return found.select("doc_id", "lang", "source", F.col("found.ids").alias("ids"), F.size("found.ids").alias("n_tokens"), F.col("found.text").alias("text"))
 
 
 STAGES = [
