@@ -91,7 +91,7 @@ def test_fail_mode_does_not_depend_on_ansi(spark, scratch):
     fields = {"year": (0, "string"), "temp": (1, "int")}
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        with pytest.raises(Exception, match="bad int for temp"):
+        with pytest.raises(Exception, match=r"bad int in field 1 \(temp\)"):
             read_whitespace_records(spark, src, fields).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
@@ -104,6 +104,6 @@ def test_delimited_records_with_strict_times(spark, scratch):
     rows = read_delimited_records(spark, good, fields).collect()
     assert [tuple(r) for r in rows] == [("1", dt.datetime(2026, 2, 1, 10, 0), 1)]
     bad = write_files(os.path.join(scratch, "bad"), {"c.log": "1|2|2026-02-01T10:00:00|x|1\n3|4|2026-02-01 10:00:00|y|1\n"})
-    with pytest.raises(Exception, match="bad timestamp_ntz for start_ts"):
+    with pytest.raises(Exception, match=r"bad timestamp_ntz in field 2 \(start_ts\)"):
         read_delimited_records(spark, bad, fields).collect()
     assert len(read_delimited_records(spark, bad, fields, on_error="drop").collect()) == 1
