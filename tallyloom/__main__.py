@@ -14,7 +14,8 @@ from tallyloom.session import build_session
 
 REPORTS = ("word_count", "word_length", "average_salary", "max_temperature", "subpatent", "track_metric",
            "heavy_callers", "extreme_day", "matrix_sum", "component_count", "shift_mask", "aes_encrypt",
-           "call_log_split", "patient_validation_split", "weather_clean_split")
+           "call_log_split", "patient_validation_split", "weather_clean_split",
+           "weekly_charts", "patient_release_csv")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("output")
     rep.add_argument("--metric", default="plays", help="track_metric: plays, shares, radio_plays, ...")
     rep.add_argument("--quarantine", help="heavy_callers, weather_clean_split: folder for set-aside rows")
+    rep.add_argument("--counts", help="patient_release_csv: folder for the numbers of released and withheld rows")
     rep.add_argument("--key-env", help="aes_encrypt: environment variable holding the key")
     qry = sub.add_parser("query", help="run a named query over a folder of tables")
     qry.add_argument("name")
@@ -53,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(reports, f"{args.job}_report", None) or getattr(reports, args.job)
     if args.job == "track_metric":
         job(spark, args.input, args.output, args.metric)
-    elif args.job in ("heavy_callers", "weather_clean_split"):
+    elif args.job in ("heavy_callers", "weather_clean_split",
+           "weekly_charts", "patient_release_csv"):
         if not args.quarantine:
             parser.error(f"{args.job} needs --quarantine")
         job(spark, args.input, args.output, args.quarantine)

@@ -67,6 +67,11 @@ QUERIES = {
     "track_plays_stream": (streams.track_plays_stream, listens.TRACK_PLAYS_SQL),
     "hourly_track_plays_stream": (streams.hourly_track_plays_stream, streams.HOURLY_TRACK_PLAYS_SQL),
     "listens_dedup_stream": (streams.listens_dedup_stream, streams.LISTENS_DEDUP_SQL),
+    "listening_sessions_stream": (streams.listening_sessions_stream, streams.LISTENING_SESSIONS_STREAM_SQL),
+    "track_recommendations": (listens.track_recommendations, None),
+    "last_radio_play_before_listen": (listens.last_radio_play_before_listen, listens.LAST_RADIO_PLAY_BEFORE_LISTEN_SQL),
+    "listening_totals": (listens.listening_totals, None),
+    "call_core_numbers": (calls.call_core_numbers, None),
     "skip_prediction": (learning.skip_prediction, None),
     # call records
     "parse_call_log": (calls.parse_call_log, calls.PARSE_CALL_LOG_SQL),

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.session import shared_dir
@@ -202,3 +202,29 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: flo
             everything = total.agg(F.sum("flow")).first()[0]
             return total.select("vertex", (F.col("flow") / F.lit(everything)).alias("score"))
     raise RanksDidNotSettle(f"page ranks did not settle within {max_rounds} rounds")
+
+
+def core_numbers(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
+    """``(vertex, core)``: the largest k for which the vertex is in a set whose members have k neighbours or more within it.
+
+    Every vertex starts with its number of neighbours. In each round it takes the largest k for which k neighbours have k or more.
+    These numbers only fall, and those that no longer change are the core numbers (Lu et al., 2016). A
+    vertex's neighbours are counted by value first, so a hub costs one row for each value. The job
+    fails rather than return numbers that have not settled.
+    """
+    shared_dir(edges.sparkSession)
+    ways = [edges.select(F.col(a).alias("vertex"), F.col(b).alias("other")) for a, b in ((src, dst), (dst, src))]
+    both = ways[0].union(ways[1])
+    links = both.where(F.col("vertex") != F.col("other")).distinct().checkpoint()
+    cores = both.select("vertex").distinct().join(links.groupBy("vertex").agg(F.count("*").alias("core")), "vertex", "left").select(
+        "vertex", F.coalesce("core", F.lit(0)).alias("core")).checkpoint()
+    for _ in range(max_rounds):
+        theirs = links.join(cores.select(F.col("vertex").alias("other"), F.col("core").alias("value")), "other")
+        counts = theirs.groupBy("vertex", "value").agg(F.count("*").alias("n"))
+        so_far = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
+        fit = counts.select("vertex", F.least("value", so_far).alias("k")).groupBy("vertex").agg(F.max("k").alias("k"))
+        following = cores.join(fit, "vertex", "left").select("vertex", F.coalesce("k", F.lit(0)).alias("core"), (F.col("core") != F.coalesce("k", F.lit(0))).alias("fell")).checkpoint()
+        cores = following.select("vertex", "core")
+        if following.where("fell").isEmpty():
+            return cores
+    raise RuntimeError(f"core numbers have not settled after {max_rounds} rounds")

@@ -232,3 +232,42 @@ def track_affinity(df: DataFrame, min_support: float = 0.01) -> DataFrame:
         F.col("way.a.track_id").alias("track_id"), F.col("way.b.track_id").alias("other_track_id"), "both_listeners",
         (both / F.col("way.a.listeners")).alias("confidence"),
         (both * users / (F.col("way.a.listeners").cast("double") * F.col("way.b.listeners"))).alias("lift"))
+
+
+def last_radio_play_before_listen(df: DataFrame) -> DataFrame:
+    """``(user_id, track_id, listened_at, radio, last_radio_at)``: each listen with its track's latest earlier radio play.
+
+    Redelivered copies count once. A track's time is cut into days. Within a day, a window sees one row for
+    each second at most; each day passes its last radio play on to the next. So a track that is on all the time is
+    spread over as many tasks as there are days.
+    """
+    shared_dir(df.sparkSession)
+    played = df.where(F.col("listened_at").isNotNull()).dropDuplicates(LISTEN_COLUMNS).select("user_id", "track_id", "listened_at", "radio")
+    on_air = F.max(F.when(_on_radio(), F.col("listened_at"))).alias("on_air")
+    moments = played.groupBy("track_id", F.to_date("listened_at").alias("day"), "listened_at").agg(on_air).checkpoint()
+
+    def latest_before(*keys: str, order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("on_air", ignorenulls=True).over(earlier)
+
+    days = moments.groupBy("track_id", "day").agg(F.max("on_air").alias("on_air")).select(
+        "track_id", "day", latest_before("track_id", order="day").alias("carried"))
+    within = moments.select("track_id", "day", "listened_at", latest_before("track_id", "day", order="listened_at").alias("same_day"))
+    found = within.join(days, ["track_id", "day"]).select("track_id", "listened_at", F.coalesce("same_day", "carried").alias("last_radio_at"))
+    # Stored, so that Spark can split the listens of a track in one second.
+    return played.join(found.checkpoint(), ["track_id", "listened_at"]).select("user_id", "track_id", "listened_at", "radio", "last_radio_at")
+
+
+def listening_totals(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Plays and estimated listeners at every level of day, radio and track: ``(grouped_by, day, radio, track_id, plays, est_listeners)``.
+
+    The log is read once, for the finest level. The seven others add up its plays and merge its sketches of listeners.
+    """
+    levels = ["day", "radio", "track_id"]
+    finest = df.groupBy(F.to_date("listened_at").alias("day"), "radio", "track_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+    chosen = F.explode(F.array(*[F.array(*[F.lit(c) for i, c in enumerate(levels) if n >> i & 1]).cast("array<string>") for n in range(8)]))
+    rows = finest.select(chosen.alias("grouped_by"), *levels, "plays", "sketch")
+    kept = [F.when(F.array_contains("grouped_by", c), F.col(c)).alias(c) for c in levels]
+    return rows.select("grouped_by", *kept, "plays", "sketch").groupBy("grouped_by", *levels).agg(
+        F.sum("plays").alias("plays"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est_listeners"))

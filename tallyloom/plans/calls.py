@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import calls as ops
-from tallyloom.operators.graph import clustering, connected_components, page_rank
+from tallyloom.operators.graph import clustering, connected_components, core_numbers, page_rank
 from tallyloom.tables import read_table, spread_if_set
 
 
@@ -127,6 +127,12 @@ _REASON = """CASE WHEN n <> 5 THEN 'field_count' WHEN caller = '' THEN 'empty_ca
                   WHEN callee = '' THEN 'empty_callee' WHEN start_ts IS NULL THEN 'bad_start'
                   WHEN end_ts IS NULL THEN 'bad_end' WHEN long_distance IS NULL THEN 'bad_flag' END"""
 
+
+def call_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep in the call network each number sits: ``(phone, core)``."""
+    return core_numbers(ops.call_edges(_calls(spark, folder)), "src", "dst").withColumnRenamed("vertex", "phone")
+
+
 VALID_CALLS_SQL = f"""
 (SELECT file_name, caller, callee, start_ts, end_ts, long_distance FROM {PARSED_CALLS_SQL}
  WHERE ({_REASON}) IS NULL)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import listens as ops
+from tallyloom.operators.recommend import track_recommendations as recommend
 from tallyloom.operators.merge import merge_track_metrics, read_track_metrics
 from tallyloom.session import fresh_dir
 from tallyloom.tables import read_table, write_table
@@ -102,6 +103,21 @@ def track_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.track_affinity(_listens(spark, folder))
 
 
+def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten tracks for each user that they haven't heard and would probably like."""
+    return recommend(_listens(spark, folder))
+
+
+def last_radio_play_before_listen(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listen with the time at which its track was last on radio before."""
+    return ops.last_radio_play_before_listen(_listens(spark, folder))
+
+
+def listening_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by day, radio and track, at every level of detail."""
+    return ops.listening_totals(_listens(spark, folder))
+
+
 # Expected-result SQL (DuckDB dialect) stating what the queries above return.
 TRACK_PLAYS_SQL = "SELECT track_id, count(*) AS plays FROM listens GROUP BY track_id"
 
@@ -193,3 +209,9 @@ p AS (SELECT a.track_id, b.track_id AS other_track_id, count(*) AS both_listener
       GROUP BY 1, 2 HAVING 100 * count(*) >= (SELECT users FROM u))
 SELECT p.track_id, other_track_id, both_listeners, both_listeners / a.n AS confidence, both_listeners / a.n / (b.n / users) AS lift
 FROM p JOIN t a ON a.track_id = p.track_id JOIN t b ON b.track_id = other_track_id, u"""
+
+LAST_RADIO_PLAY_BEFORE_LISTEN_SQL = """
+WITH l AS (SELECT DISTINCT * FROM listens WHERE listened_at IS NOT NULL),
+r AS (SELECT DISTINCT track_id, listened_at AS at FROM l WHERE radio = 1)
+SELECT user_id, l.track_id, listened_at, radio, r.at AS last_radio_at
+FROM l ASOF LEFT JOIN r ON l.track_id = r.track_id AND l.listened_at > r.at"""

@@ -22,6 +22,8 @@ WEATHER_FIELDS = {"station_id": (0, "string"), "obs_date": (1, "string"), "tmax"
                   "tmin": (6, "double")}
 LISTEN_FIELDS = {"user_id": (0, "long?"), "track_id": (1, "long"), "shared": (2, "int?"), "radio": (3, "int?"),
                  "skipped": (4, "int?")}
+# The log with times, as it is collected.
+TIMED_LISTEN_FIELDS = LISTEN_FIELDS | {"listened_at": (5, "timestamp_ntz?"), "received_at": (6, "timestamp_ntz")}
 PATIENT_FIELDS = patients.PATIENT_COLUMNS
 
 LISTEN_METRICS = {
@@ -71,6 +73,12 @@ def track_metric_report(spark: SparkSession, source: str, output: str, metric: s
     sinks.write_key_value_text(LISTEN_METRICS[metric](rows), output, "track_id", metric)
 
 
+def weekly_charts_report(spark: SparkSession, source: str, output: str) -> None:
+    """A Parquet table of weekly charts from ``user|track|shared|radio|skipped|listened_at|received_at`` lines."""
+    rows = src.read_delimited_records(spark, source, TIMED_LISTEN_FIELDS, sep="|")
+    listens.weekly_track_charts(rows).write.mode("errorifexists").parquet(output)
+
+
 def heavy_callers_report(spark: SparkSession, source: str, output: str, quarantine: str,
                          min_minutes: int = 60) -> None:
     """``caller TAB total_minutes`` for callers reaching ``min_minutes``; bad lines to ``quarantine``."""
@@ -113,6 +121,14 @@ def aes_encrypt_report(spark: SparkSession, source: str, output: str, key: bytes
     sinks.write_delimited_records(patients.aes_encrypt_columns(rows, key), output)
 
 
+def patient_release_csv(spark: SparkSession, source: str, output: str, counts: str) -> None:
+    """Patient CSV files made fit to share, as CSV with a header; how many rows went out and were withheld to ``counts``."""
+    sinks.require_new_folders(spark, output, counts)
+    rows = patients.patient_records_clean(src.read_header_csv(spark, source, PATIENT_FIELDS))
+    sinks.write_delimited_records(patients.patient_release(rows), output, header=True)
+    sinks.write_value_text(patients.patient_release_report(rows), counts)
+
+
 def call_log_split(spark: SparkSession, source: str, output: str) -> None:
     """Typed valid calls and quarantined lines of call-log files, written in one pass."""
     parsed = calls.parse_call_lines(src.read_text_lines(spark, source, with_file=True))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.calls import LONG_DISTANCE_MINUTES_PER_CALLER_SQL
+from tallyloom.plans.listens import LISTENING_SESSIONS_SQL
 from tallyloom.session import fresh_dir
 from tallyloom.streaming import jobs
 from tallyloom.streaming.common import table_stream
@@ -42,6 +43,16 @@ def listens_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_clean_listens(spark, f"{base}/clean")
 
 
+def listening_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished listening sessions delivered from the streamed listening log, those still open at its end included."""
+    base = fresh_dir(spark, "listening-sessions-stream")
+    for moment in ("1970-01-01 00:00:00", jobs.LAST_MOMENT):
+        jobs.write_marker(spark, f"{base}/markers", moment)
+        jobs.listening_sessions_job(table_stream(spark, _table(folder, "listens")), f"{base}/markers", f"{base}/sessions",
+                                    f"{base}/late", f"{base}/checkpoint")
+    return jobs.read_finished_sessions(spark, f"{base}/sessions")
+
+
 def long_distance_minutes_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Long-distance minutes per caller maintained from streamed call lines."""
     base = fresh_dir(spark, "long-distance-minutes-stream")
@@ -81,3 +92,5 @@ UNION ALL
 SELECT station_id, obs_date AS date, 'Cold day' AS label FROM weather_daily
 WHERE NOT lower(tmin::VARCHAR) LIKE '%nan' AND tmin <= 10"""
 
+LISTENING_SESSIONS_STREAM_SQL = LISTENING_SESSIONS_SQL.replace(
+    "AND listened_at IS NOT NULL)", "AND received_at <= listened_at + INTERVAL 2 HOUR)")

@@ -95,15 +95,16 @@ def read_delimited_records(spark: SparkSession, path: str | Sequence[str], field
     return _records(lines, parts, fields, on_error, keep)
 
 
-def read_header_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Comma-separated text columns; the header line of each file stays out of the data.
 
-    Quoted commas and doubled quotes are honoured, values are kept exactly (no trimming, no type inference)
+    Quoted commas, doubled quotes and line breaks within quotes are honoured. With line breaks, one task reads
+    a whole file; ``line_breaks=False`` lets large files without them be split. Values are kept exactly (no trimming, no type inference)
     and empty fields become null.  Header lines repeated inside a file (files joined
     together) are dropped too.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    df = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+    df = (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
     return df.where(~is_header_row(list(columns)))
 

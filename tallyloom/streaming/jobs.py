@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import tokens
-from tallyloom.functions.time import wall_clock_hour
+from tallyloom.functions.time import wall_clock_hour, wall_clock_seconds
 from tallyloom.functions.weather import COLD_DAY, HOT_DAY
 from tallyloom.operators.calls import long_distance_call_minutes, parse_call_lines, quarantined_lines, valid_calls
 from tallyloom.operators.weather import label_extreme_days
@@ -147,3 +147,52 @@ def extreme_day_alerts_job(daily: DataFrame, table: str, checkpoint: str,
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     """All alerts emitted so far."""
     return spark.read.parquet(table).select("station_id", "date", "label")
+
+
+# Finished listening sessions.
+LAST_MOMENT = "9999-12-31 00:00:00"
+
+
+def write_marker(spark: SparkSession, markers: str, at: str) -> None:
+    """Add a row without a user to ``markers``, which only moves the stream's clock on to ``at``."""
+    marker = spark.range(1).select(*[F.lit(at if c.endswith("_at") else None).cast(t).alias(c) for c, t in (x.split() for x in LISTEN_SCHEMA.split(", "))])
+    marker.write.mode("append").parquet(markers)
+
+
+def listening_sessions_job(listens: DataFrame, markers: str, table: str, late: str, checkpoint: str,
+                           gap_minutes: int = 30, allowed_lateness_seconds: int = 2 * 3600) -> None:
+    """Append every session to ``table`` once, when no on-time listen can prolong it any more; count late rows in ``late``.
+
+    Listens come in the order in which they were received. The open sessions, each with its distinct
+    listens, are the state of the stream; the watermark follows the latest listen at the distance of the allowed lateness. ``markers`` is
+    a folder written by :func:`write_marker`: one at ``LAST_MOMENT`` closes the sessions still open at the end of the log.
+    """
+    spark = listens.sparkSession
+    last = F.col("listened_at") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+    on_time = F.coalesce(F.col("received_at") <= last, F.lit(False))
+    known = listens.where(F.col("user_id").isNotNull() & F.col("listened_at").isNotNull())
+
+    def count_late(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.agg(F.count("*").alias("late_rows")), late, batch_id)
+    run_available(known.where(~on_time), f"{checkpoint}/late", count_late)
+
+    clock = spark.readStream.schema(LISTEN_SCHEMA).parquet(markers)
+    # A timestamp made of the wall-clock seconds, so the session's time zone doesn't matter.
+    moved = known.where(on_time).select(*LISTEN_COLUMNS).union(clock.select(*LISTEN_COLUMNS)).withColumn(
+        "happened", F.timestamp_seconds(wall_clock_seconds(F.col("listened_at")))).withWatermark("happened", f"{allowed_lateness_seconds} seconds")
+    # Half a second more, so that a listen after exactly the gap still belongs.
+    window = F.session_window("happened", f"{gap_minutes * 60_000 + 500} milliseconds")
+    sessions = moved.groupBy(window, "user_id").agg(F.collect_set(F.struct(*LISTEN_COLUMNS)).alias("listens"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        skips = F.aggregate("listens", F.lit(0).cast("long"), lambda n, x: n + F.coalesce(x["skipped"], F.lit(0)))
+        rows = batch.where(F.col("user_id").isNotNull()).select(
+            "user_id", F.array_min("listens.listened_at").alias("session_start"), F.array_max("listens.listened_at").alias("session_end"),
+            F.size("listens").cast("long").alias("plays"), F.size(F.array_distinct("listens.track_id")).cast("long").alias("tracks"), skips.alias("skips"))
+        write_batch_partition(rows, table, batch_id)
+    run_available(sessions, f"{checkpoint}/sessions", deliver)
+
+
+def read_finished_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """All sessions delivered so far."""
+    return spark.read.parquet(table).drop("batch_id")
