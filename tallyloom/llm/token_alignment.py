@@ -111,7 +111,7 @@ class Aligner:
     ids that end together, as ``a << 32 | b``.
     """
 
-    def __init__(self, definition: str, model: bytes, cached: int = 600_000):
+    def __init__(self, definition: str, model: bytes, cached: int = 400_000):
         tokens = byte_level_tokens(definition)
         self.first = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
         self.second = library = sentencepiece.SentencePieceProcessor(model_proto=model)
