@@ -41,7 +41,7 @@ TEXTS_AT_ONCE = 1024
 PARTS_AT_ONCE = 500
 # The byte-level tokenizer's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile("[ \n]*[^ \n]+|[ \n]+")
 OTHER_WHITE = re.compile("[^\\S \n]")
 BORDERS = re.compile(f"(?<=[^{WHITE}])(?=[ \n])")  # the same parts where other white space occurs
