@@ -9,78 +9,239 @@ both are smoothed alike, so a difference comes from the texts and not from the a
 A text's own words are left out of the counts that predict it. Otherwise each target text
 would resemble the target merely because its rare words are in there.
 
-Counts are Spark tables that grow with the corpus. 64-bit hashes stand for words and pairs.
-Entries that hold a large share of all words are few; they are broadcast, so that neither a
-frequent word nor a frequent pair gathers its rows in one task.
+Each distinct pair of a text is shuffled once, to a bucket that holds all pairs ending in the
+same word, so the bucket knows both the pair's and the word's count. The number of buckets grows
+with the corpus. Words and pairs too frequent for one bucket are counted first; there are at most
+``FREQUENT`` of each, and every task gets their counts. 64-bit hashes stand for words and pairs.
+
+Null and empty texts have no tokens and losses of 0. Long texts are one piece of work for a task,
+so the longest text must fit in its memory some ten times over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.common import Memo, stored, words_of
 
-START = 0  # what the first word of a text follows
+START = np.uint64(0)  # what the first word of a text follows
 PRIOR = 20.0
-TEXTS_AT_ONCE = 256
-FREQUENT = 1 << 20  # entries with at least this fraction of all words are broadcast, so there are no more than this
+FREQUENT = 1 << 20  # only entries with at least this fraction of all words count as frequent, so there are no more than this
+BUCKET_WORDS = 1 << 20  # words for each bucket; entries of fewer than an eighth of that are never frequent
+PART_BYTES = 2 << 20
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+COUNTS = ["own", "all", "last_own", "last_all"]
+PACKED = ["word", "pair", "text", "n", "n_word", "ends"]
 
 
-def text_pairs(texts: DataFrame) -> DataFrame:
-    """Each text's distinct word pairs, from rows ``(text_key, own, text)`` with the text as binary.
+class Words(NamedTuple):
+    """The words of some texts: ``key``, ``own`` and ``size`` by text, the other arrays by word."""
+
+    key: np.ndarray
+    own: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    last: np.ndarray
+
+
+class Totals(NamedTuple):
+    """Counts in the target and in all texts, ``n x 2``, by sorted hash; ``last`` counts texts that end there."""
+
+    key: np.ndarray
+    count: np.ndarray
+    last: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position of each key, and whether it is there at all."""
+        if not len(self.key):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        return at, self.key[at] == keys
+
+
+class Models(NamedTuple):
+    """What both models share: corpus size and number of texts (target, all), vocabulary size, frequent entries."""
+
+    size: np.ndarray
+    texts: np.ndarray
+    n_words: int
+    words: Totals
+    pairs: Totals
+
+    @property
+    def scale(self) -> np.ndarray:
+        return np.array([1.0, self.size[0] / self.size[1]])
+
+    def follows(self, previous: np.ndarray) -> np.ndarray:
+        """Log of the smoothed count of what a word follows."""
+        return np.log(previous * self.scale + PRIOR)
+
+    def meets(self, pair: np.ndarray, word: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """Log of the smoothed count of a pair; unseen pairs fall back on the word's own frequency."""
+        single = (word * self.scale + 0.5) / ((self.size - left_out) * self.scale + 0.5 * self.n_words)
+        return np.log(pair * self.scale + PRIOR * single)
+
+
+def _both(n: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Counts as they add to the target and to all texts."""
+    return np.stack([n * own, n], 1).astype(np.float64)
+
+
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(at, values[:, c], size) for c in (0, 1)], 1).astype(np.float64)
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
-    ``n`` is how often the text has the pair, ``n_previous`` and ``n_word`` how often it has
-    either word in that place, and ``n_text`` its number of words.
-    """
+
+def _widen(rows: list[bytes], counts: list[int]) -> np.ndarray:
+    """The numbers in ``rows`` one after another; ``counts`` says how many each row holds."""
+    wide = np.zeros((sum(counts), 8), np.uint8)
+    at = 0
+    for row, count in zip(rows, counts):
+        wide[at:at + count, :len(row) // count] = np.frombuffer(row, np.uint8).reshape(count, -1)
+        at += count
+    return wide.view("<u8").ravel()
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """Split texts from rows ``(text_key, own, text)``, a few megabytes at a time."""
+    hashes = Memo(xxhash.xxh64_intdigest)
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(), dtype=np.int64)
+        part = ends // PART_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ends)]
+        for low, high in zip(edges, edges[1:]):
+            key, own, text = batch.slice(low, high - low).columns
+            split = [(x or b"").split() for x in text.to_pylist()]
+            size = np.array([len(x) for x in split], np.int64)
+            word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, size.sum())
+            if not len(word):
+                continue
+            after = np.cumsum(size)[size > 0]
+            last = np.zeros(len(word), np.int64)
+            last[after - 1] = 1
+            previous = np.r_[START, word[:-1]]
+            previous[after - size[size > 0]] = START
+            yield Words(key.to_numpy(), own.to_numpy().astype(np.int64), size, np.repeat(np.arange(len(size)), size),
+                        word, previous * MIX[1] + word, last)
+
+
+def _frequent(texts: DataFrame, pairs_of: Totals | None = None) -> tuple[Totals, np.ndarray, int]:
+    """Frequent words, or frequent pairs ending in the words ``pairs_of``; then the sums of all counts, and how many entries there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Memo(xxhash.xxh64_intdigest)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                split = [(x or b"").split() for x in part.column(2).to_pylist()]
-                sizes = np.array([len(x) for x in split], np.int64)
-                word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, sizes.sum())
-                if not len(word):
-                    continue
-                previous = np.r_[np.uint64(START), word[:-1]]
-                previous[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                salt = text.astype(np.uint64) * MIX[0]
-                _, first, n = np.unique((previous * MIX[1] + word) ^ salt, return_index=True, return_counts=True)
-                in_place = []
-                for words in (previous, word):
-                    _, where, times = np.unique(words ^ salt, return_inverse=True, return_counts=True)
-                    in_place.append(times[where[first]])
-                text = text[first]
-                yield pa.record_batch({
-                    "text_key": part.column(0).take(pa.array(text)), "own": part.column(1).take(pa.array(text)),
-                    "previous": previous[first].view(np.int64), "word": word[first].view(np.int64), "n": n.astype(np.int32),
-                    "n_previous": in_place[0].astype(np.int32), "n_word": in_place[1].astype(np.int32), "n_text": sizes[text].astype(np.int32)})
-
-    return texts.mapInArrow(count, "text_key long, own int, previous long, word long, n int, n_previous int, n_word int, n_text int")
-
-
-def _join_counts(rows: DataFrame, counts: DataFrame, key: str, weight: str, total: int) -> DataFrame:
-    """Inner join on ``key``: the frequent entries of ``counts`` by broadcast, the others by shuffle."""
-    frequent = F.col(weight) * F.lit(float(FREQUENT)) >= F.lit(float(total))
-    often = F.broadcast(counts.where(frequent))
-    rest = rows.join(F.broadcast(counts.where(frequent).select(key)), key, "left_anti")
-    return rows.join(often, key).unionByName(rest.join(counts.where(~frequent), key))
-
-
-def _loss(pair: Column, previous: Column, word: Column, total: Column, scale: float, n_words: int) -> Column:
-    """Loss in nats of a word after another one; unseen pairs fall back on the word's own frequency."""
-    single = (word * scale + 0.5) / (total * scale + 0.5 * n_words)
-    return -F.log((pair * scale + PRIOR * single) / (previous * scale + PRIOR))
+        for part in _words(batches):
+            keys, chosen = (part.word, slice(None)) if pairs_of is None else (part.pair, pairs_of.find(part.word)[1])
+            names, at = np.unique(keys[chosen], return_inverse=True)
+            own, last = part.own[part.text][chosen], part.last[chosen]
+            sums = [np.bincount(at, x, len(names)).astype(np.int64) for x in (own, np.ones(len(at)), own * last, last)]
+            yield pa.record_batch([pa.array(x) for x in (names.view(np.int64), *sums)], ["key", *COUNTS])
+
+    sums = texts.mapInArrow(count, "key long, " + ", ".join(f"{c} long" for c in COUNTS)).groupBy("key").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    often = F.when(F.col("all") >= BUCKET_WORDS // 8, F.col("key")).alias("key")  # all others become one row
+    rows = stored(sums.groupBy(often).agg(F.count("*").alias("entries"), *[F.sum(c).alias(c) for c in COUNTS]), "frequent-entries")
+    entries, *totals = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("entries", *COUNTS)]).first()
+    found = rows.where(F.col("key").isNotNull() & (F.col("all") * F.lit(float(FREQUENT)) >= F.lit(float(totals[1])))).toArrow()
+    key = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    own, all_, last_own, last_all = (found[c].to_numpy()[order].astype(np.float64) for c in COUNTS)
+    return Totals(key[order], np.stack([own, all_], 1), np.stack([last_own, last_all], 1)), np.array(totals, np.float64), entries
+
+
+def _pack(texts: DataFrame, models: Models, buckets: int) -> DataFrame:
+    """Each text's distinct pairs by bucket, as arrays, and what frequent entries alone add to its losses."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _words(batches):
+            salt = part.text.astype(np.uint64) * MIX[0]
+            _, first, at, times = np.unique(part.word ^ salt, return_index=True, return_inverse=True, return_counts=True)
+            ends = np.bincount(at, part.last, len(first)).astype(np.int64)
+            text, n_texts = part.text[first], len(part.key)
+            where, often = models.words.find(part.word[first])
+            left = times - ends
+            previous = (models.words.count - models.words.last)[where[often]] - _both(left, part.own[text])[often]
+            known = _sums(text[often], models.follows(previous) * left[often, None], n_texts)
+            known += models.follows(models.texts - _both(np.ones(n_texts), part.own)) * (part.size > 0)[:, None]
+
+            _, chosen, n = np.unique(part.pair ^ salt, return_index=True, return_counts=True)
+            entry = {"word": part.word[chosen], "pair": part.pair[chosen], "text": part.text[chosen], "n": n,
+                     "n_word": times[at[chosen]], "ends": ends[at[chosen]]}
+            pair_at, settled = models.pairs.find(entry["pair"])
+            word_at, often = models.words.find(entry["word"])
+            text, own = entry["text"][settled], part.own[entry["text"][settled]]
+            met = models.meets(models.pairs.count[pair_at[settled]] - _both(n[settled], own),
+                               models.words.count[word_at[settled]] - _both(entry["n_word"][settled], own), _both(part.size[text], own))
+            known -= _sums(text, met * n[settled, None], n_texts)
+
+            route = np.where(often, entry["pair"], entry["word"]) * MIX[0] >> np.uint64(20)
+            bucket = (route % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((entry["word"], bucket))
+            order = order[~settled[order]]
+            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if len(order) else [0]
+            rows = [{"bucket": int(part.key[0] % buckets), "keys": part.key.tobytes(), "sizes": part.size.tobytes(), "known": known.tobytes()}]
+            for low, high in zip(edges, edges[1:]):
+                here = order[low:high]
+                used, text = np.unique(entry["text"][here], return_inverse=True)
+                row = {name: _narrow(text if name == "text" else entry[name][here]) for name in PACKED}
+                row["pair"] = _narrow(entry["pair"][here] >> np.uint64(16))  # enough to tell the pairs of one word apart
+                rows.append({"bucket": int(bucket[here[0]]), "keys": part.key[used].tobytes(),
+                             "sizes": _narrow(part.size[used] * 2 + part.own[used]), **row,
+                             "entries": high - low})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    names = ["keys", "sizes", "known", *PACKED]
+    schema = pa.schema([("bucket", pa.int64()), ("entries", pa.int32()), *[(name, pa.binary()) for name in names]])
+    return texts.mapInArrow(pack, "bucket long, entries int, " + ", ".join(f"{name} binary" for name in names))
+
+
+def _bucket_losses(models: Models, group: pa.Table) -> pa.Table:
+    """Summed losses by text from one bucket: ``(text_key, n, target, background)``."""
+    known = group.filter(pc.is_valid(group["known"]))
+    packed = group.filter(pc.is_null(group["known"]))
+
+    def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+    n_texts, entries = [len(x) // 8 for x in packed["keys"].to_pylist()], packed["entries"].to_pylist()
+    keys, sizes = joined(packed, "keys", np.int64), _widen(packed["sizes"].to_pylist(), n_texts).view(np.int64)
+    size, own = sizes >> 1, sizes & 1
+    word, pair = (_widen(packed[name].to_pylist(), entries) for name in PACKED[:2])
+    text, n, n_word, ends = (_widen(packed[name].to_pylist(), entries).view(np.int64) for name in PACKED[2:])
+    text = text + np.repeat(np.cumsum([0, *n_texts])[:-1].astype(np.int64), entries)
+
+    names, word_at = np.unique(word, return_inverse=True)
+    _, first = np.unique(word_at * max(1, len(keys)) + text, return_index=True)  # a text's word, once
+    count = _sums(word_at[first], _both(n_word[first], own[text[first]]), len(names))
+    left = n_word - ends
+    previous = _sums(word_at[first], _both(left[first], own[text[first]]), len(names))
+    where, often = models.words.find(names)
+    count[often] = models.words.count[where[often]]
+    first = first[~often[word_at[first]]]  # what follows frequent words is in the known part
+    own_first = own[text[first]]
+    follows = models.follows(previous[word_at[first]] - _both(left[first], own_first)) * left[first, None]
+    _, pair_at = np.unique(word * MIX[1] ^ pair, return_inverse=True)
+    pairs = _sums(pair_at, _both(n, own[text]), len(pair))
+    met = models.meets(pairs[pair_at] - _both(n, own[text]), count[word_at] - _both(n_word, own[text]), _both(size[text], own[text]))
+    losses = _sums(text[first], follows, len(keys)) - _sums(text, met * n[:, None], len(keys))
+
+    losses = np.r_[losses, joined(known, "known", np.float64).reshape(-1, 2)]
+    tokens = np.r_[np.zeros(len(keys), np.int64), joined(known, "sizes", np.int64)]
+    return pa.table({"text_key": np.r_[keys, joined(known, "keys", np.int64)], "n": tokens, "target": losses[:, 0], "background": losses[:, 1]})
 
 
 def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,24 +254,14 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     body = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     key = F.xxhash64("id", "text").alias("text_key")  # equal rows share a key, which leaves their mean losses as they are
     texts = body.join(ids, "id", "left").select(key, F.coalesce("own", F.lit(0)).alias("own"), F.col("text").cast("binary").alias("text"))
-    found = text_pairs(texts)
-
-    pairs = stored(found.groupBy("previous", "word").agg(
-        F.sum(F.col("n") * F.col("own")).alias("pair_own"), F.sum("n").alias("pair_all")), "word-pairs")
-    words, previous = (stored(pairs.groupBy(c).agg(F.sum("pair_own").alias(f"{c}_own"), F.sum("pair_all").alias(f"{c}_all")), f"{c}-counts")
-                       for c in ("word", "previous"))
-    n_words, own, all_ = words.agg(F.count("*"), F.coalesce(F.sum("word_own"), F.lit(0)), F.coalesce(F.sum("word_all"), F.lit(0))).first()
-    counts = _join_counts(_join_counts(pairs, words, "word", "word_all", all_), previous, "previous", "previous_all", all_)
-    pair = F.xxhash64("previous", "word").alias("pair")
-    counts = stored(counts.select(pair, *[f"{c}_{k}" for c in ("pair", "previous", "word") for k in ("own", "all")]), "pair-counts")
-
-    met = _join_counts(found.select("text_key", "own", pair, "n", "n_previous", "n_word", "n_text"), counts, "pair", "pair_all", all_)
-    parts = [("pair", "n"), ("previous", "n_previous"), ("word", "n_word")]
-    target_loss = _loss(*[F.col(f"{c}_own") - F.col(n) * F.col("own") for c, n in parts],
-                        F.lit(own) - F.col("n_text") * F.col("own"), 1.0, n_words)
-    background_loss = _loss(*[F.col(f"{c}_all") - F.col(n) for c, n in parts], F.lit(all_) - F.col("n_text"), own / max(1, all_), n_words)
-    sums = met.groupBy("text_key").agg(*[(F.sum(F.col("n") * loss) / F.sum("n")).alias(name) for name, loss in
-                                         (("target_loss", target_loss), ("background_loss", background_loss))])
+
+    words, totals, n_words = _frequent(texts)
+    none = Totals(np.zeros(0, np.uint64), np.zeros((0, 2)), np.zeros((0, 2)))
+    pairs = _frequent(texts, words)[0] if len(words.key) else none
+    models = Models(np.maximum(totals[:2], [0, 1]), totals[2:], n_words, words, pairs)
+    packed = _pack(texts, models, 1 + int(totals[1]) // BUCKET_WORDS)
+    losses = packed.groupBy("bucket").applyInArrow(lambda group: _bucket_losses(models, group), "text_key long, n long, target double, background double")
+    sums = losses.groupBy("text_key").agg(*[(F.sum(c) / F.greatest(F.sum("n"), F.lit(1))).alias(f"{c}_loss") for c in ("target", "background")])
     sizes = body.select(F.col("id").alias(id_col), key, F.size(words_of("text")).cast("long").alias("n_tokens"))
     return sizes.join(stored(sums, "text-losses"), "text_key", "left").select(
         id_col, "n_tokens", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("target_loss", "background_loss")])

@@ -226,9 +226,10 @@ def plain_losses(texts, target, i):
     return result
 
 
-@pytest.mark.parametrize("frequent", [1, 20, 1 << 20])
-def test_domain_losses_equal_plain_counts(spark, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "bucket_words"), [(1, 8), (4, 8), (20, 40), (1 << 20, 8), (1 << 20, 1 << 21)])
+def test_domain_losses_equal_plain_counts(spark, monkeypatch, frequent, bucket_words):
     monkeypatch.setattr(domain_score, "FREQUENT", frequent)
+    monkeypatch.setattr(domain_score, "BUCKET_WORDS", bucket_words)
     texts = ["red blue red blue"] * 5 + ["green grey green grey"] * 20 + [None, "red blue", "green  grey\n", "unknown"]
     target = spark.createDataFrame([(i,) for i in [*range(5), 0, None]], "doc_id long")
     found = {r.doc_id: r for r in domain_score.domain_losses(table(spark, texts), target).collect()}
@@ -244,3 +245,9 @@ def test_domain_losses_tell_rare_words_apart(spark):
     target = spark.createDataFrame([(i,) for i in (0, 1, 8, 9)], "doc_id long")
     found = {r.doc_id: r.target_loss - r.background_loss for r in domain_score.domain_losses(table(spark, texts), target).collect()}
     assert found[11] < 0 < found[15]
+
+
+def test_domain_losses_of_empty_tables(spark):
+    docs, target = table(spark, ["a b"]), spark.createDataFrame([(0,)], "doc_id long")
+    assert domain_score.domain_losses(docs.limit(0), target).collect() == []
+    assert [r.n_tokens for r in domain_score.domain_losses(docs, target.limit(0)).collect()] == [2]
