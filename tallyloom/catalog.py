@@ -30,6 +30,7 @@ QUERIES = {
     "file_keywords": (text.file_keywords, text.FILE_KEYWORDS_SQL),
     "inverted_index": (text.inverted_index, text.INVERTED_INDEX_SQL),
     "word_collocations": (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
+    "misspelled_words": (text.misspelled_words, None),
     "word_count_stream": (streams.word_count_stream, text.WORD_COUNT_SQL),
     # salaries, temperatures, patents
     "average_salary": (records.average_salary, records.AVERAGE_SALARY_SQL),

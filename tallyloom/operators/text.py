@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import code_point_length, terms, tokens, utf16_length
@@ -132,3 +132,39 @@ def word_collocations(df: DataFrame, text: str, min_count: int = 5) -> DataFrame
     expected = F.col("as_first").cast("double") * F.col("as_second")
     return (counts.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second")
             .select("first", "second", "n", F.log(F.col("n") * F.lit(float(total)) / expected).alias("pmi")))
+
+
+def _shortened(word: str) -> Column:
+    """The word itself and every form with one character left out: ``(form, place, gone)``, the last two null for the word."""
+    cut = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.struct(
+        F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))).alias("form"),
+        i.alias("place"), F.substring(word, i, F.lit(1)).alias("gone")))
+    whole = F.struct(F.col(word).alias("form"), F.lit(None).cast("int").alias("place"), F.lit(None).cast("string").alias("gone"))
+    return F.concat(F.array(whole), cut)
+
+
+def misspelled_words(df: DataFrame, text: str, factor: int = 100, min_length: int = 4) -> DataFrame:
+    """``(word, n, suggestion, suggestion_n)``: terms one typing error away from one at least ``factor`` times as frequent.
+
+    An error inserts, deletes or replaces a character, or swaps two neighbours. Words that close
+    become equal when at most one character is left out of each, so they meet in a join on these
+    forms, and the places and characters left out tell which error it was. Only terms with
+    ``factor`` or more uses can be suggestions, which keeps one side of the join short. Forms are
+    made only of terms about as long as a possible suggestion, so one huge token costs nothing.
+    """
+    if factor < 1:
+        raise ValueError("factor must be at least 1")
+    shared_dir(df.sparkSession)
+    counts = (df.select(F.explode(terms(text)).alias("word")).where(F.length("word") >= min_length)
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    often = counts.where(F.col("n") >= factor)
+    lengths = often.select(F.explode(F.sequence(F.length("word") - 1, F.length("word") + 1)).alias("length")).distinct()
+    rare = counts.join(lengths, F.length("word") == F.col("length"), "left_semi").select("word", "n", F.inline(_shortened("word")))
+    right = often.select(F.col("word").alias("suggestion"), F.col("n").alias("suggestion_n"), F.inline(_shortened("word")))
+    right = right.withColumnsRenamed({"place": "right_place", "gone": "right_gone"})
+    apart = F.col("place") - F.col("right_place")
+    one_error = apart.isNull() & (F.col("word") != F.col("suggestion")) | (apart == 0) & (F.col("gone") != F.col("right_gone")) \
+        | (F.abs(apart) == 1) & (F.col("gone") == F.col("right_gone")) & (F.col("word") != F.col("suggestion"))
+    found = rare.join(right, "form").where((F.col("suggestion_n") >= F.col("n") * factor) & one_error)
+    best = F.min(F.struct((-F.col("suggestion_n")).alias("order"), "suggestion", "suggestion_n")).alias("best")
+    return found.groupBy("word", "n").agg(best).select("word", "n", "best.suggestion", "best.suggestion_n")

@@ -93,6 +93,11 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_collocations(_corpus(spark, folder), "line")
 
 
+def misspelled_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus terms that look like a typing error of a term at least a hundred times as frequent."""
+    return ops.misspelled_words(_corpus(spark, folder), "line")
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their names) stating what the
 # queries above return; the test suite compares each query with its statement.
 _CORPUS_TOKENS = r"""(SELECT file_name, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word

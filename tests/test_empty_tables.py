@@ -10,7 +10,7 @@ from tallyloom.tables import read_table
 READS = {
     "listens": ["weekly_track_charts", "listening_sessions", "listener_retention", "track_affinity"],
     "call_log": ["peak_concurrent_calls", "cloned_number_suspects", "call_graph_pagerank", "call_graph_clustering"],
-    "corpus_lines": ["file_keywords", "inverted_index", "word_collocations", "heavy_hitter_words"],
+    "corpus_lines": ["file_keywords", "inverted_index", "word_collocations", "misspelled_words", "heavy_hitter_words"],
     "salary_records": ["salary_outliers"],
     "temp_readings": ["yearly_temperature_anomaly"],
     "weather_daily": ["station_daily_series"],

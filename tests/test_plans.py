@@ -9,7 +9,7 @@ from tallyloom.catalog import QUERIES
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 RUNS_JOBS = {"track_metrics_merge", "skip_prediction", "heavy_hitter_words", "component_count",
              "component_members", "component_sizes", "call_graph_components", "call_graph_clustering", "call_graph_pagerank",
-             "patient_identity_groups", "track_affinity", "listening_sessions", "file_keywords", "word_collocations",
+             "patient_identity_groups", "track_affinity", "listening_sessions", "file_keywords", "word_collocations", "misspelled_words",
              "weekly_track_charts", "inverted_index", "station_daily_series"} | {n for n in QUERIES if n.endswith("_stream")}
 NO_SHUFFLE = ["corpus_tokens", "extreme_day_labels", "parse_call_log", "long_distance_call_minutes",
               "negative_duration_calls", "patient_records_clean", "shift_mask_patients", "shift_unmask_patients",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,27 @@ def test_terms_keywords_and_index(spark):
     pairs = {(r.first, r.second): r.n for r in text.word_collocations(df, "line", min_count=1).collect()}
     assert pairs == {("the", "cat"): 2, ("cat", "the"): 1, ("the", "dog's"): 1}
     assert text.word_collocations(df.limit(0), "line").collect() == text.file_keywords(df.limit(0), "line").collect() == []
+
+
+def one_error_apart(a, b):
+    """Whether one insertion, deletion, replacement or swap of neighbours turns ``a`` into ``b``."""
+    letters = set(b)
+    cuts = [(a[:i], a[i:]) for i in range(len(a) + 1)]
+    forms = {x + y[1:] for x, y in cuts if y} | {x + c + y for x, y in cuts for c in letters}
+    forms |= {x + c + y[1:] for x, y in cuts if y for c in letters} | {x + y[1] + y[0] + y[2:] for x, y in cuts if len(y) > 1}
+    return a != b and b in forms
+
+
+def test_misspelled_words_equal_a_comparison_of_all_pairs(spark):
+    # Made-up words of few letters, so that many are close to one another, and one huge token.
+    draw = random.Random(5)
+    counts = {"".join(draw.choices("abé😀", k=draw.randint(3, 6))): draw.choice([1, 1, 2, 3, 4, 9, 12]) for _ in range(300)}
+    lines = [" ".join([word] * n) for word, n in counts.items()] + ["x" * 200_000, "", None]
+    expected = {}
+    for word, n in counts.items():
+        close = [(-m, other) for other, m in counts.items() if min(len(word), len(other)) >= 4 and m >= 3 * n and one_error_apart(word, other)]
+        if close:
+            expected[word] = (n, min(close)[1], -min(close)[0])
+    found = text.misspelled_words(lines_df(spark, lines), "line", factor=3).collect()
+    assert len(expected) > 50 and len(found) == len(expected)
+    assert {r.word: (r.n, r.suggestion, r.suggestion_n) for r in found} == expected
