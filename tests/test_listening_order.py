@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyloom.operators import recommend
 from tallyloom.operators.graph import core_numbers
 from tallyloom.operators.listens import last_radio_play_before_listen, listening_sessions, listening_totals
 from tallyloom.operators.recommend import numbered, track_recommendations
@@ -43,6 +44,13 @@ def test_recommendations_beat_popularity_on_held_out_listens(spark):
     assert track_recommendations(log.limit(0)).collect() == []
 
 
+def test_more_track_groups_make_no_larger_plan(spark, monkeypatch):
+    log = spark.createDataFrame([listen(u, (7 * u + i * i) % 60, i) for u in range(40) for i in range(8)], SCHEMA).checkpoint()
+    monkeypatch.setattr(recommend, "GROUP_TRACKS", 3)
+    literals = track_recommendations(log)._jdf.queryExecution().analyzed().toJSON().count("expressions.Literal")
+    assert literals < 200
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.range(1000).repartition(7).where("id % 3 = 0")
     assert sorted(r.number for r in numbered(rows, "id", "number").collect()) == [*range(334)]
