@@ -148,18 +148,19 @@ def station_daily_series(df: DataFrame) -> DataFrame:
     """
     readings = ("tmax", "tmin", "tmean")
     clean = weather_daily_clean(df).select("station_id", "obs_date", *readings)
-    span = F.sequence(F.min("obs_date"), F.max("obs_date"))
-    days = clean.groupBy("station_id").agg(span.alias("days")).select("station_id", F.explode("days").alias("obs_date"))
-    series = days.join(clean, ["station_id", "obs_date"], "left")
-    station = Window.partitionBy("station_id")
-
-    def nearest(column: str, order: Column) -> Column:
-        reading = F.when(F.col(column).isNotNull(), F.struct(F.col("obs_date").alias("day"), F.col(column).alias("value")))
-        return F.last(reading, ignorenulls=True).over(station.orderBy(order))
-
-    # Later readings are looked up in falling order, since a window up to the last row costs a pass for every row.
-    around = series.select("*", *[nearest(c, F.asc("obs_date")).alias(f"{c}_before") for c in readings],
-                           *[nearest(c, F.desc("obs_date")).alias(f"{c}_after") for c in readings])
+    station = Window.partitionBy("station_id").orderBy("obs_date")
+
+    def reading(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(F.col("obs_date").alias("day"), F.col(column).alias("value")))
+
+    # Only recorded days are sorted. Each then gives the days up to the next one, which lie between the same readings.
+    around = clean.select(
+        "*", F.lead("obs_date").over(station).alias("next_date"), *[F.last(reading(c), ignorenulls=True).over(station).alias(f"{c}_before") for c in readings],
+        *[F.expr(f"lead(if({c} is null, null, struct(obs_date as day, {c} as value))) ignore nulls over (partition by station_id order by obs_date)").alias(f"{c}_after")
+          for c in readings])
+    until = F.coalesce(F.date_sub("next_date", 1), "obs_date")
+    around = around.withColumn("recorded", F.col("obs_date")).withColumn("obs_date", F.explode(F.sequence("obs_date", until)))
+    around = around.withColumns({c: F.when(F.col("obs_date") == F.col("recorded"), F.col(c)) for c in readings})
 
     def between(column: str) -> Column:
         before, after = F.col(f"{column}_before"), F.col(f"{column}_after")

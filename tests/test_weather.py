@@ -74,3 +74,13 @@ def test_weather_clean_job_writes_both_sides(spark, scratch):
     clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
     weather_clean_split(spark, src, clean, quarantine)
     assert spark.read.parquet(clean).count() == 1 and spark.read.parquet(quarantine).count() == 2
+
+
+def test_daily_series_sorts_only_recorded_days(spark):
+    rows = [("a", "20200101", "1", 0.0, 0.0, 10.0, None, 1.0, 0.0), ("a", "20200103", "1", 0.0, 0.0, None, 3.0, 3.0, 0.0),
+            ("a", "20200105", "1", 0.0, 0.0, 18.0, None, 7.0, 0.0), ("b", "20200101", "1", 0.0, 0.0, 5.0, 5.0, 5.0, 0.0)]
+    series = weather.station_daily_series(spark.createDataFrame(rows, SCHEMA))
+    assert "Join" not in series._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.station_id, r.obs_date.day, r.tmax, r.tmin, r.tmean, r.filled) for r in series.collect()) == [
+        ("a", 1, 10.0, None, 1.0, []), ("a", 2, 12.0, None, 2.0, ["tmax", "tmean"]), ("a", 3, 14.0, 3.0, 3.0, ["tmax"]),
+        ("a", 4, 16.0, None, 5.0, ["tmax", "tmean"]), ("a", 5, 18.0, None, 7.0, []), ("b", 1, 5.0, 5.0, 5.0, [])]
