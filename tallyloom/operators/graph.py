@@ -14,13 +14,12 @@ from the last round only.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.session import shared_dir
 
+ROUNDS_PER_TEST = 4  # rounds of page ranks between two tests whether they have settled
 
 class ComponentsDidNotSettle(RuntimeError):
     """Raised when the labelling has not reached a fixed point within ``max_rounds``."""
@@ -186,21 +185,37 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: flo
     score to all vertices alike, which only scales the scores, so they are scaled once at the end.
     Every vertex starts with a flow of 1, and each round passes ``damping`` of the flow along the
     edges; a score is all flow that came by. Once no vertex receives more than ``error``, what
-    is still to come changes no score by more than that share of it. Raises
-    :class:`RanksDidNotSettle` rather than return earlier scores.
+    is still to come changes no score by more than that share of it. Mostly the flow soon shrinks by the
+    same ratio everywhere, and the rest is the sum of a geometric series. It is added as soon as no vertex's
+    flow strays from that ratio by enough to change a score by more than half of ``error``, which
+    leaves the other half for the scaling. Raises :class:`RanksDidNotSettle` rather than return earlier scores.
     """
     pairs = edges.select(F.col(src).alias("vertex"), F.col(dst).alias("to"))
     links = _checkpoint(pairs.where(F.col("vertex") != F.col("to")).distinct())
     shares = _checkpoint(links.groupBy("vertex").agg((F.lit(damping) / F.count(F.lit(1))).alias("share")))
     links = _checkpoint(links.join(shares, "vertex"))
-    flows = [_checkpoint(pairs.select(F.explode(F.array("vertex", "to")).alias("vertex")).distinct().withColumn("flow", F.lit(1.0)))]
-    for _ in range(max_rounds):
-        received = links.join(flows[-1], "vertex").groupBy(F.col("to").alias("vertex"))
-        flows.append(_checkpoint(received.agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))))
-        if (flows[-1].agg(F.max("flow")).first()[0] or 0) <= error:
-            total = _checkpoint(reduce(DataFrame.unionByName, flows).groupBy("vertex").agg(F.sum("flow").alias("flow")))
-            everything = total.agg(F.sum("flow")).first()[0]
-            return total.select("vertex", (F.col("flow") / F.lit(everything)).alias("score"))
+    none = F.lit(0.0)
+    flows = _checkpoint(pairs.select(F.explode(F.array("vertex", "to")).alias("vertex")).distinct().select(
+        "vertex", F.lit(1.0).alias("flow"), none.alias("before"), F.lit(1.0).alias("total")))
+    for done in range(1, max_rounds + 1):
+        passed = links.join(flows.select("vertex", "flow").where("flow > 0"), "vertex").select(
+            F.col("to").alias("vertex"), (F.col("flow") * F.col("share")).alias("flow"), none.alias("before"), none.alias("total"))
+        kept = flows.select("vertex", none.alias("flow"), F.col("flow").alias("before"), "total")
+        flows = _checkpoint(passed.unionByName(kept).groupBy("vertex").agg(
+            F.sum("flow").alias("flow"), F.sum("before").alias("before"), (F.sum("total") + F.sum("flow")).alias("total")))
+        if done % ROUNDS_PER_TEST:
+            continue
+        largest, flow, before = (x or 0.0 for x in flows.agg(F.max("flow"), F.sum("flow"), F.sum("before")).first())
+        rest = 0.0
+        if largest > error:
+            ratio = min(flow / before, damping)
+            strays = flows.agg(F.max(F.abs(F.col("flow") - F.lit(ratio) * F.col("before")))).first()[0] / (1 - ratio)
+            if strays > error / 2:
+                continue
+            rest = ratio / (1 - ratio)
+        scores = _checkpoint(flows.select("vertex", (F.col("total") + F.col("flow") * F.lit(rest)).alias("flow")))
+        everything = scores.agg(F.sum("flow")).first()[0]
+        return scores.select("vertex", (F.col("flow") / F.lit(everything)).alias("score"))
     raise RanksDidNotSettle(f"page ranks did not settle within {max_rounds} rounds")
 
 

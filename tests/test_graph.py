@@ -139,3 +139,19 @@ def test_page_ranks_solve_their_equations(spark):
     assert sum(found.values()) == pytest.approx(1)
     with pytest.raises(graph.RanksDidNotSettle):
         graph.page_rank(edges(spark, [(1, 2), (2, 1)]), max_rounds=3)
+
+
+def test_page_ranks_settle_in_few_rounds(spark):
+    rng = random.Random(5)
+    pairs = {(a, b) for a in range(60) for b in rng.sample(range(70), 6) if a != b}
+    found = dict(graph.page_rank(edges(spark, sorted(pairs)), max_rounds=16).collect())
+    links = {a: [b for x, b in pairs if x == a] for a in range(60)}
+    exact = dict.fromkeys(found, 1 / len(found))
+    for _ in range(200):
+        unspent = sum(score for v, score in exact.items() if not links.get(v))
+        following = dict.fromkeys(found, (0.15 + 0.85 * unspent) / len(found))
+        for v, to in links.items():
+            for other in to:
+                following[other] += 0.85 * exact[v] / len(to)
+        exact = following
+    assert found == pytest.approx(exact, rel=1e-3)
