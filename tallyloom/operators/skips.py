@@ -54,25 +54,26 @@ def skip_features(listens: DataFrame, train: DataFrame, prior: float) -> DataFra
 
     ``listens`` must carry ``in_train`` (the row is one of the training rows) and ``label``.
     """
-    hour = F.coalesce(F.hour("listened_at"), F.hour("received_at")).cast("double")
-    angle = hour * F.lit(2 * 3.141592653589793 / 24)
-    base = listens.select(
-        "*",
-        F.coalesce(F.col("radio"), F.lit(0)).cast("double").alias("radio_f"),
-        F.coalesce(F.col("shared"), F.lit(0)).cast("double").alias("shared_f"),
-        F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
-        F.dayofweek(F.coalesce("listened_at", "received_at")).isin(1, 7).cast("double").alias("weekend"))
+    at = F.coalesce("listened_at", "received_at")
+    # Listens without a user have no match; a key from the rest of the row spreads them over the tasks.
+    spread = F.when(F.col("user_id").isNull(), F.xxhash64("track_id", "received_at", "listened_at"))
+    # The joins shuffle every listen, so they get the hour and the weekend as small values and training needs no times in them.
+    base = listens.select("*", F.hour(at).alias("_hour"), F.dayofweek(at).isin(1, 7).alias("_weekend"), spread.alias("_spread"))
     # Checkpointed, so that adaptive execution can split the listens of a chart track in the join.
     shared_dir(listens.sparkSession)
     tracks = _key_stats(train, "track_id", "track").checkpoint()
     users = _key_stats(train.where(F.col("user_id").isNotNull()), "user_id", "user").checkpoint()
-    # Listens without a user have no match; a key from the rest of the row spreads them over the tasks.
-    spread = F.when(F.col("user_id").isNull(), F.xxhash64("track_id", "received_at", "listened_at"))
-    joined = (base.join(tracks, "track_id", "left").withColumn("_spread", spread)
-              .join(users.withColumn("_none", F.lit(None).cast("long")).withColumnRenamed("user_id", "_user"),
-                    (F.col("user_id") == F.col("_user")) & F.col("_spread").eqNullSafe(F.col("_none")), "left")
-              .drop("_spread", "_none", "_user"))
-    return joined.select("*", *_encode("track_id", "track", prior), *_encode("user_id", "user", prior))
+    joined = base.join(tracks, "track_id", "left").join(
+        users.withColumn("_none", F.lit(None).cast("long")).withColumnRenamed("user_id", "_user"),
+        (F.col("user_id") == F.col("_user")) & F.col("_spread").eqNullSafe(F.col("_none")), "left")
+    angle = F.col("_hour").cast("double") * F.lit(2 * 3.141592653589793 / 24)
+    featured = joined.select(
+        "*",
+        F.coalesce(F.col("radio"), F.lit(0)).cast("double").alias("radio_f"),
+        F.coalesce(F.col("shared"), F.lit(0)).cast("double").alias("shared_f"),
+        F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"), F.col("_weekend").cast("double").alias("weekend"),
+        *_encode("track_id", "track", prior), *_encode("user_id", "user", prior))
+    return featured.drop("_hour", "_weekend", "_spread", "_none", "_user")
 
 
 def skip_prediction(listens: DataFrame, held_out_share: float = 0.2) -> DataFrame:
