@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.session import shared_dir
+from tallyloom.session import fresh_dir, shared_dir
 
 ROUNDS_PER_TEST = 4  # rounds of page ranks between two tests whether they have settled
+LISTED = 1000  # neighbours in one list while core numbers are found
 
 class ComponentsDidNotSettle(RuntimeError):
     """Raised when the labelling has not reached a fixed point within ``max_rounds``."""
@@ -71,6 +72,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table in the shared folder: smaller than a checkpoint, and of known size when joins are planned."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``x`` to the minimum of ``x``'s closed neighbourhood.
 
@@ -224,22 +232,29 @@ def core_numbers(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) ->
 
     Every vertex starts with its number of neighbours. In each round it takes the largest k for which k neighbours have k or more.
     These numbers only fall, and those that no longer change are the core numbers (Lu et al., 2016). A
-    vertex's neighbours are counted by value first, so a hub costs one row for each value. The job
+    vertex's neighbours are counted by value first, so a hub costs one row for each value. Rounds only move numbers: vertices
+    get short ids, and each one's neighbours are packed into lists of about ``LISTED``. The job
     fails rather than return numbers that have not settled.
     """
-    shared_dir(edges.sparkSession)
-    ways = [edges.select(F.col(a).alias("vertex"), F.col(b).alias("other")) for a, b in ((src, dst), (dst, src))]
-    both = ways[0].union(ways[1])
-    links = both.where(F.col("vertex") != F.col("other")).distinct().checkpoint()
-    cores = both.select("vertex").distinct().join(links.groupBy("vertex").agg(F.count("*").alias("core")), "vertex", "left").select(
-        "vertex", F.coalesce("core", F.lit(0)).alias("core")).checkpoint()
+    pairs = _written(edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct(), "core-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("vertex"), F.lit(1).alias("n")).unionByName(
+        edges.select(F.explode(F.array(src, dst)).alias("vertex"), F.lit(0).alias("n")))
+    vertices = _written(ends.groupBy("vertex").agg(F.sum("n").alias("core")).withColumn("id", F.monotonically_increasing_id()), "core-vertices")
+    for end in ("a", "b"):
+        pairs = pairs.join(vertices.select(F.col("vertex").alias(end), F.struct("id", "core").alias(f"{end}_end")), end).drop(end)
+    both = pairs.select(F.inline(F.array(*[F.struct(F.col(f"{x}_end.id").alias("other"), F.col(f"{x}_end.core").alias("size"), F.col(f"{y}_end.id").alias("id"))
+                                           for x, y in ("ab", "ba")])))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / LISTED)).alias("part")
+    links = _written(both.groupBy("other", part).agg(F.sort_array(F.collect_list("id")).alias("ids")).drop("part"), "core-links")
+    cores = vertices.select("id", "core")
     for _ in range(max_rounds):
-        theirs = links.join(cores.select(F.col("vertex").alias("other"), F.col("core").alias("value")), "other")
-        counts = theirs.groupBy("vertex", "value").agg(F.count("*").alias("n"))
-        so_far = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
-        fit = counts.select("vertex", F.least("value", so_far).alias("k")).groupBy("vertex").agg(F.max("k").alias("k"))
-        following = cores.join(fit, "vertex", "left").select("vertex", F.coalesce("k", F.lit(0)).alias("core"), (F.col("core") != F.coalesce("k", F.lit(0))).alias("fell")).checkpoint()
-        cores = following.select("vertex", "core")
+        theirs = links.join(cores.select(F.col("id").alias("other"), F.col("core").alias("value")), "other").select(F.explode("ids").alias("id"), "value")
+        counts = theirs.groupBy("id", "value").agg(F.count("*").alias("n"))
+        so_far = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("value")))
+        fit = counts.select("id", F.least("value", so_far).alias("k")).groupBy("id").agg(F.max("k").alias("k"))
+        core = F.coalesce("k", F.lit(0))
+        following = _written(cores.join(fit, "id", "left").select("id", core.alias("core"), (F.col("core") != core).alias("fell")), "cores")
+        cores = following.select("id", "core")
         if following.where("fell").isEmpty():
-            return cores
+            return vertices.select("id", "vertex").join(cores, "id").select("vertex", "core")
     raise RuntimeError(f"core numbers have not settled after {max_rounds} rounds")

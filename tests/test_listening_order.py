@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyloom.operators import recommend
+from tallyloom.operators import graph
 from tallyloom.operators.graph import core_numbers
 from tallyloom.operators.listens import last_radio_play_before_listen, listening_sessions, listening_totals
 from tallyloom.operators.recommend import numbered, track_recommendations
@@ -117,3 +118,14 @@ def test_core_numbers_equal_plain_peeling(spark):
             for other in near.pop(v):
                 near[other].discard(v)
     assert dict(map(tuple, core_numbers(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())) == cores
+
+
+def test_core_numbers_move_only_short_ids_in_rounds(spark, monkeypatch):
+    tables, write = {}, graph._written
+    monkeypatch.setattr(graph, "_written", lambda df, name: tables.setdefault(name, []).append(df) or write(df, name))
+    monkeypatch.setattr(graph, "LISTED", 4)
+    edges = [("hub", f"leaf {i}") for i in range(30)] + [("a", "b"), ("b", "c"), ("c", "a"), ("b", "a"), ("alone", "alone"), (None, "d"), (None, None)]
+    found = dict(map(tuple, core_numbers(spark.createDataFrame(edges, "src string, dst string"), "src", "dst").collect()))
+    assert found == {"hub": 1, **{f"leaf {i}": 1 for i in range(30)}, "a": 2, "b": 2, "c": 2, "alone": 0, "d": 0, None: 0}
+    moved = [kind for name in ("core-links", "cores") for df in tables[name] for _, kind in df.dtypes]
+    assert set(moved) == {"bigint", "array<bigint>", "boolean"}
