@@ -21,14 +21,14 @@ def words_of(text: str | Column) -> Column:
     return F.array_remove(F.split(body, BLANKS), "")
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", **options: str | int) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it from there.
 
     This cuts the lineage: later stages, and retries after a lost executor, start from the
     files. Spark then also knows the table's true size when it chooses a join.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    df.write.options(compression=compression, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

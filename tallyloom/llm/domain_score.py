@@ -9,13 +9,14 @@ both are smoothed alike, so a difference comes from the texts and not from the a
 A text's own words are left out of the counts that predict it. Otherwise each target text
 would resemble the target merely because its rare words are in there.
 
-Each distinct pair of a text is shuffled once, to a bucket that holds all pairs ending in the
-same word, so the bucket knows both the pair's and the word's count. The number of buckets grows
-with the corpus. Words and pairs too frequent for one bucket are counted first; there are at most
-``FREQUENT`` of each, and every task gets their counts. 64-bit hashes stand for words and pairs.
+Texts are split once and stored in parts of about a million words. Each part asks for the counts
+of its distinct words and pairs, whichever of its texts they are in. Buckets of equal words and
+pairs add the counts of all parts up and answer in the order of the question. Then each part has
+all it needs to score its texts. So a frequent word is at most one entry for each part, and no bucket
+returns anything for single texts. 64-bit hashes stand for words and pairs.
 
 Null and empty texts have no tokens and losses of 0. Long texts are one piece of work for a task,
-so the longest text must fit in its memory some ten times over.
+so the longest text must fit in its memory some thirty times over.
 """
 
 from __future__ import annotations
@@ -28,56 +29,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import Memo, stored, words_of
+from tallyloom.llm.common import Memo, stored
 
 START = np.uint64(0)  # what the first word of a text follows
 PRIOR = 20.0
-FREQUENT = 1 << 20  # only entries with at least this fraction of all words count as frequent, so there are no more than this
-BUCKET_WORDS = 1 << 20  # words for each bucket; entries of fewer than an eighth of that are never frequent
-PART_BYTES = 2 << 20
+FREQUENT = 1 << 20  # a list of target texts is sent to every task if it has no more ids than this
+PART_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 21  # words of the corpus for each bucket
+SPLIT_BYTES = 2 << 20
+COUNTS = ["own", "all", "last_own", "last_all"]  # in the target and in all texts; "last" counts texts that end with the word
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-COUNTS = ["own", "all", "last_own", "last_all"]
-PACKED = ["word", "pair", "text", "n", "n_word", "ends"]
-
-
-class Words(NamedTuple):
-    """The words of some texts: ``key``, ``own`` and ``size`` by text, the other arrays by word."""
-
-    key: np.ndarray
-    own: np.ndarray
-    size: np.ndarray
-    text: np.ndarray
-    word: np.ndarray
-    pair: np.ndarray
-    last: np.ndarray
-
-
-class Totals(NamedTuple):
-    """Counts in the target and in all texts, ``n x 2``, by sorted hash; ``last`` counts texts that end there."""
-
-    key: np.ndarray
-    count: np.ndarray
-    last: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of each key, and whether it is there at all."""
-        if not len(self.key):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
-        return at, self.key[at] == keys
+# Parts are rows of megabytes, so row groups are closed by size and not after a number of rows.
+BY_SIZE = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 class Models(NamedTuple):
-    """What both models share: corpus size and number of texts (target, all), vocabulary size, frequent entries."""
+    """What both models share: words in the target and in all texts, and vocabulary size."""
 
     size: np.ndarray
-    texts: np.ndarray
     n_words: int
-    words: Totals
-    pairs: Totals
 
     @property
     def scale(self) -> np.ndarray:
@@ -98,150 +72,144 @@ def _both(n: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.stack([n * own, n], 1).astype(np.float64)
 
 
-def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(at, values[:, c], size) for c in (0, 1)], 1).astype(np.float64)
-
-
 def _narrow(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8)
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """Whole numbers in as few bytes each as the largest needs: first the lowest byte of all, then the next."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _widen(rows: list[bytes], counts: list[int]) -> np.ndarray:
     """The numbers in ``rows`` one after another; ``counts`` says how many each row holds."""
     wide = np.zeros((sum(counts), 8), np.uint8)
     at = 0
-    for row, count in zip(rows, counts):
-        wide[at:at + count, :len(row) // count] = np.frombuffer(row, np.uint8).reshape(count, -1)
+    for row, count in zip(rows, counts, strict=True):
+        if count:
+            wide[at:at + count, :len(row) // count] = np.frombuffer(row, np.uint8).reshape(-1, count).T
         at += count
-    return wide.view("<u8").ravel()
+    return wide.view("<i8").ravel()
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """Split texts from rows ``(text_key, own, text)``, a few megabytes at a time."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split texts from rows ``(id, own, text)`` and put them together to parts, one row each."""
     hashes = Memo(xxhash.xxh64_intdigest)
+    number, held, waiting = TaskContext.get().partitionId() << 32, 0, []
+
+    def part() -> pa.RecordBatch:
+        ids, own, size, word = zip(*waiting, strict=True)
+        own, size = np.concatenate(own), np.concatenate(size)
+        words, tokens = np.unique(np.concatenate(word), return_inverse=True)
+        row = {"part": number, "texts": len(size), "n": len(tokens), "n_own": int(size @ own), "sizes": _narrow(size * 2 + own),
+               "words": words.tobytes(), "tokens": _narrow(tokens)}
+        columns = {name: pa.array([value]) for name, value in row.items()}
+        return pa.record_batch({**columns, "ids": pa.ListArray.from_arrays([0, len(size)], pa.concat_arrays(ids))})
+
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(), dtype=np.int64)
-        part = ends // PART_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ends)]
-        for low, high in zip(edges, edges[1:]):
-            key, own, text = batch.slice(low, high - low).columns
+        edges = [0, *(np.flatnonzero(np.diff(ends // SPLIT_BYTES)) + 1).tolist(), len(ends)]
+        for low, high in zip(edges, edges[1:], strict=False):
+            ids, own, text = batch.slice(low, high - low).columns
             split = [(x or b"").split() for x in text.to_pylist()]
             size = np.array([len(x) for x in split], np.int64)
             word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, size.sum())
-            if not len(word):
-                continue
-            after = np.cumsum(size)[size > 0]
-            last = np.zeros(len(word), np.int64)
-            last[after - 1] = 1
-            previous = np.r_[START, word[:-1]]
-            previous[after - size[size > 0]] = START
-            yield Words(key.to_numpy(), own.to_numpy().astype(np.int64), size, np.repeat(np.arange(len(size)), size),
-                        word, previous * MIX[1] + word, last)
-
-
-def _frequent(texts: DataFrame, pairs_of: Totals | None = None) -> tuple[Totals, np.ndarray, int]:
-    """Frequent words, or frequent pairs ending in the words ``pairs_of``; then the sums of all counts, and how many entries there are."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _words(batches):
-            keys, chosen = (part.word, slice(None)) if pairs_of is None else (part.pair, pairs_of.find(part.word)[1])
-            names, at = np.unique(keys[chosen], return_inverse=True)
-            own, last = part.own[part.text][chosen], part.last[chosen]
-            sums = [np.bincount(at, x, len(names)).astype(np.int64) for x in (own, np.ones(len(at)), own * last, last)]
-            yield pa.record_batch([pa.array(x) for x in (names.view(np.int64), *sums)], ["key", *COUNTS])
-
-    sums = texts.mapInArrow(count, "key long, " + ", ".join(f"{c} long" for c in COUNTS)).groupBy("key").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    often = F.when(F.col("all") >= BUCKET_WORDS // 8, F.col("key")).alias("key")  # all others become one row
-    rows = stored(sums.groupBy(often).agg(F.count("*").alias("entries"), *[F.sum(c).alias(c) for c in COUNTS]), "frequent-entries")
-    entries, *totals = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("entries", *COUNTS)]).first()
-    found = rows.where(F.col("key").isNotNull() & (F.col("all") * F.lit(float(FREQUENT)) >= F.lit(float(totals[1])))).toArrow()
-    key = found["key"].to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    own, all_, last_own, last_all = (found[c].to_numpy()[order].astype(np.float64) for c in COUNTS)
-    return Totals(key[order], np.stack([own, all_], 1), np.stack([last_own, last_all], 1)), np.array(totals, np.float64), entries
-
-
-def _pack(texts: DataFrame, models: Models, buckets: int) -> DataFrame:
-    """Each text's distinct pairs by bucket, as arrays, and what frequent entries alone add to its losses."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _words(batches):
-            salt = part.text.astype(np.uint64) * MIX[0]
-            _, first, at, times = np.unique(part.word ^ salt, return_index=True, return_inverse=True, return_counts=True)
-            ends = np.bincount(at, part.last, len(first)).astype(np.int64)
-            text, n_texts = part.text[first], len(part.key)
-            where, often = models.words.find(part.word[first])
-            left = times - ends
-            previous = (models.words.count - models.words.last)[where[often]] - _both(left, part.own[text])[often]
-            known = _sums(text[often], models.follows(previous) * left[often, None], n_texts)
-            known += models.follows(models.texts - _both(np.ones(n_texts), part.own)) * (part.size > 0)[:, None]
-
-            _, chosen, n = np.unique(part.pair ^ salt, return_index=True, return_counts=True)
-            entry = {"word": part.word[chosen], "pair": part.pair[chosen], "text": part.text[chosen], "n": n,
-                     "n_word": times[at[chosen]], "ends": ends[at[chosen]]}
-            pair_at, settled = models.pairs.find(entry["pair"])
-            word_at, often = models.words.find(entry["word"])
-            text, own = entry["text"][settled], part.own[entry["text"][settled]]
-            met = models.meets(models.pairs.count[pair_at[settled]] - _both(n[settled], own),
-                               models.words.count[word_at[settled]] - _both(entry["n_word"][settled], own), _both(part.size[text], own))
-            known -= _sums(text, met * n[settled, None], n_texts)
-
-            route = np.where(often, entry["pair"], entry["word"]) * MIX[0] >> np.uint64(20)
-            bucket = (route % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((entry["word"], bucket))
-            order = order[~settled[order]]
-            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)) if len(order) else [0]
-            rows = [{"bucket": int(part.key[0] % buckets), "keys": part.key.tobytes(), "sizes": part.size.tobytes(), "known": known.tobytes()}]
-            for low, high in zip(edges, edges[1:]):
-                here = order[low:high]
-                used, text = np.unique(entry["text"][here], return_inverse=True)
-                row = {name: _narrow(text if name == "text" else entry[name][here]) for name in PACKED}
-                row["pair"] = _narrow(entry["pair"][here] >> np.uint64(16))  # enough to tell the pairs of one word apart
-                rows.append({"bucket": int(bucket[here[0]]), "keys": part.key[used].tobytes(),
-                             "sizes": _narrow(part.size[used] * 2 + part.own[used]), **row,
-                             "entries": high - low})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    names = ["keys", "sizes", "known", *PACKED]
-    schema = pa.schema([("bucket", pa.int64()), ("entries", pa.int32()), *[(name, pa.binary()) for name in names]])
-    return texts.mapInArrow(pack, "bucket long, entries int, " + ", ".join(f"{name} binary" for name in names))
-
-
-def _bucket_losses(models: Models, group: pa.Table) -> pa.Table:
-    """Summed losses by text from one bucket: ``(text_key, n, target, background)``."""
-    known = group.filter(pc.is_valid(group["known"]))
-    packed = group.filter(pc.is_null(group["known"]))
-
-    def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-    n_texts, entries = [len(x) // 8 for x in packed["keys"].to_pylist()], packed["entries"].to_pylist()
-    keys, sizes = joined(packed, "keys", np.int64), _widen(packed["sizes"].to_pylist(), n_texts).view(np.int64)
-    size, own = sizes >> 1, sizes & 1
-    word, pair = (_widen(packed[name].to_pylist(), entries) for name in PACKED[:2])
-    text, n, n_word, ends = (_widen(packed[name].to_pylist(), entries).view(np.int64) for name in PACKED[2:])
-    text = text + np.repeat(np.cumsum([0, *n_texts])[:-1].astype(np.int64), entries)
-
-    names, word_at = np.unique(word, return_inverse=True)
-    _, first = np.unique(word_at * max(1, len(keys)) + text, return_index=True)  # a text's word, once
-    count = _sums(word_at[first], _both(n_word[first], own[text[first]]), len(names))
-    left = n_word - ends
-    previous = _sums(word_at[first], _both(left[first], own[text[first]]), len(names))
-    where, often = models.words.find(names)
-    count[often] = models.words.count[where[often]]
-    first = first[~often[word_at[first]]]  # what follows frequent words is in the known part
-    own_first = own[text[first]]
-    follows = models.follows(previous[word_at[first]] - _both(left[first], own_first)) * left[first, None]
-    _, pair_at = np.unique(word * MIX[1] ^ pair, return_inverse=True)
-    pairs = _sums(pair_at, _both(n, own[text]), len(pair))
-    met = models.meets(pairs[pair_at] - _both(n, own[text]), count[word_at] - _both(n_word, own[text]), _both(size[text], own[text]))
-    losses = _sums(text[first], follows, len(keys)) - _sums(text, met * n[:, None], len(keys))
-
-    losses = np.r_[losses, joined(known, "known", np.float64).reshape(-1, 2)]
-    tokens = np.r_[np.zeros(len(keys), np.int64), joined(known, "sizes", np.int64)]
-    return pa.table({"text_key": np.r_[keys, joined(known, "keys", np.int64)], "n": tokens, "target": losses[:, 0], "background": losses[:, 1]})
+            waiting.append((ids, own.to_numpy().astype(np.int64), size, word))
+            held += len(size) + len(word)
+            if held >= PART_WORDS:
+                yield part()
+                number, held, waiting = number + 1, 0, []
+    if held:
+        yield part()
+
+
+class Entries(NamedTuple):
+    """One list of a part's distinct words, ``START`` first, and pairs; ``word``, ``previous`` and ``pair`` are each token's places in it."""
+
+    own: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+    word: np.ndarray
+    previous: np.ndarray
+    pair: np.ndarray
+    key: np.ndarray  # tells the entries of one bucket apart; odd for pairs
+    bucket: np.ndarray
+    order: np.ndarray  # by bucket
+
+    @classmethod
+    def of(cls, part: pa.RecordBatch | pa.Table, buckets: int) -> Entries:
+        """From a table with one part. Equal parts give equal lists, so an answer needs no keys."""
+        texts, n, sizes, words, tokens = (part[name][0].as_py() for name in ("texts", "n", "sizes", "words", "tokens"))
+        sizes = _widen([sizes], [texts])
+        size, own = sizes >> 1, sizes & 1
+        names = np.r_[START, np.frombuffer(words, np.uint64)]
+        token = _widen([tokens], [n]) + 1
+        previous = np.r_[0, token][:n]
+        previous[(np.cumsum(size) - size)[size > 0]] = 0
+        pairs, pair = np.unique(previous * len(names) + token, return_inverse=True)
+        hashes = np.r_[names, names[pairs // len(names)] * MIX[1] + names[pairs % len(names)]]
+        key = hashes >> np.uint64(17) << np.uint64(1)
+        key[len(names):] |= np.uint64(1)
+        bucket = ((hashes * MIX[0] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+        return cls(own, size, np.repeat(np.arange(texts), size), token, previous, pair + len(names), key, bucket, np.argsort(bucket, kind="stable"))
+
+    def counts(self) -> list[np.ndarray]:
+        """``COUNTS`` of each entry within the part; ``START`` occurs once in each text with words."""
+        ends, result = (np.cumsum(self.size) - 1)[self.size > 0], []
+        for weight in (self.own[self.text], np.ones(len(self.text))):
+            n = np.bincount(self.word, weight, len(self.key)) + np.bincount(self.pair, weight, len(self.key))
+            n[0] = weight[ends].sum()
+            result += [n, np.bincount(self.word[ends], weight[ends], len(self.key))]
+        return [result[i].astype(np.int64) for i in (0, 2, 1, 3)]
+
+
+def _questions(parts: DataFrame, buckets: int) -> DataFrame:
+    """Each part's distinct entries by bucket, with their counts in the part's target texts and in all its texts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            found = Entries.of(part, buckets)
+            columns = {name: x[found.order] for name, x in zip(["keys", *COUNTS], [found.key, *found.counts()], strict=True)}
+            bucket = found.bucket[found.order]
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+            spans = [*zip(edges, edges[1:], strict=False)]
+            yield pa.record_batch({
+                "part": pa.array([part["part"][0].as_py()] * len(spans)), "bucket": pa.array(bucket[edges[:-1]]),
+                "entries": pa.array([high - low for low, high in spans]),
+                **{name: pa.array([_narrow(x[low:high]) for low, high in spans]) for name, x in columns.items()}})
+
+    names = ["part", "texts", "n", "sizes", "words", "tokens"]
+    return parts.select(names).mapInArrow(ask, "part long, bucket long, entries long, keys binary, " + ", ".join(f"{c} binary" for c in COUNTS))
+
+
+def _answers(group: pa.Table) -> pa.Table:
+    """The counts of one bucket's entries in the whole corpus, for each part that asked; the first row says how many words there are."""
+    entries = group["entries"].to_pylist()
+    names, at = np.unique(_widen(group["keys"].to_pylist(), entries), return_inverse=True)
+    n_words = np.zeros(len(entries), np.int64)
+    n_words[0] = np.count_nonzero((names & 1 == 0) & (names != START))
+    ends = np.cumsum(entries).tolist()
+    columns = {"part": group["part"], "bucket": group["bucket"], "entries": group["entries"], "n_words": n_words}
+    for name in COUNTS:
+        totals = np.bincount(at, _widen(group[name].to_pylist(), entries)).astype(np.int64)
+        columns[name] = [_narrow(totals[at[end - n:end]]) for end, n in zip(ends, entries, strict=True)]
+    return pa.table(columns)
+
+
+def _losses(models: Models, buckets: int, part: pa.Table, answers: pa.Table) -> pa.Table:
+    """``(id, n_tokens, target_loss, background_loss)`` of the texts of one part."""
+    found, answers = Entries.of(part, buckets), answers.sort_by("bucket")
+    own, entries = found.own[found.text], answers["entries"].to_pylist()
+    totals = np.empty((len(found.key), len(COUNTS)))
+    totals[found.order] = np.stack([_widen(answers[name].to_pylist(), entries) for name in COUNTS], 1)
+    occurs, followed = totals[:, :2], totals[:, :2] - totals[:, 2:]
+
+    def others(count: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The count of each token's entry in other texts."""
+        _, where, times = np.unique(found.text * len(found.key) + at, return_inverse=True, return_counts=True)
+        return count[at] - _both(times[where], own)
+
+    word, previous, pair = others(occurs, found.word), others(followed, found.previous), others(occurs, found.pair)
+    losses = models.follows(previous) - models.meets(pair, word, _both(found.size[found.text], own))
+    means = [np.bincount(found.text, x, len(found.size)) / np.maximum(found.size, 1) for x in losses.T]
+    return pa.table({"id": part["ids"].combine_chunks().flatten(), "n_tokens": found.size, "target_loss": means[0], "background_loss": means[1]})
 
 
 def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,17 +219,17 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     """
     ids = stored(target.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().withColumn("own", F.lit(1)), "target-ids")
     ids = F.broadcast(ids) if ids.count() <= FREQUENT else ids  # else the texts would be shuffled to meet a short list
-    body = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    key = F.xxhash64("id", "text").alias("text_key")  # equal rows share a key, which leaves their mean losses as they are
-    texts = body.join(ids, "id", "left").select(key, F.coalesce("own", F.lit(0)).alias("own"), F.col("text").cast("binary").alias("text"))
-
-    words, totals, n_words = _frequent(texts)
-    none = Totals(np.zeros(0, np.uint64), np.zeros((0, 2)), np.zeros((0, 2)))
-    pairs = _frequent(texts, words)[0] if len(words.key) else none
-    models = Models(np.maximum(totals[:2], [0, 1]), totals[2:], n_words, words, pairs)
-    packed = _pack(texts, models, 1 + int(totals[1]) // BUCKET_WORDS)
-    losses = packed.groupBy("bucket").applyInArrow(lambda group: _bucket_losses(models, group), "text_key long, n long, target double, background double")
-    sums = losses.groupBy("text_key").agg(*[(F.sum(c) / F.greatest(F.sum("n"), F.lit(1))).alias(f"{c}_loss") for c in ("target", "background")])
-    sizes = body.select(F.col("id").alias(id_col), key, F.size(words_of("text")).cast("long").alias("n_tokens"))
-    return sizes.join(stored(sums, "text-losses"), "text_key", "left").select(
-        id_col, "n_tokens", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("target_loss", "background_loss")])
+    body = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    kind = body.schema["id"].dataType.simpleString()
+    texts = body.join(ids, "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"), "text")
+    parts = stored(texts.mapInArrow(_parts, "part long, texts long, n long, n_own long, sizes binary, words binary, tokens binary, "
+                                            f"ids array<{kind}>"), "text-parts", **BY_SIZE)
+
+    size = np.array(parts.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in ("n_own", "n")]).first(), np.float64)
+    buckets = 1 + int(size[1]) // BUCKET_WORDS
+    answers = stored(_questions(parts, buckets).groupBy("bucket").applyInArrow(
+        _answers, "part long, bucket long, entries long, n_words long, " + ", ".join(f"{c} binary" for c in COUNTS)), "entry-counts")
+    models = Models(np.maximum(size, [0, 1]), answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0])
+    scored = parts.drop("n_own").groupBy("part").cogroup(answers.drop("n_words").groupBy("part")).applyInArrow(
+        lambda part, counts: _losses(models, buckets, part, counts), f"id {kind}, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumnRenamed("id", id_col)

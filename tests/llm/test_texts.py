@@ -251,3 +251,13 @@ def test_domain_losses_of_empty_tables(spark):
     docs, target = table(spark, ["a b"]), spark.createDataFrame([(0,)], "doc_id long")
     assert domain_score.domain_losses(docs.limit(0), target).collect() == []
     assert [r.n_tokens for r in domain_score.domain_losses(docs, target.limit(0)).collect()] == [2]
+
+
+def test_domain_counts_travel_once_for_each_part(spark, monkeypatch):
+    tables, store = {}, domain_score.stored
+    monkeypatch.setattr(domain_score, "stored", lambda df, name, **options: tables.setdefault(name, store(df, name, **options)))
+    monkeypatch.setattr(domain_score, "BUCKET_WORDS", 100)
+    found = domain_score.domain_losses(table(spark, ["a b c d"] * 400).coalesce(1), spark.createDataFrame([(0,)], "doc_id long"))
+    assert found.count() == 400
+    # Four words, the start of a text and four pairs; not once more for each text.
+    assert tables["entry-counts"].agg(F.sum("entries")).first()[0] == 9
