@@ -161,17 +161,26 @@ def numbered_lines(spark: SparkSession, path: str | Sequence[str], skip_blank: b
             .select("file_name", (F.col("offset") + F.col("rid") - F.col("first_rid")).alias("line_no"), "line"))
 
 
-def read_matrices(spark: SparkSession, path: str | Sequence[str], rows: int | None = None) -> DataFrame:
+def read_matrices(spark: SparkSession, path: str | Sequence[str], rows: int | None = None, named: bool = False) -> DataFrame:
     """Integer matrices as ``(matrix_id, row_idx, cells)``: one matrix per file by default.
 
     Rows are numbered from 0 in line order, blank lines skipped.  With ``rows=n`` a file
-    holds stacked matrices of ``n`` rows each, named ``<file>#<k>``.
+    holds stacked matrices of ``n`` rows each, named ``<file>#<k>``.  With ``named=True`` a
+    file holds matrices of any height, one after another, and each line is the matrix's name,
+    a tab and the cells.  Many small matrices are best kept this way: a file for each of them
+    costs far more to open than to read.
     """
+    if rows and named:
+        raise ValueError("matrices are stacked either by a number of rows or by name")
     lines = numbered_lines(spark, path, skip_blank=True)
-    cells = F.transform(F.regexp_extract_all(F.col("line"), F.lit(NON_SPACE), 0), lambda t: t.cast("long"))
+    matrix_id, row_idx = F.col("file_name"), F.col("line_no")
     if rows:
-        matrix_id = F.concat_ws("#", "file_name", F.floor(F.col("line_no") / rows).cast("string"))
-        return lines.select(matrix_id.alias("matrix_id"), (F.col("line_no") % rows).alias("row_idx"),
-                            cells.alias("cells"))
-    return lines.select(F.col("file_name").alias("matrix_id"), F.col("line_no").alias("row_idx"),
-                        cells.alias("cells"))
+        matrix_id, row_idx = F.concat_ws("#", "file_name", F.floor(row_idx / rows).cast("string")), row_idx % rows
+    elif named:
+        parts = F.split("line", "\t", 2)
+        lines = lines.select("file_name", "line_no", parts[0].alias("name"), parts[1].alias("line"))
+        first = lines.groupBy("file_name", "name").agg(F.min("line_no").alias("first_line"))
+        lines = lines.join(first, ["file_name", "name"])
+        matrix_id, row_idx = F.col("name"), row_idx - F.col("first_line")
+    cells = F.transform(F.regexp_extract_all(F.col("line"), F.lit(NON_SPACE), 0), lambda t: t.cast("long"))
+    return lines.select(matrix_id.alias("matrix_id"), row_idx.alias("row_idx"), cells.alias("cells"))

@@ -65,6 +65,19 @@ def test_matrix_files_and_stacked_matrices(spark, scratch):
     assert got == [("0", 0, (1, 2)), ("0", 1, (3, 4)), ("1", 0, (5, 6)), ("1", 1, (7, 8))]
 
 
+def test_named_matrices_share_files(spark, scratch):
+    body = "".join(f"m{k}\t{k} {row}\n" for k in range(40) for row in range(k % 7 + 1))
+    source = write_files(os.path.join(scratch, "in"), {"a.txt": body, "b.txt": "\nlast one\t5\n\nlast one\t\nlast one\t-6 7\n"})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        got = sorted((r.matrix_id, r.row_idx, r.cells) for r in read_matrices(spark, source, named=True).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    many = [(f"m{k}", row, [k, row]) for k in range(40) for row in range(k % 7 + 1)]
+    assert got == sorted([*many, ("last one", 0, [5]), ("last one", 1, []), ("last one", 2, [-6, 7])])
+
+
 def test_row_without_cells_stays(spark):
     df = rows_df(spark, [("a", 0, [1]), ("a", 1, []), ("b", 1, [])])
     assert sorted(map(tuple, matrix.matrix_sum(df).collect())) == [(0, [1]), (1, [])]
