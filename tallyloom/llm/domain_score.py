@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import Memo, stored
+from tallyloom.llm.common import stored
 
 START = np.uint64(0)  # what the first word of a text follows
 PRIOR = 20.0
@@ -41,6 +41,7 @@ FREQUENT = 1 << 20  # a list of target texts is sent to every task if it has no
 PART_WORDS = 1 << 20
 BUCKET_WORDS = 1 << 21  # words of the corpus for each bucket
 SPLIT_BYTES = 2 << 20
+SCORED_WORDS = 1 << 17  # words that are scored at once; a longer text is scored alone
 COUNTS = ["own", "all", "last_own", "last_all"]  # in the target and in all texts; "last" counts texts that end with the word
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 # Parts are rows of megabytes, so row groups are closed by size and not after a number of rows.
@@ -91,13 +92,13 @@ def _widen(rows: list[bytes], counts: list[int]) -> np.ndarray:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split texts from rows ``(id, own, text)`` and put them together to parts, one row each."""
-    hashes = Memo(xxhash.xxh64_intdigest)
     number, held, waiting = TaskContext.get().partitionId() << 32, 0, []
 
     def part() -> pa.RecordBatch:
         ids, own, size, word = zip(*waiting, strict=True)
-        own, size = np.concatenate(own), np.concatenate(size)
-        words, tokens = np.unique(np.concatenate(word), return_inverse=True)
+        waiting.clear()
+        own, size, word = np.concatenate(own), np.concatenate(size), np.concatenate(word)
+        words, tokens = np.unique(word, return_inverse=True)
         row = {"part": number, "texts": len(size), "n": len(tokens), "n_own": int(size @ own), "sizes": _narrow(size * 2 + own),
                "words": words.tobytes(), "tokens": _narrow(tokens)}
         columns = {name: pa.array([value]) for name, value in row.items()}
@@ -110,7 +111,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, own, text = batch.slice(low, high - low).columns
             split = [(x or b"").split() for x in text.to_pylist()]
             size = np.array([len(x) for x in split], np.int64)
-            word = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, size.sum())
+            word = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, size.sum())
             waiting.append((ids, own.to_numpy().astype(np.int64), size, word))
             held += len(size) + len(word)
             if held >= PART_WORDS:
@@ -148,7 +149,8 @@ class Entries(NamedTuple):
         key = hashes >> np.uint64(17) << np.uint64(1)
         key[len(names):] |= np.uint64(1)
         bucket = ((hashes * MIX[0] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
-        return cls(own, size, np.repeat(np.arange(texts), size), token, previous, pair + len(names), key, bucket, np.argsort(bucket, kind="stable"))
+        text, token, previous, pair = (x.astype(np.int32) for x in (np.repeat(np.arange(texts), size), token, previous, pair + len(names)))
+        return cls(own, size, text, token, previous, pair, key, bucket, np.argsort(bucket, kind="stable"))
 
     def counts(self) -> list[np.ndarray]:
         """``COUNTS`` of each entry within the part; ``START`` occurs once in each text with words."""
@@ -196,20 +198,31 @@ def _answers(group: pa.Table) -> pa.Table:
 def _losses(models: Models, buckets: int, part: pa.Table, answers: pa.Table) -> pa.Table:
     """``(id, n_tokens, target_loss, background_loss)`` of the texts of one part."""
     found, answers = Entries.of(part, buckets), answers.sort_by("bucket")
-    own, entries = found.own[found.text], answers["entries"].to_pylist()
-    totals = np.empty((len(found.key), len(COUNTS)))
-    totals[found.order] = np.stack([_widen(answers[name].to_pylist(), entries) for name in COUNTS], 1)
+    entries, order, n_entries = answers["entries"].to_pylist(), found.order, len(found.key)
+    found = found._replace(key=None, bucket=None, order=None)  # answers are in the order of the question, so these can go
+    totals = np.empty((n_entries, len(COUNTS)))
+    for column, name in enumerate(COUNTS):
+        totals[order, column] = _widen(answers[name].to_pylist(), entries)
     occurs, followed = totals[:, :2], totals[:, :2] - totals[:, 2:]
 
-    def others(count: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The count of each token's entry in other texts."""
-        _, where, times = np.unique(found.text * len(found.key) + at, return_inverse=True, return_counts=True)
-        return count[at] - _both(times[where], own)
+    def means(texts: slice, tokens: slice) -> np.ndarray:
+        """Both mean losses of some neighbouring texts, which have these tokens."""
+        text, size = found.text[tokens].astype(np.int64), found.size[texts]
+        own = found.own[text]
 
-    word, previous, pair = others(occurs, found.word), others(followed, found.previous), others(occurs, found.pair)
-    losses = models.follows(previous) - models.meets(pair, word, _both(found.size[found.text], own))
-    means = [np.bincount(found.text, x, len(found.size)) / np.maximum(found.size, 1) for x in losses.T]
-    return pa.table({"id": part["ids"].combine_chunks().flatten(), "n_tokens": found.size, "target_loss": means[0], "background_loss": means[1]})
+        def others(count: np.ndarray, at: np.ndarray) -> np.ndarray:
+            """The count of each token's entry in other texts."""
+            _, where, times = np.unique(text * n_entries + at, return_inverse=True, return_counts=True)
+            return count[at] - _both(times[where], own)
+
+        word, previous, pair = others(occurs, found.word[tokens]), others(followed, found.previous[tokens]), others(occurs, found.pair[tokens])
+        losses = models.follows(previous) - models.meets(pair, word, _both(found.size[text], own))
+        return np.stack([np.bincount(text - texts.start, x, len(size)) / np.maximum(size, 1) for x in losses.T])
+
+    ends = np.r_[0, np.cumsum(found.size)]
+    edges = [0, *(np.flatnonzero(np.diff(ends[1:] // SCORED_WORDS)) + 1).tolist(), len(found.size)]
+    target, background = np.concatenate([means(slice(i, j), slice(ends[i], ends[j])) for i, j in zip(edges, edges[1:], strict=False)], axis=1)
+    return pa.table({"id": part["ids"].combine_chunks().flatten(), "n_tokens": found.size, "target_loss": target, "background_loss": background})
 
 
 def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

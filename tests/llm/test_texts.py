@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -253,6 +256,27 @@ def test_domain_losses_of_empty_tables(spark):
     assert [r.n_tokens for r in domain_score.domain_losses(docs, target.limit(0)).collect()] == [2]
 
 
+def test_scoring_a_part_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(domain_score, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    words = np.random.default_rng(1).integers(0, 50_000, (3000, 200)).astype(str)
+    rows = pa.record_batch({"id": range(3000), "own": [i % 2 for i in range(3000)], "text": [" ".join(x).encode() for x in words]})
+    part = pa.Table.from_batches(domain_score._parts(iter([rows])))
+    found = domain_score.Entries.of(part, 1)
+    columns = zip(domain_score.COUNTS, found.counts(), strict=True)
+    answers = pa.table({"bucket": [0], "entries": [len(found.key)], **{name: [domain_score._narrow(x[found.order])] for name, x in columns}})
+    models = domain_score.Models(np.array([3e5, 6e5]), 50_000)
+    whole = domain_score._losses(models, 1, part, answers)
+    monkeypatch.setattr(domain_score, "SCORED_WORDS", 1 << 14)
+    tracemalloc.start()
+    try:
+        sliced = domain_score._losses(models, 1, part, answers)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sliced.equals(whole)
+    assert most < 150 * words.size
+
+
 def test_domain_counts_travel_once_for_each_part(spark, monkeypatch):
     tables, store = {}, domain_score.stored
     monkeypatch.setattr(domain_score, "stored", lambda df, name, **options: tables.setdefault(name, store(df, name, **options)))
