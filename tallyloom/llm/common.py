@@ -55,6 +55,14 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame
     return met.where(hit).select(rows.columns), met.where(~hit).select(rows.columns)
 
 
+class Parts(dict):
+    """Numbers the parts of texts in the order in which they first appear."""
+
+    def __missing__(self, part: str | bytes) -> int:
+        number = self[part] = len(self)
+        return number
+
+
 class Memo(dict):
     """Results of ``compute`` by word. It starts afresh at ``limit`` entries, which bounds its memory."""
 

@@ -33,7 +33,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import stored
+from tallyloom.llm.common import Parts, stored
 
 MARK = "▁"
 KNOWN_PAIRS = 1 << 22  # so many id pairs at most are held by each worker, 17 bytes each
@@ -88,14 +88,6 @@ def byte_level_tokens(definition: str) -> dict[bytes, int]:
     return {bytes(map(byte.__getitem__, token)): i for token, i in loaded["model"]["vocab"].items() if token not in special}
 
 
-class Parts(dict):
-    """Numbers the parts of texts in the order in which they first appear."""
-
-    def __missing__(self, part: str) -> int:
-        number = self[part] = len(self)
-        return number
-
-
 def _pick(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stretches ``which`` of ``values``, put together, and the size of each; stretch i begins at ``starts[i]``."""
     sizes = starts[which + 1] - starts[which]
@@ -215,15 +207,19 @@ def aligned_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str =
     return body.mapInArrow(align, f"id {docs.schema[id_col].dataType.simpleString()}, n_a long, n_b long, groups_sha256 string, links binary")
 
 
-def pair_counts(tokens: DataFrame) -> DataFrame:
-    """``(pair, n, best)``: how many links have each pair of ids, and whether no other pair of its second id has more."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(pair, n)`` of some texts at a time, whose links are in the first column."""
+    _aligner.cache_clear()  # this worker may still hold one from aligning
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            links = np.frombuffer(b"".join(batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()), np.int64)
             pair, n = np.unique(links, return_counts=True)
             yield pa.record_batch({"pair": pair, "n": n.astype(np.int64)})
 
-    pairs = stored(tokens.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "id-pairs")
+
+def pair_counts(tokens: DataFrame) -> DataFrame:
+    """``(pair, n, best)``: how many links have each pair of ids, and whether no other pair of its second id has more."""
+    pairs = stored(tokens.select("links").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "id-pairs")
     second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     most = stored(pairs.groupBy(second.alias("second")).agg(F.max("n").alias("most")), "best-pairs")
     return stored(pairs.join(most, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-counts")
@@ -243,6 +239,7 @@ def link_scores(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
     pair, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)

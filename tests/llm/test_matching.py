@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -106,6 +108,21 @@ def test_common_ends():
         assert (a[in_a] == b[in_b]).all() and {*a[in_a]} == {*a} & {*b}
 
 
+def test_pairs_are_counted_for_some_texts_at_a_time():
+    links = np.random.default_rng(1).integers(0, 1000, (10_000, 400))
+    rows = pa.record_batch({"links": [x.tobytes() for x in links]})
+    tracemalloc.start()
+    try:
+        found = np.zeros(1000, np.int64)
+        for counts in token_alignment._count_pairs(iter([rows])):
+            found[counts["pair"].to_numpy()] += counts["n"].to_numpy()
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == np.bincount(links.ravel())).all()
+    assert most < links.nbytes
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 @pytest.mark.parametrize("known", [0, 40, 1 << 22])
 def test_alignment_equals_the_libraries(spark, monkeypatch, known):
