@@ -24,7 +24,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain, filterfalse
+from itertools import accumulate, chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm.common import stored
+from tallyloom.llm.common import Parts, stored
 
 MARK_EVERY = 256
 BLOCK_IDS = 1 << 18
@@ -68,7 +68,7 @@ class ChunkTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.kind = np.dtype(kind)
-        self.words: dict[bytes, bytes] = {}
+        self.words, self.word_ids = Parts(), []  # a word's number, and the ids of each number
         self.chunks: dict[str, bytes] = {}
         self.cached_words, self.cached_chunks = cached_words, cached_chunks
 
@@ -90,23 +90,23 @@ class ChunkTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         if len(self.words) > self.cached_words:
-            self.words.clear()
+            self.words, self.word_ids = Parts(), []
         if len(self.chunks) > self.cached_chunks:
             self.chunks.clear()
         ends = [0, *accumulate(1 + len(self.names.findall(text)) for text in texts)]
         parts = [part for text in texts for part in self.names.split(text)] if ends[-1] > len(texts) else texts
         cut = [part.encode().lower().split() for part in parts]  # of bytes: A to Z, and the six blanks
-        missing = set(filterfalse(self.words.__contains__, chain.from_iterable(cut)))
-        new = {word: CHUNKS.findall(word.decode()) for word in missing}
-        unknown = set(filterfalse(self.chunks.__contains__, chain.from_iterable(new.values())))
+        known = len(self.words)
+        cut = [[*map(self.words.__getitem__, words)] for words in cut]
+        new = [CHUNKS.findall(word.decode()) for word in islice(self.words, known, None)]
+        unknown = set(filterfalse(self.chunks.__contains__, chain.from_iterable(new)))
         plain = [*filter(PLAIN.fullmatch, unknown)]
         if plain:
             self._learn(plain)
         for chunk in unknown.difference(plain):
             self.chunks[chunk] = self._ids(chunk).tobytes()
-        for word, chunks in new.items():
-            self.words[word] = b"".join(map(self.chunks.__getitem__, chunks))
-        packed = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        self.word_ids += [self.chunks[chunks[0]] if len(chunks) == 1 else b"".join(map(self.chunks.__getitem__, chunks)) for chunks in new]
+        packed = [b"".join(map(self.word_ids.__getitem__, words)) for words in cut]
         if len(packed) > len(texts):
             names = [[*map(self.special.__getitem__, self.names.findall(text)), b""] for text in texts]
             packed = [b"".join(chain.from_iterable(zip(packed[i:j], own, strict=True))) for i, j, own in zip(ends, ends[1:], names)]
